@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only behind a proven bound on its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup we broadcast to every task (rows).  Beyond it the join shuffles both sides.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
+    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
+
+    `known_rows` states a bound known from construction (a calendar of n days); otherwise the
+    rows are counted, stopping one past the limit, so a lookup that grows with the data falls
+    back to a shuffled join instead of exhausting executor memory.
+    """
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -51,8 +51,14 @@ def staged_columns(table: SourceTable) -> list[str]:
     return table.field_names
 
 
-def typed_rows(table: SourceTable, landed: DataFrame, strict: bool = True, payment_scale: int = 0) -> DataFrame:
-    """Landed rows typed for staging, keeping `_offset` when the landed rows have it."""
+def typed_rows(
+    table: SourceTable,
+    landed: DataFrame,
+    strict: bool = True,
+    payment_scale: int = 0,
+    keep: tuple[str, ...] = ("_offset",),
+) -> DataFrame:
+    """Landed rows typed for staging, plus the `keep` columns the landed rows have."""
     cols = []
     for c in table.columns:
         if table is ORDERS and c.name == "updated_at":
@@ -64,8 +70,7 @@ def typed_rows(table: SourceTable, landed: DataFrame, strict: bool = True, payme
             )
         else:
             cols.append(typed(F.col(c.name), c.kind, strict=strict, payment_scale=payment_scale).alias(c.name))
-    if "_offset" in landed.columns:
-        cols.append(F.col("_offset"))
+    cols += [F.col(k) for k in keep if k in landed.columns]
     return landed.select(*cols)
 
 
