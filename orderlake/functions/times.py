@@ -55,3 +55,8 @@ def coerce_epoch(c, threshold: int = MICROS_THRESHOLD) -> Column:
     """
     col = _col(c)
     return F.when(F.abs(col) > F.lit(threshold), micros_to_ntz(col))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal of a naive datetime (or date), independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()).cast("timestamp_ntz")

@@ -76,3 +76,9 @@ def raw_products(spark: SparkSession, land_dir: str) -> DataFrame:
 def variant_project_job(spark: SparkSession, land_dir: str) -> DataFrame:
     """Typed product fields read back out of raw semi-structured rows."""
     return project(raw_products(spark, land_dir), PRODUCT_PROJECTION, keep=("_offset",))
+
+
+# Reference SQL (DuckDB) over land_orders.
+EPOCH_COERCE_SQL = "SELECT _offset, order_id, " + ", ".join(
+    f"CASE WHEN abs({src}) > 946000000000000 THEN make_timestamp({src}) END AS {dst}" for src, dst in ORDER_TIME_COMPANIONS
+) + " FROM land_orders"

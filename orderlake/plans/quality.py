@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.times import iso_to_ntz
+from orderlake.functions.times import iso_to_ntz, ntz_literal
 from orderlake.plans.refresh import build_staging
 from orderlake.schemas import BY_NAME, RELATIONSHIPS, SOURCE_TABLES, STAGING_NAME, SourceTable
 from orderlake.sources.landed import read_all_landed
@@ -199,7 +199,7 @@ def apply_defaults(df: DataFrame, table: SourceTable | str, load_time: dt.dateti
     when the input has it.
     """
     t = BY_NAME[table] if isinstance(table, str) else table
-    load = F.lit(load_time).cast("timestamp_ntz")
+    load = ntz_literal(load_time)
     cols = []
     for c in t.columns:
         present = c.name in df.columns
@@ -257,3 +257,73 @@ def source_constraint_audit_job(spark: SparkSession, land_dir: str) -> DataFrame
     """One report of keys, references, required columns and type bounds."""
     landed, staged = _staged_by_source(spark, land_dir)
     return source_constraint_audit(landed, staged)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the landed tables, through the staging reference SQL.
+
+
+def _duck_primary_keys_sql() -> str:
+    from orderlake.plans.staging import staging_ctes
+
+    keyed = [t for t in SOURCE_TABLES if t.key]
+    parts = []
+    for t in keyed:
+        keys = ", ".join(t.key)
+        not_null = " AND ".join(f"{k} IS NOT NULL" for k in t.key)
+        joined = " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in t.key)
+        parts.append(
+            f"SELECT '{t.name}' AS table_name, {joined} AS key_values, CAST(count(*) AS BIGINT) AS copies "
+            f"FROM {STAGING_NAME[t.name]} WHERE {not_null} GROUP BY {keys} HAVING count(*) > 1"
+        )
+    return staging_ctes(*[t.name for t in keyed]) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+def _duck_foreign_keys_sql() -> str:
+    from orderlake.plans.staging import staging_ctes
+
+    used = sorted({r[1] for r in RELATIONSHIPS} | {r[3] for r in RELATIONSHIPS})
+    parts = [
+        f"SELECT '{rel}' AS relationship, CAST(c.{col} AS VARCHAR) AS missing_value, CAST(count(*) AS BIGINT) AS child_rows "
+        f"FROM {STAGING_NAME[child]} c WHERE c.{col} IS NOT NULL AND c.{col} NOT IN "
+        f"(SELECT {pcol} FROM {STAGING_NAME[parent]} WHERE {pcol} IS NOT NULL) GROUP BY c.{col}"
+        for rel, child, col, parent, pcol in RELATIONSHIPS
+    ]
+    return staging_ctes(*used) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+def _duck_not_null_sql() -> str:
+    parts = []
+    for t in SOURCE_TABLES:
+        for c in t.columns:
+            if c.required:
+                parts.append(
+                    f"SELECT '{report_name(t)}' AS table_name, '{c.name}' AS column_name, "
+                    f"CAST(count(*) FILTER (WHERE {c.name} IS NULL) AS BIGINT) AS violations FROM {t.landed}"
+                )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _duck_bound(c) -> str:
+    if c.money:
+        return f"abs(round(CAST({c.name} AS DOUBLE), 2)) >= {MONEY_LIMIT}"
+    if c.exact_len is not None:
+        return f"length({c.name}) <> {c.exact_len}"
+    return f"length({c.name}) > {c.max_len}"
+
+
+def _duck_type_bounds_sql() -> str:
+    parts = []
+    for t in SOURCE_TABLES:
+        for c in bounded_columns(t):
+            parts.append(
+                f"SELECT '{report_name(t)}' AS table_name, '{c.name}' AS column_name, "
+                f"CAST(count(*) FILTER (WHERE {_duck_bound(c)}) AS BIGINT) AS violations FROM {t.landed}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_PRIMARY_KEYS_SQL = _duck_primary_keys_sql()
+CHECK_FOREIGN_KEYS_SQL = _duck_foreign_keys_sql()
+CHECK_NOT_NULL_SQL = _duck_not_null_sql()
+CHECK_TYPE_BOUNDS_SQL = _duck_type_bounds_sql()

@@ -302,3 +302,29 @@ def late_update_drift(spark: SparkSession, land_dir: str) -> DataFrame:
         F.col("__i.order_status").alias("incremental_status"),
         F.col("__i.updated_at").alias("incremental_updated_at"),
     )
+
+
+def replay_report(once: dict[str, DataFrame], replayed: dict[str, DataFrame], tables=None) -> DataFrame:
+    """Compare staging built from two versions of the landed tables.
+
+    `replayed` holds the same landed rows with some of them delivered again.  For each source
+    table: table_name (the staging name), rows_once, rows_replayed, and same, true when both
+    builds hold exactly the same rows (as multisets).  Staging must absorb re-deliveries, so
+    `same` is expected to be true everywhere.
+    """
+    names = list(tables) if tables is not None else [n for n in once if n in replayed]
+    parts = []
+    for n in names:
+        a = S.build(n, once[n])
+        b = S.build(n, replayed[n])
+        diff = a.exceptAll(b).unionByName(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("__d"))
+        counts = a.agg(F.count(F.lit(1)).alias("rows_once")).crossJoin(b.agg(F.count(F.lit(1)).alias("rows_replayed")))
+        parts.append(
+            counts.crossJoin(diff).select(
+                F.lit(STAGING_NAME[n]).alias("table_name"),
+                "rows_once",
+                "rows_replayed",
+                (F.col("__d") == 0).alias("same"),
+            )
+        )
+    return reduce(lambda x, y: x.unionByName(y), parts)

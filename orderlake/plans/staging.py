@@ -287,3 +287,70 @@ def incremental_stg_order_reviews(spark: SparkSession, land_dir: str) -> DataFra
 
 def all_source_names() -> list[str]:
     return [t.name for t in SOURCE_TABLES]
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the full builds, over the landed tables as views under their names.
+
+_DUCK_TYPE = {
+    "text": "{c}",
+    "int": "CAST({c} AS INTEGER)",
+    "bool": "CAST({c} AS BOOLEAN)",
+    "double": "CAST({c} AS DOUBLE)",
+    "iso": "CAST(strptime({c}, '%Y-%m-%dT%H:%M:%S.%fZ') AS TIMESTAMP)",
+    "micros": "make_timestamp({c})",
+    "cents": "CAST({c} AS DECIMAL(10,2))",
+    "whole": "CAST({c} AS DECIMAL(38,0))",
+}
+
+
+def _duck_typed_select(table: SourceTable) -> str:
+    cols = []
+    for c in table.columns:
+        if table is ORDERS and c.name == "updated_at":
+            cols.append(
+                "coalesce(make_timestamp(updated_at), "
+                "CAST(strptime(created_at, '%Y-%m-%dT%H:%M:%S.%fZ') AS TIMESTAMP)) AS updated_at"
+            )
+        else:
+            cols.append(_DUCK_TYPE[c.kind].format(c=c.name) + f" AS {c.name}")
+    return ", ".join(cols)
+
+
+def _duck_staging_sql(table: SourceTable) -> str:
+    names = ", ".join(table.field_names)
+    typed_sql = f"SELECT {_duck_typed_select(table)}{', _offset' if table.landing_columns else ''} FROM {table.landed}"
+    if table.mode == "upsert":
+        keys = ", ".join(table.key)
+        return (
+            f"SELECT {names} FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
+            f"ORDER BY {table.cursor} DESC NULLS FIRST, _offset DESC) AS rn FROM ({typed_sql})) WHERE rn = 1"
+        )
+    return f"SELECT DISTINCT {names} FROM ({typed_sql})"
+
+
+STG_CUSTOMERS_SQL = _duck_staging_sql(CUSTOMERS)
+STG_SELLERS_SQL = _duck_staging_sql(SELLERS)
+STG_PRODUCTS_SQL = _duck_staging_sql(PRODUCTS)
+STG_ORDERS_SQL = _duck_staging_sql(ORDERS)
+STG_ORDER_ITEMS_SQL = _duck_staging_sql(ORDER_ITEMS)
+STG_ORDER_PAYMENTS_SQL = _duck_staging_sql(ORDER_PAYMENTS)
+STG_ORDER_REVIEWS_SQL = _duck_staging_sql(ORDER_REVIEWS)
+STG_GEOLOCATIONS_SQL = _duck_staging_sql(GEOLOCATIONS)
+STG_CATEGORY_TRANSLATION_SQL = _duck_staging_sql(CATEGORY_TRANSLATION)
+
+
+def staging_ctes(*sources: str) -> str:
+    """A WITH list defining the named staging tables from their reference SQL."""
+    sql = {
+        "customers": STG_CUSTOMERS_SQL,
+        "sellers": STG_SELLERS_SQL,
+        "products": STG_PRODUCTS_SQL,
+        "orders": STG_ORDERS_SQL,
+        "order_items": STG_ORDER_ITEMS_SQL,
+        "order_payments": STG_ORDER_PAYMENTS_SQL,
+        "order_reviews": STG_ORDER_REVIEWS_SQL,
+        "geolocations": STG_GEOLOCATIONS_SQL,
+        "product_category_name_translation": STG_CATEGORY_TRANSLATION_SQL,
+    }
+    return "WITH " + ",\n".join(f"{STAGING_NAME[s]} AS ({sql[s]})" for s in sources)

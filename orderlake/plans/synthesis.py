@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.draws import hex_id, uniform, uniform_int, weighted_choice
 from orderlake.functions.money import CENTS
+from orderlake.functions.times import ntz_literal
 from orderlake.plans.quality import bound_violation
 from orderlake.plans.staging import staged
+from orderlake.plans.staging import staging_ctes as _ctes
 from orderlake.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS
 from orderlake.session import run_folder
 from orderlake.sources.tables import write_table
@@ -133,7 +135,7 @@ def synth_orders(
         rid,
         hex_id(seed, "order", rid).alias("order_id"),
         F.when(uniform(seed, "status", rid) < 0.5, F.lit(STATUSES[0])).otherwise(F.lit(STATUSES[1])).alias("order_status"),
-        _seconds_after(F.lit(start).cast("timestamp_ntz"), uniform_int(seed, "purchase", rid, 0, span)).alias(
+        _seconds_after(ntz_literal(start), uniform_int(seed, "purchase", rid, 0, span)).alias(
             "order_purchase_timestamp"
         ),
         uniform_int(seed, "approval", rid, 0, APPROVAL_MAX_SECONDS).alias("__approve_s"),
@@ -342,3 +344,18 @@ def synth_order_items_job(spark: SparkSession, land_dir: str, seed: int = SEED)
 def synth_payments_job(spark: SparkSession, land_dir: str, seed: int = SEED) -> DataFrame:
     """Payments of the synthetic orders."""
     return synth_payments(synth_order_items_job(spark, land_dir, seed), seed)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the profiles, over the landed tables through staging.
+
+
+CUSTOMER_KEY_POOL_SQL = _ctes("customers") + " SELECT DISTINCT customer_id FROM stg_customers WHERE customer_id IS NOT NULL"
+SELLER_KEY_POOL_SQL = _ctes("order_items") + " SELECT DISTINCT seller_id FROM stg_order_items WHERE seller_id IS NOT NULL"
+PRODUCT_PRICE_RANGES_SQL = _ctes("order_items") + """
+SELECT product_id, min(price) AS min_price, max(price) AS max_price,
+       min(freight_value) AS min_freight, max(freight_value) AS max_freight
+FROM stg_order_items GROUP BY product_id"""
+SELLER_CATALOG_SQL = _ctes("order_items") + """
+SELECT seller_id, list_sort(list(DISTINCT product_id)) AS product_ids
+FROM stg_order_items WHERE seller_id IS NOT NULL AND product_id IS NOT NULL GROUP BY seller_id"""
