@@ -18,10 +18,12 @@ from orderlake.sources.tables import path_exists
 
 
 def raw_rows(landed_stream: DataFrame, table) -> DataFrame:
-    """Landed rows packed for the raw table: `v` and `_offset` (a generated rising id for tables
-    whose landed rows have no offset)."""
+    """Landed rows packed for the raw table: `v` and `_offset`.
+
+    Tables whose landed rows carry no log offset get the landed file's modification time in
+    microseconds, which rises with arrival."""
     if "_offset" not in landed_stream.columns:
-        landed_stream = landed_stream.withColumn("_offset", F.monotonically_increasing_id())
+        landed_stream = landed_stream.withColumn("_offset", F.unix_micros(F.col("_metadata.file_modification_time")))
     return pack(landed_stream, fields=table.field_names, keep=("_offset",))
 
 
