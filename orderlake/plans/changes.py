@@ -82,3 +82,30 @@ def variant_project_job(spark: SparkSession, land_dir: str) -> DataFrame:
 EPOCH_COERCE_SQL = "SELECT _offset, order_id, " + ", ".join(
     f"CASE WHEN abs({src}) > 946000000000000 THEN make_timestamp({src}) END AS {dst}" for src, dst in ORDER_TIME_COMPANIONS
 ) + " FROM land_orders"
+
+
+# Reference SQL (DuckDB) over change_feed: the messages that carry a non-empty row image, with
+# their event (payload when it is an object, else the value itself) and source table.
+CHANGE_IMAGES_SQL = """
+WITH parsed AS (
+  SELECT kafka_offset, topic, msg_time, value FROM change_feed WHERE value IS NOT NULL AND json_valid(value)),
+events AS (
+  SELECT kafka_offset, topic, msg_time,
+         CASE WHEN json_type(value, '$.payload') = 'OBJECT' THEN json_extract(value, '$.payload') ELSE CAST(value AS JSON) END AS ev
+  FROM parsed)
+SELECT kafka_offset, topic, msg_time, regexp_extract(topic, '[^.]*$') AS source_table,
+       json_extract_string(ev, '$.op') AS op, json_extract(ev, '$.after') AS after
+FROM events
+WHERE json_type(ev, '$.after') = 'OBJECT' AND json_extract(ev, '$.after') <> CAST('{}' AS JSON)"""
+
+ALLOWED_TABLES_SQL = ", ".join(f"'{t}'" for t in cdc.ALLOWED_TABLES)
+
+CDC_ROUTE_SQL = (
+    "WITH images AS (" + CHANGE_IMAGES_SQL + ") SELECT kafka_offset, source_table FROM images "
+    f"WHERE source_table IN ({ALLOWED_TABLES_SQL})"
+)
+
+LANDED_COUNTS_SQL = (
+    "WITH images AS (" + CHANGE_IMAGES_SQL + ") SELECT source_table, CAST(count(*) AS BIGINT) AS rows FROM images "
+    f"WHERE source_table IN ({ALLOWED_TABLES_SQL}) GROUP BY source_table"
+)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.plans.changes import LANDED_COUNTS_SQL
 from orderlake.session import run_folder
 from orderlake.streaming import landing, orders_upsert
 from orderlake.streaming.feed import file_change_stream
@@ -27,3 +28,7 @@ def stream_staging_upsert(spark: SparkSession, land_dir: str) -> DataFrame:
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return orders_upsert.staged_orders(spark, f"{root}/stg_orders")
+
+
+# Reference SQL (DuckDB) for the streamed landing: rows landed per source table.
+CHANGE_STREAM_LANDING_SQL = LANDED_COUNTS_SQL

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import cdc
+from orderlake.plans.changes import CHANGE_IMAGES_SQL
 from orderlake.plans import staging as S
 from orderlake.schemas import ORDERS
 from orderlake.sources.tables import completed_runs, path_exists
@@ -68,3 +69,25 @@ def staged_orders(spark: SparkSession, table_path: str) -> DataFrame:
             *ORDERS.field_names
         )
     return current.select(*ORDERS.field_names)
+
+
+def _duck_order_field(name: str, wire: str) -> str:
+    if wire == "bigint":
+        return f"TRY_CAST(json_extract(after, '$.{name}') AS BIGINT)"
+    return f"json_extract_string(after, '$.{name}')"
+
+
+# Reference SQL (DuckDB) over change_feed: per order, the image with the greatest cursor (ties to
+# the highest log offset), typed as stg_orders.
+STREAM_STAGED_ORDERS_SQL = (
+    "WITH images AS ("
+    + CHANGE_IMAGES_SQL
+    + "),\nwire AS (SELECT kafka_offset AS _offset, "
+    + ", ".join(f"{_duck_order_field(c.name, c.wire)} AS {c.name}" for c in ORDERS.columns)
+    + " FROM images WHERE source_table = 'orders'),\ntyped AS (SELECT "
+    + S._duck_typed_select(ORDERS)
+    + ", _offset FROM wire)\nSELECT "
+    + ", ".join(ORDERS.field_names)
+    + " FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS FIRST, _offset DESC) AS rn"
+    + " FROM typed) WHERE rn = 1"
+)
