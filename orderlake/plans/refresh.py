@@ -328,3 +328,16 @@ def replay_report(once: dict[str, DataFrame], replayed: dict[str, DataFrame], ta
             )
         )
     return reduce(lambda x, y: x.unionByName(y), parts)
+
+
+# Reference SQL (DuckDB): orders whose full build and two-load result differ.
+LATE_UPDATE_DRIFT_SQL = (
+    "WITH "
+    + S.duck_two_loads_ctes(ORDERS)
+    + ",\nfull_build AS ("
+    + S.STG_ORDERS_SQL
+    + ")\nSELECT coalesce(f.order_id, i.order_id) AS order_id, f.order_status AS full_status, f.updated_at AS full_updated_at,"
+    " i.order_status AS incremental_status, i.updated_at AS incremental_updated_at\n"
+    "FROM full_build f FULL OUTER JOIN run2 i ON f.order_id = i.order_id\nWHERE "
+    + " OR ".join(f"f.{c} IS DISTINCT FROM i.{c}" for c in ORDERS.field_names)
+)

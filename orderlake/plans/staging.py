@@ -354,3 +354,59 @@ def staging_ctes(*sources: str) -> str:
         "product_category_name_translation": STG_CATEGORY_TRANSLATION_SQL,
     }
     return "WITH " + ",\n".join(f"{STAGING_NAME[s]} AS ({sql[s]})" for s in sources)
+
+
+# Reference SQL (DuckDB) for two daily loads: the first over rows landed on or before the cut
+# date, the second over all rows, past the mark the first left.
+
+
+def _duck_typed_with_landing(table: SourceTable) -> str:
+    return f"SELECT {_duck_typed_select(table)}, _offset, load_date FROM {table.landed}"
+
+
+def _duck_newest(table: SourceTable, source: str) -> str:
+    keys = ", ".join(table.key)
+    names = ", ".join(table.field_names)
+    return (
+        f"SELECT {names} FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
+        f"ORDER BY {table.cursor} DESC NULLS FIRST, _offset DESC) AS rn FROM {source}) WHERE rn = 1"
+    )
+
+
+def duck_two_loads_ctes(table: SourceTable, cut: dt.date = FIRST_RUN_THROUGH, prefix: str = "") -> str:
+    """CTEs `{prefix}run1` and `{prefix}run2`: the table after the first and the second load."""
+    p = prefix
+    names = ", ".join(table.field_names)
+    typed_sql = _duck_typed_with_landing(table)
+    first = f"(SELECT * FROM {p}typed WHERE load_date <= DATE '{cut.isoformat()}')"
+    passed = f"(SELECT t.* FROM {p}typed t, {p}mark WHERE {p}mark.m IS NULL OR t.{table.cursor} > {p}mark.m)"
+    if table.mode == "upsert":
+        keys_match = " AND ".join(f"c.{k} = r.{k}" for k in table.key)
+        return (
+            f"{p}typed AS ({typed_sql}),\n"
+            f"{p}run1 AS ({_duck_newest(table, first)}),\n"
+            f"{p}mark AS (SELECT max({table.cursor}) AS m FROM {p}run1),\n"
+            f"{p}changes AS ({_duck_newest(table, passed)}),\n"
+            f"{p}run2 AS (SELECT * FROM {p}run1 r WHERE NOT EXISTS (SELECT 1 FROM {p}changes c WHERE {keys_match}) "
+            f"UNION ALL SELECT * FROM {p}changes)"
+        )
+    return (
+        f"{p}typed AS ({typed_sql}),\n"
+        f"{p}run1 AS (SELECT DISTINCT {names} FROM {first}),\n"
+        f"{p}mark AS (SELECT max({table.cursor}) AS m FROM {p}run1),\n"
+        f"{p}new_rows AS (SELECT DISTINCT {names} FROM {passed}),\n"
+        f"{p}run2 AS (SELECT * FROM {p}run1 UNION ALL SELECT * FROM {p}new_rows)"
+    )
+
+
+def _duck_two_loads_sql(table: SourceTable) -> str:
+    return "WITH " + duck_two_loads_ctes(table) + f"\nSELECT {', '.join(table.field_names)} FROM run2"
+
+
+STG_CUSTOMERS_INCREMENTAL_SQL = _duck_two_loads_sql(CUSTOMERS)
+STG_SELLERS_INCREMENTAL_SQL = _duck_two_loads_sql(SELLERS)
+STG_PRODUCTS_INCREMENTAL_SQL = _duck_two_loads_sql(PRODUCTS)
+STG_ORDERS_INCREMENTAL_SQL = _duck_two_loads_sql(ORDERS)
+STG_ORDER_ITEMS_INCREMENTAL_SQL = _duck_two_loads_sql(ORDER_ITEMS)
+STG_ORDER_PAYMENTS_INCREMENTAL_SQL = _duck_two_loads_sql(ORDER_PAYMENTS)
+STG_ORDER_REVIEWS_INCREMENTAL_SQL = _duck_two_loads_sql(ORDER_REVIEWS)
