@@ -341,3 +341,65 @@ LATE_UPDATE_DRIFT_SQL = (
     "FROM full_build f FULL OUTER JOIN run2 i ON f.order_id = i.order_id\nWHERE "
     + " OR ".join(f"f.{c} IS DISTINCT FROM i.{c}" for c in ORDERS.field_names)
 )
+
+
+# Reference SQL (DuckDB) for the row counts of the full builds and of two daily runs.
+
+
+def _counts(ctes: str, relations: list[tuple[str, str]]) -> str:
+    parts = [f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({rel})" for name, rel in relations]
+    return ctes + "\n" + "\nUNION ALL\n".join(parts)
+
+
+def _marts_over(stg) -> list[tuple[str, str]]:
+    """The seven marts as SQL over staged relations named by `stg(source)`."""
+    return [
+        ("dim_customers", f"SELECT * FROM {stg('customers')}"),
+        ("dim_sellers", f"SELECT * FROM {stg('sellers')}"),
+        ("dim_dates", M.DIM_DATES_SQL),
+        ("dim_orders", M.duck_dim_orders(stg("orders"), stg("order_payments"), stg("order_reviews"))),
+        ("dim_products", M.duck_dim_products(stg("products"), stg("product_category_name_translation"))),
+        ("fact_sales", M.duck_fact_sales(stg("order_items"), stg("orders"))),
+        ("fact_payments", M.duck_fact_payments(stg("order_payments"), stg("orders"))),
+    ]
+
+
+_ALL_SOURCES = [t.name for t in SOURCE_TABLES]
+
+STAGING_FULL_BUILD_SQL = _counts(
+    S.staging_ctes(*_ALL_SOURCES), [(STAGING_NAME[s], f"SELECT * FROM {STAGING_NAME[s]}") for s in _ALL_SOURCES]
+)
+
+MARTS_FULL_BUILD_SQL = _counts(S.staging_ctes(*_ALL_SOURCES), _marts_over(lambda s: STAGING_NAME[s]))
+
+_RUN_PREFIX = {
+    "customers": "c_",
+    "sellers": "s_",
+    "products": "pr_",
+    "orders": "o_",
+    "order_items": "i_",
+    "order_payments": "p_",
+    "order_reviews": "r_",
+}
+
+
+def _daily_refresh_sql() -> str:
+    from orderlake.schemas import BY_NAME
+
+    ctes = "WITH " + ",\n".join(S.duck_two_loads_ctes(BY_NAME[s], prefix=p) for s, p in _RUN_PREFIX.items())
+    ctes += (
+        ",\nstg_geolocations AS (" + S.STG_GEOLOCATIONS_SQL + "),\n"
+        "stg_category_translation AS (" + S.STG_CATEGORY_TRANSLATION_SQL + ")"
+    )
+
+    def after(s: str) -> str:
+        return f"{_RUN_PREFIX[s]}run2" if s in _RUN_PREFIX else STAGING_NAME[s]
+
+    relations = [(STAGING_NAME[s], f"SELECT * FROM {after(s)}") for s in _ALL_SOURCES]
+    marts = dict(_marts_over(after))
+    marts["fact_sales"] = M.duck_fact_sales_two_runs("i_run1", "o_run1", "i_run2", "o_run2")
+    marts["fact_payments"] = M.duck_fact_payments_two_runs("p_run1", "o_run1", "p_run2", "o_run2")
+    return _counts(ctes, relations + list(marts.items()))
+
+
+DAILY_REFRESH_SQL = _daily_refresh_sql()
