@@ -109,3 +109,10 @@ LANDED_COUNTS_SQL = (
     "WITH images AS (" + CHANGE_IMAGES_SQL + ") SELECT source_table, CAST(count(*) AS BIGINT) AS rows FROM images "
     f"WHERE source_table IN ({ALLOWED_TABLES_SQL}) GROUP BY source_table"
 )
+
+# Reference SQL (DuckDB): the projected product fields equal the landed ones.
+VARIANT_PROJECT_SQL = (
+    "SELECT product_id, CAST(product_weight_g AS INTEGER) AS product_weight_g, is_active, "
+    "CAST(strptime(updated_at, '%Y-%m-%dT%H:%M:%S.%fZ') AS TIMESTAMP) AS updated_at, "
+    "CAST(NULL AS VARCHAR) AS product_color, _offset FROM land_products"
+)

@@ -327,3 +327,31 @@ CHECK_PRIMARY_KEYS_SQL = _duck_primary_keys_sql()
 CHECK_FOREIGN_KEYS_SQL = _duck_foreign_keys_sql()
 CHECK_NOT_NULL_SQL = _duck_not_null_sql()
 CHECK_TYPE_BOUNDS_SQL = _duck_type_bounds_sql()
+
+
+def _duck_audit_sql() -> str:
+    keyed = [t.name for t in SOURCE_TABLES if t.key]
+    pk_subjects = " UNION ALL ".join(f"SELECT '{n}' AS subject" for n in keyed)
+    fk_subjects = " UNION ALL ".join(f"SELECT '{r[0]}' AS subject" for r in RELATIONSHIPS)
+    pk_sql = CHECK_PRIMARY_KEYS_SQL.replace("WITH ", "", 1)
+    # The key and reference checks share the staging CTEs; each check's body becomes one CTE.
+    pk_body = pk_sql[pk_sql.index("\nSELECT") :]
+    fk_body = CHECK_FOREIGN_KEYS_SQL[CHECK_FOREIGN_KEYS_SQL.index("\nSELECT") :]
+    from orderlake.plans.staging import staging_ctes
+
+    used = sorted({t.name for t in SOURCE_TABLES if t.key} | {r[1] for r in RELATIONSHIPS} | {r[3] for r in RELATIONSHIPS})
+    return (
+        staging_ctes(*used)
+        + f",\npk AS ({pk_body}),\nfk AS ({fk_body}),\n"
+        + f"pk_subjects AS ({pk_subjects}),\nfk_subjects AS ({fk_subjects}),\n"
+        + f"nn AS ({CHECK_NOT_NULL_SQL}),\ntb AS ({CHECK_TYPE_BOUNDS_SQL})\n"
+        + "SELECT 'primary_key' AS check_name, s.subject, CAST(count(pk.table_name) AS BIGINT) AS violations "
+        "FROM pk_subjects s LEFT JOIN pk ON pk.table_name = s.subject GROUP BY s.subject\n"
+        "UNION ALL SELECT 'foreign_key', s.subject, CAST(count(fk.relationship) AS BIGINT) "
+        "FROM fk_subjects s LEFT JOIN fk ON fk.relationship = s.subject GROUP BY s.subject\n"
+        "UNION ALL SELECT 'not_null', table_name || '.' || column_name, violations FROM nn\n"
+        "UNION ALL SELECT 'type_bound', table_name || '.' || column_name, violations FROM tb"
+    )
+
+
+SOURCE_CONSTRAINT_AUDIT_SQL = _duck_audit_sql()
