@@ -35,7 +35,6 @@ from orderlake.schemas import (
     ORDERS,
     PRODUCTS,
     SELLERS,
-    SOURCE_TABLES,
     STAGING_NAME,
     SourceTable,
 )
@@ -285,10 +284,6 @@ def incremental_stg_order_reviews(spark: SparkSession, land_dir: str) -> DataFra
     return two_daily_loads(spark, land_dir, "order_reviews")
 
 
-def all_source_names() -> list[str]:
-    return [t.name for t in SOURCE_TABLES]
-
-
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the full builds, over the landed tables as views under their names.
 

@@ -75,10 +75,6 @@ class SourceTable:
     def landed(self) -> str:
         return self.landed_name or f"land_{self.name}"
 
-    @property
-    def topic_suffix(self) -> str:
-        return self.name
-
     @property
     def field_names(self) -> list[str]:
         return [c.name for c in self.columns]

@@ -91,7 +91,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as a new Parquet table at `path` (which must not exist) and read it back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def unique_suffix() -> str:
-    return uuid.uuid4().hex[:12]

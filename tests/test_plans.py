@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlake.plans import analytics, changes, marts, quality, staging, synthesis
+from orderlake.plans import analytics, changes, marts, quality, synthesis
 from orderlake.plans.staging import staged
 
 
@@ -38,7 +38,8 @@ def test_dim_products_never_ranks_all_products_in_one_task(spark, sf_small):
     assert "percent_rank" not in text
 
 
-def test_trend_filter_reaches_no_udf_and_scan_is_pruned(spark, sf_small):
-    df = analytics.monthly_sales_trend_job(spark, sf_small)
-    text = plan_text(df)
-    assert "ReadSchema" not in text or "review" not in text
+def test_scans_read_only_the_columns_a_query_needs(spark, sf_small):
+    text = plan_text(analytics.payments_by_type_job(spark, sf_small))
+    # payments by type reads type, value and the staging key columns, never the orders' times
+    assert "order_purchase_timestamp" not in text
+    assert "order_estimated_delivery_date" not in text
