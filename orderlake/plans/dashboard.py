@@ -16,7 +16,7 @@ from orderlake.plans import marts as M
 from orderlake.plans.refresh import row_counts
 from orderlake.plans.staging import staged
 from orderlake.session import run_folder
-from orderlake.sources.tables import write_table
+from orderlake.sources.tables import run_concurrently, write_table
 
 
 def dashboard_figures(sales: DataFrame, payments: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> dict[str, DataFrame]:
@@ -52,9 +52,10 @@ def dashboard_refresh(spark: SparkSession, land_dir: str) -> DataFrame:
         ),
         "dim_dates": M.dim_dates(spark),
     }
-    written = {name: write_table(df, f"{root}/marts/{name}") for name, df in marts.items()}
+    written = run_concurrently({n: (lambda n=n, df=df: write_table(df, f"{root}/marts/{n}")) for n, df in marts.items()})
     figures = dashboard_figures(
         written["fact_sales"], written["fact_payments"], written["dim_customers"], written["dim_products"], written["dim_dates"]
     )
-    results = {name: write_table(df, f"{root}/dashboard/{name}") for name, df in figures.items()}
+    # The queries run in turn as the dashboard shows them; independent ones may overlap.
+    results = run_concurrently({n: (lambda n=n, df=df: write_table(df, f"{root}/dashboard/{n}")) for n, df in figures.items()})
     return row_counts(results)

@@ -21,7 +21,7 @@ from orderlake.plans import staging as S
 from orderlake.schemas import ORDERS, SOURCE_TABLES, STAGING_NAME
 from orderlake.session import run_folder
 from orderlake.sources.landed import read_all_landed, read_landed
-from orderlake.sources.tables import Warehouse, new_run_id, write_table
+from orderlake.sources.tables import Warehouse, new_run_id, run_concurrently, write_table
 
 DIMENSIONS = ("dim_customers", "dim_sellers", "dim_dates", "dim_orders", "dim_products")
 FACTS = ("fact_sales", "fact_payments")
@@ -53,8 +53,9 @@ def build_marts(spark: SparkSession, stg: dict[str, DataFrame]) -> dict[str, Dat
 
 
 def write_all(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write each table under `root/<name>` and return the written tables."""
-    return {name: write_table(df, f"{root}/{name}") for name, df in tables.items()}
+    """Write each table under `root/<name>` (independent tables side by side) and return the
+    written tables."""
+    return run_concurrently({name: (lambda df=df, name=name: write_table(df, f"{root}/{name}")) for name, df in tables.items()})
 
 
 def staging_full_build(spark: SparkSession, land_dir: str) -> DataFrame:
@@ -152,9 +153,11 @@ def daily_run(
     """
     run_id = run_id or new_run_id()
     chosen = [t for t in SOURCE_TABLES if tables is None or t.name in tables]
-    stg = {STAGING_NAME[t.name]: S.refresh_into(warehouse, t, landed[t.name], run_id) for t in chosen}
-    out = dict(stg)
-    for name in marts:
+    stg = run_concurrently(
+        {STAGING_NAME[t.name]: (lambda t=t: S.refresh_into(warehouse, t, landed[t.name], run_id)) for t in chosen}
+    )
+
+    def mart(name: str) -> DataFrame:
         if name == "fact_sales":
             df = M.fact_sales_incremental(stg["stg_order_items"], stg["stg_orders"], warehouse.current(name))
         elif name == "fact_payments":
@@ -163,7 +166,10 @@ def daily_run(
             df = M.dim_dates(spark)
         else:
             df = build_marts_one(spark, name, stg)
-        out[name] = warehouse.write_version(df, name, run_id)
+        return warehouse.write_version(df, name, run_id)
+
+    out = dict(stg)
+    out.update(run_concurrently({name: (lambda name=name: mart(name)) for name in marts}))
     return out
 
 

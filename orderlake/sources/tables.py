@@ -91,3 +91,20 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as a new Parquet table at `path` (which must not exist) and read it back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Independent writes submitted together keep the cluster busy while each small job starts and
+# commits; Spark schedules jobs from several driver threads side by side.
+CONCURRENT_WRITES = 8
+
+
+def run_concurrently(tasks: dict, workers: int = CONCURRENT_WRITES) -> dict:
+    """Run independent Spark actions (name -> no-argument callable) from a pool of driver
+    threads and return their results by name.  The first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1 or workers <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
