@@ -25,7 +25,7 @@ from orderlake.plans.staging import staged
 from orderlake.plans.staging import staging_ctes as _ctes
 from orderlake.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS
 from orderlake.session import run_folder
-from orderlake.sources.tables import write_table
+from orderlake.sources.tables import run_concurrently, write_table
 
 SEED = 42
 # Purchase times are drawn uniformly from this range, to the second (both ends inclusive).
@@ -275,23 +275,38 @@ def synthesize(spark: SparkSession, customers: DataFrame, items: DataFrame, seed
 
 def order_synthesis(spark: SparkSession, land_dir: str, seed: int = SEED) -> DataFrame:
     """Grow the order data set from its profiles, write the three synthetic tables, and report
-    table_name, rows, and whether each table passes the source constraints."""
+    table_name, rows, and whether each table passes the source constraints.
+
+    Items are generated and written first; the kept orders and the payments are then derived
+    from the written items, so no generation step runs twice.
+    """
     customers = staged(spark, land_dir, "customers")
     items = staged(spark, land_dir, "order_items")
     out = run_folder(spark, "order_synthesis")
-    generated = synthesize(spark, customers, items, seed)
-    written = {name: write_table(df, f"{out}/{name}") for name, df in generated.items()}
-    orders, gen_items, payments = written["orders"], written["order_items"], written["order_payments"]
     pool = customer_key_pool(customers)
+    orders = synth_orders(pool, pool.count(), seed)
+    gen_items = write_table(
+        synth_order_items(orders, seller_key_pool(items), seller_products(items), product_price_ranges(items), seed),
+        f"{out}/order_items",
+    )
+    written = run_concurrently(
+        {
+            "orders": lambda: write_table(
+                orders.join(gen_items.select("order_id").distinct(), on="order_id", how="left_semi"), f"{out}/orders"
+            ),
+            "order_payments": lambda: write_table(synth_payments(gen_items, seed), f"{out}/order_payments"),
+        }
+    )
+    written["order_items"] = gen_items
+    orders_w, payments = written["orders"], written["order_payments"]
     item_totals = gen_items.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("__t"))
-    mismatch = (
-        payments.join(item_totals, "order_id", "full_outer")
-        .agg(F.count_if(~F.col("payment_value").eqNullSafe(F.col("__t").cast(CENTS))).alias("v"))
+    mismatch = payments.join(item_totals, "order_id", "full_outer").agg(
+        F.count_if(~F.col("payment_value").eqNullSafe(F.col("__t").cast(CENTS))).alias("v")
     )
     checks = {
-        "orders": _violations(orders, ORDERS, ["order_id"], [("customer_id", pool, "customer_id")]),
-        "order_items": _violations(gen_items, ORDER_ITEMS, ["order_id", "order_item_id"], [("order_id", orders, "order_id")]),
-        "order_payments": _violations(payments, ORDER_PAYMENTS, ["order_id", "payment_sequential"], [("order_id", orders, "order_id")])
+        "orders": _violations(orders_w, ORDERS, ["order_id"], [("customer_id", pool, "customer_id")]),
+        "order_items": _violations(gen_items, ORDER_ITEMS, ["order_id", "order_item_id"], [("order_id", orders_w, "order_id")]),
+        "order_payments": _violations(payments, ORDER_PAYMENTS, ["order_id", "payment_sequential"], [("order_id", orders_w, "order_id")])
         .unionByName(mismatch)
         .agg(F.sum("v").alias("v")),
     }

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import cdc
 from orderlake.schemas import SOURCE_TABLES, BY_NAME
 from orderlake.sources.landing import MAX_ROWS_PER_FILE
+from orderlake.sources.tables import run_concurrently
 
 QUARANTINE = "_quarantine"
 
@@ -49,9 +50,11 @@ def land_batch(batch: DataFrame, batch_id: int, root: str, tables=None, max_rows
         bad = decoded.filter(F.col("value").isNotNull() & ~F.col("valid_json")).select(
             "kafka_offset", "topic", "kafka_partition", "msg_key", "value", "msg_time", F.to_date("msg_time").alias("date")
         )
-        _write_batch_part(bad, f"{root}/{QUARANTINE}", batch_id, max_rows)
+        writes = {QUARANTINE: lambda: _write_batch_part(bad, f"{root}/{QUARANTINE}", batch_id, max_rows)}
         for name in names:
-            _write_batch_part(landed_rows(decoded, BY_NAME[name]), f"{root}/{name}", batch_id, max_rows)
+            rows = landed_rows(decoded, BY_NAME[name])
+            writes[name] = lambda rows=rows, name=name: _write_batch_part(rows, f"{root}/{name}", batch_id, max_rows)
+        run_concurrently(writes)
     finally:
         decoded.unpersist()
 
