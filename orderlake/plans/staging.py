@@ -405,3 +405,30 @@ STG_ORDERS_INCREMENTAL_SQL = _duck_two_loads_sql(ORDERS)
 STG_ORDER_ITEMS_INCREMENTAL_SQL = _duck_two_loads_sql(ORDER_ITEMS)
 STG_ORDER_PAYMENTS_INCREMENTAL_SQL = _duck_two_loads_sql(ORDER_PAYMENTS)
 STG_ORDER_REVIEWS_INCREMENTAL_SQL = _duck_two_loads_sql(ORDER_REVIEWS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Staging from the raw layer, where each landed row is one semi-structured value `v`.
+
+
+def wire_from_raw(table: SourceTable | str, raw: DataFrame, strict: bool = True) -> DataFrame:
+    """The table's wire fields read out of raw rows (`v`, `_offset`).
+
+    Field paths are case-sensitive; an absent field is NULL and fields the table does not declare
+    are ignored.  A value that does not fit its wire type fails the job when `strict`, else it
+    becomes NULL.
+    """
+    from orderlake.schemas import WIRE_TYPES
+
+    t = BY_NAME[table] if isinstance(table, str) else table
+    getter = F.variant_get if strict else F.try_variant_get
+    cols = [
+        getter(F.col("v"), "$['" + c.name.replace("'", "\\'") + "']", WIRE_TYPES[c.wire].simpleString()).alias(c.name)
+        for c in t.columns
+    ]
+    return raw.select(*cols, *[c for c in ("_offset", "load_date") if c in raw.columns])
+
+
+def build_from_raw(table: SourceTable | str, raw: DataFrame, strict: bool = True, payment_scale: int = 0) -> DataFrame:
+    """First build of a staging table from its raw semi-structured rows."""
+    return build(table, wire_from_raw(table, raw, strict), strict=strict, payment_scale=payment_scale)

@@ -67,3 +67,16 @@ def test_variant_projection_missing_field_is_null(spark, odd_dir):
     assert out.filter(F.col("product_color").isNotNull()).count() == 0
     landed = read_landed(spark, odd_dir, "products").select("product_id", "product_weight_g", "_offset")
     assert out.drop("product_color").exceptAll(landed).count() == 0
+
+
+def test_staging_from_raw_equals_staging_from_landed(spark, odd_dir):
+    from orderlake.plans import staging
+    from orderlake.schemas import SOURCE_TABLES
+    from orderlake.streaming.autoload import raw_rows
+
+    for t in SOURCE_TABLES:
+        landed = read_landed(spark, odd_dir, t)
+        raw = raw_rows(landed, t)
+        a = staging.build_from_raw(t, raw)
+        b = staging.build(t, landed)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t.name
