@@ -107,3 +107,18 @@ def test_payment_values_round_half_away_from_zero(spark):
     landed = spark.createDataFrame(rows, staging.ORDER_PAYMENTS.wire_schema())
     vals = sorted(float(r["payment_value"]) for r in staging.stg_order_payments(landed).collect())
     assert vals == [-11.0, 0.0, 10.0, 11.0]
+
+
+def test_fact_changes_equal_filtering_the_whole_fact(spark, odd_dir):
+    from orderlake.plans import marts
+
+    items = staging.staged(spark, odd_dir, "order_items")
+    orders = staging.staged(spark, odd_dir, "orders")
+    full = marts.fact_sales(items, orders)
+    # marks at three points of the change-time distribution; each is some row's own time, so rows
+    # exactly at the mark are covered
+    marks = full.agg(F.percentile_approx("last_updated", [0.1, 0.5, 0.9]).alias("q")).first()["q"]
+    for mark in marks:
+        expected = full.filter(F.col("last_updated") > F.lit(mark))
+        got = marts.fact_sales_changes(items, orders, mark)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
