@@ -3,6 +3,8 @@
 Each micro-batch decodes the orders images, types them as staging does, keeps the newest image
 per order within the batch, and merges it with the current staged table: per order, the row
 with the greatest cursor (updated_at, else created_at) wins, ties to the highest log offset.
+Only the stored rows of orders that the batch touches take part in that ranking; the others are
+carried over by an anti-join against the batch's (small) key set.
 The merged table is written as a new version named by the batch id; a retried batch rewrites
 only its own version, and the checkpoint records progress after the write, so a restart neither
 loses nor repeats an update.  Deletes and other tables have no effect.
@@ -49,8 +51,14 @@ def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
         return
     previous = [p for p in completed_runs(spark, table_path) if p < path]
     changes = newest(order_rows(batch))
-    merged = changes if not previous else newest(spark.read.parquet(previous[-1]).unionByName(changes))
-    merged.write.mode("overwrite").parquet(path)
+    if previous:
+        current = spark.read.parquet(previous[-1])
+        keys = changes.select("order_id")
+        # Only the orders the batch touches are ranked again; the rest pass through unchanged.
+        touched = current.join(keys, on="order_id", how="left_semi")
+        untouched = current.join(keys, on="order_id", how="left_anti")
+        changes = untouched.unionByName(newest(touched.unionByName(changes)))
+    changes.write.mode("overwrite").parquet(path)
 
 
 def start_orders_upsert(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):

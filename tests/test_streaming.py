@@ -54,9 +54,17 @@ def test_drain_stop_resume_lands_every_message_once(spark):
 def test_stream_upsert_keeps_newest_image_per_order(spark):
     base = run_folder(spark, "test_stream_upsert")
     source = f"{base}/feed"
-    spark.createDataFrame(_batch(0, 20), CHANGE_FEED_SCHEMA).write.parquet(source)
-    q = orders_upsert.start_orders_upsert(file_change_stream(spark, source, max_files_per_trigger=1), f"{base}/stg", f"{base}/ckpt")
+    spark.createDataFrame(_batch(0, 10), CHANGE_FEED_SCHEMA).coalesce(1).write.parquet(source)
+    spark.createDataFrame(_batch(10, 10), CHANGE_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    # a stale image of o1 (older cursor) arriving in a later batch must not replace the newer row
+    stale = [_msg(900, "orders", {"order_id": "o1", "customer_id": "c", "order_status": "stale",
+                                  "order_purchase_timestamp": 1539864000000000,
+                                  "created_at": "2018-10-18T12:00:00.000000Z", "updated_at": 1539864000000000})]
+    spark.createDataFrame(stale, CHANGE_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    stream = file_change_stream(spark, source, max_files_per_trigger=1)
+    q = orders_upsert.start_orders_upsert(stream, f"{base}/stg", f"{base}/ckpt")
     q.awaitTermination()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 3
     got = {r["order_id"]: r["order_status"] for r in orders_upsert.staged_orders(spark, f"{base}/stg").collect()}
     # order o{k} last appears at the highest i with i % 7 == k below 20
     assert got == {f"o{k}": f"s{max(i for i in range(20) if i % 7 == k)}" for k in range(7)}
