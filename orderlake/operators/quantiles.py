@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import bounded_broadcast
+
 
 def box_plot(df: DataFrame, group: str, value: str, approx_accuracy: int | None = None) -> DataFrame:
     """One row per group: days (row count), q1, median, q3, low, high and outliers.
@@ -13,7 +15,9 @@ def box_plot(df: DataFrame, group: str, value: str, approx_accuracy: int | None
     from `percentile_approx` when `approx_accuracy` is given.  `low` is the smallest value at or
     above q1 - 1.5 IQR, `high` the largest at or below q3 + 1.5 IQR, and `outliers` counts values
     outside those fences.  The per-group figures (one row per group) are joined back to the values
-    by broadcast, so a big group never moves to one task for the join.
+    by broadcast when the groups are few enough, so a big group never moves to one task for the
+    join.  Exact quartiles hold each group's values in one task; use `approx_accuracy` for groups
+    of unbounded size.
     """
     v = F.col(value).cast("double")
     if approx_accuracy is None:
@@ -30,7 +34,7 @@ def box_plot(df: DataFrame, group: str, value: str, approx_accuracy: int | None
     fenced = stats.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
-    joined = df.select(F.col(group), v.alias("__v")).join(F.broadcast(fenced), on=group, how="inner")
+    joined = df.select(F.col(group), v.alias("__v")).join(bounded_broadcast(fenced), on=group, how="inner")
     whiskers = joined.groupBy(group).agg(
         F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("low"),
         F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("high"),

@@ -122,3 +122,15 @@ def test_fact_changes_equal_filtering_the_whole_fact(spark, odd_dir):
         expected = full.filter(F.col("last_updated") > F.lit(mark))
         got = marts.fact_sales_changes(items, orders, mark)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_rerun_without_new_rows_changes_no_table(spark, odd_dir):
+    from orderlake.sources.landed import read_all_landed
+
+    wh = Warehouse(spark, run_folder(spark, "test_daily_rerun"))
+    landed = read_all_landed(spark, odd_dir)
+    refresh.daily_run(spark, wh, refresh.landed_through(landed, D(2018, 6, 30)))
+    second = {k: sorted(map(tuple, v.collect()), key=str) for k, v in refresh.daily_run(spark, wh, landed).items()}
+    third = {k: sorted(map(tuple, v.collect()), key=str) for k, v in refresh.daily_run(spark, wh, landed).items()}
+    assert len(second) == 16
+    assert second == third
