@@ -37,11 +37,16 @@ def landing_sink(
     date_col: str = "load_date",
     max_rows: int = MAX_ROWS_PER_FILE,
     load_date: dt.date | None = None,
+    tasks: int | None = None,
 ) -> bool:
     """Append `df` to the landing area of `table`, partitioned by load date.
 
-    The date comes from `date_col`, or from `load_date` when the rows carry none.  An empty batch
-    writes nothing.  Returns whether anything was written.
+    The date comes from `date_col`, or from `load_date` when the rows carry none.  Rows are
+    range-partitioned by (date, offset) into `tasks` writers (default: the session's shuffle
+    partitions): each writer covers a contiguous run of dates, so a date gets about one file per
+    thousand rows instead of one per input task, and a date holding most of the batch is split
+    over several writers rather than landing on one.  An empty batch writes nothing.  Returns
+    whether anything was written.
     """
     if df.isEmpty():
         return False
@@ -49,8 +54,11 @@ def landing_sink(
         out = df.withColumnRenamed(date_col, "date")
     else:
         out = df.withColumn("date", F.lit(load_date or dt.date.today()))
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["date"] + (["_offset"] if "_offset" in out.columns else [])
     (
-        out.write.mode("append")
+        out.repartitionByRange(n, *order)
+        .write.mode("append")
         .partitionBy("date")
         .option("maxRecordsPerFile", max_rows)
         .parquet(f"{root.rstrip('/')}/{table}")
