@@ -263,12 +263,14 @@ def source_constraint_audit_job(spark: SparkSession, land_dir: str) -> DataFrame
 # Reference SQL (DuckDB) over the landed tables, through the staging reference SQL.
 
 
-def _duck_primary_keys_sql() -> str:
-    from orderlake.plans.staging import staging_ctes
+_KEYED = [t.name for t in SOURCE_TABLES if t.key]
+_RELATED = sorted({r[1] for r in RELATIONSHIPS} | {r[3] for r in RELATIONSHIPS})
+
 
-    keyed = [t for t in SOURCE_TABLES if t.key]
+def _duck_primary_keys_body() -> str:
     parts = []
-    for t in keyed:
+    for name in _KEYED:
+        t = BY_NAME[name]
         keys = ", ".join(t.key)
         not_null = " AND ".join(f"{k} IS NOT NULL" for k in t.key)
         joined = " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in t.key)
@@ -276,20 +278,28 @@ def _duck_primary_keys_sql() -> str:
             f"SELECT '{t.name}' AS table_name, {joined} AS key_values, CAST(count(*) AS BIGINT) AS copies "
             f"FROM {STAGING_NAME[t.name]} WHERE {not_null} GROUP BY {keys} HAVING count(*) > 1"
         )
-    return staging_ctes(*[t.name for t in keyed]) + "\n" + "\nUNION ALL\n".join(parts)
-
+    return "\nUNION ALL\n".join(parts)
 
-def _duck_foreign_keys_sql() -> str:
-    from orderlake.plans.staging import staging_ctes
 
-    used = sorted({r[1] for r in RELATIONSHIPS} | {r[3] for r in RELATIONSHIPS})
-    parts = [
+def _duck_foreign_keys_body() -> str:
+    return "\nUNION ALL\n".join(
         f"SELECT '{rel}' AS relationship, CAST(c.{col} AS VARCHAR) AS missing_value, CAST(count(*) AS BIGINT) AS child_rows "
         f"FROM {STAGING_NAME[child]} c WHERE c.{col} IS NOT NULL AND c.{col} NOT IN "
         f"(SELECT {pcol} FROM {STAGING_NAME[parent]} WHERE {pcol} IS NOT NULL) GROUP BY c.{col}"
         for rel, child, col, parent, pcol in RELATIONSHIPS
-    ]
-    return staging_ctes(*used) + "\n" + "\nUNION ALL\n".join(parts)
+    )
+
+
+def _duck_primary_keys_sql() -> str:
+    from orderlake.plans.staging import staging_ctes
+
+    return staging_ctes(*_KEYED) + "\n" + _duck_primary_keys_body()
+
+
+def _duck_foreign_keys_sql() -> str:
+    from orderlake.plans.staging import staging_ctes
+
+    return staging_ctes(*_RELATED) + "\n" + _duck_foreign_keys_body()
 
 
 def _duck_not_null_sql() -> str:
@@ -330,19 +340,13 @@ CHECK_TYPE_BOUNDS_SQL = _duck_type_bounds_sql()
 
 
 def _duck_audit_sql() -> str:
-    keyed = [t.name for t in SOURCE_TABLES if t.key]
-    pk_subjects = " UNION ALL ".join(f"SELECT '{n}' AS subject" for n in keyed)
-    fk_subjects = " UNION ALL ".join(f"SELECT '{r[0]}' AS subject" for r in RELATIONSHIPS)
-    pk_sql = CHECK_PRIMARY_KEYS_SQL.replace("WITH ", "", 1)
-    # The key and reference checks share the staging CTEs; each check's body becomes one CTE.
-    pk_body = pk_sql[pk_sql.index("\nSELECT") :]
-    fk_body = CHECK_FOREIGN_KEYS_SQL[CHECK_FOREIGN_KEYS_SQL.index("\nSELECT") :]
     from orderlake.plans.staging import staging_ctes
 
-    used = sorted({t.name for t in SOURCE_TABLES if t.key} | {r[1] for r in RELATIONSHIPS} | {r[3] for r in RELATIONSHIPS})
+    pk_subjects = " UNION ALL ".join(f"SELECT '{n}' AS subject" for n in _KEYED)
+    fk_subjects = " UNION ALL ".join(f"SELECT '{r[0]}' AS subject" for r in RELATIONSHIPS)
     return (
-        staging_ctes(*used)
-        + f",\npk AS ({pk_body}),\nfk AS ({fk_body}),\n"
+        staging_ctes(*sorted(set(_KEYED) | set(_RELATED)))
+        + f",\npk AS ({_duck_primary_keys_body()}),\nfk AS ({_duck_foreign_keys_body()}),\n"
         + f"pk_subjects AS ({pk_subjects}),\nfk_subjects AS ({fk_subjects}),\n"
         + f"nn AS ({CHECK_NOT_NULL_SQL}),\ntb AS ({CHECK_TYPE_BOUNDS_SQL})\n"
         + "SELECT 'primary_key' AS check_name, s.subject, CAST(count(pk.table_name) AS BIGINT) AS violations "
