@@ -71,3 +71,17 @@ def raw_counts(spark: SparkSession, raw_root: str, tables=None) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def raw_load(spark: SparkSession, landing_root: str, table: str, raw_root: str) -> DataFrame:
+    """Batch form of the loader: pack every landed row of `table` and append it to its raw table.
+
+    For backfills of the raw layer; keep batch and streaming loads of one raw table apart, since
+    files a batch job adds to a streaming sink's folder are not seen by readers of that sink.
+    Returns the rows appended.
+    """
+    t = BY_NAME[table]
+    landed = spark.read.schema(landing_schema(t)).parquet(f"{landing_root.rstrip('/')}/{t.name}")
+    packed = raw_rows(landed, t)
+    packed.write.mode("append").parquet(f"{raw_root.rstrip('/')}/{t.name}")
+    return packed
