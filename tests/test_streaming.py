@@ -98,3 +98,17 @@ def test_landing_sink_caps_rows_per_file_and_round_trips(spark, odd_dir):
     assert summary.filter(F.col("files") < F.ceil(F.col("rows") / 50)).count() == 0
     back = read_landing(spark, base, "order_items").select(*items.columns)
     assert back.exceptAll(items).count() == 0 and items.exceptAll(back).count() == 0
+
+
+def test_batch_raw_load_feeds_staging(spark, odd_dir):
+    from orderlake.plans import staging
+    from orderlake.sources.landed import read_landed
+
+    base = run_folder(spark, "test_raw_load")
+    landed = read_landed(spark, odd_dir, "orders")
+    landing_sink(landed, f"{base}/landing", "orders")
+    autoload.raw_load(spark, f"{base}/landing", "orders", f"{base}/raw")
+    raw = spark.read.parquet(f"{base}/raw/orders")
+    a = staging.build_from_raw("orders", raw)
+    b = staging.build("orders", landed)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
