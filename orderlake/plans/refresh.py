@@ -269,6 +269,9 @@ def backfill_orders_one_by_one(landed_orders: DataFrame) -> DataFrame:
     Each run's result is checkpointed to cut the lineage.  Use for short histories, or as the
     reference that the one-pass form is tested against.
     """
+    from orderlake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(landed_orders.sparkSession)
     dates = [r["load_date"] for r in landed_orders.select("load_date").distinct().orderBy("load_date").collect()]
     target = None
     for d in dates:
@@ -281,9 +284,6 @@ def backfill_orders_one_by_one(landed_orders: DataFrame) -> DataFrame:
 
 def staging_backfill_by_date(spark: SparkSession, land_dir: str) -> DataFrame:
     """Backfill stg_orders from the landed order history, one daily load per load date."""
-    from orderlake.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     out = run_folder(spark, "staging_backfill_by_date")
     return write_table(backfill_orders(read_landed(spark, land_dir, ORDERS)), f"{out}/stg_orders")
 

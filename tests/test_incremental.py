@@ -47,8 +47,6 @@ def landed_orders(spark):
 
 
 def test_one_pass_backfill_equals_one_load_per_date(spark):
-    refresh_dir = run_folder(spark, "test_backfill")
-    spark.sparkContext.setCheckpointDir(refresh_dir + "/_ckpt")
     landed = landed_orders(spark)
     fast = refresh.backfill_orders(landed)
     slow = refresh.backfill_orders_one_by_one(landed)
@@ -63,7 +61,6 @@ def test_one_pass_backfill_on_odd_tables(spark, odd_dir):
     dates = sorted(r[0] for r in landed.select("load_date").distinct().collect())
     # Keep the literal loop short: the first twelve load dates of the odd tables.
     subset = landed.filter(F.col("load_date") <= F.lit(dates[min(11, len(dates) - 1)]))
-    spark.sparkContext.setCheckpointDir(run_folder(spark, "test_backfill_odd") + "/_ckpt")
     fast = refresh.backfill_orders(subset)
     slow = refresh.backfill_orders_one_by_one(subset)
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
