@@ -19,7 +19,7 @@ from orderlake.operators.joins import bounded_broadcast
 from orderlake.plans import marts as M
 from orderlake.plans import staging as S
 from orderlake.schemas import ORDERS, SOURCE_TABLES, STAGING_NAME
-from orderlake.session import run_folder
+from orderlake.session import ensure_checkpoint_dir, run_folder
 from orderlake.sources.landed import read_all_landed, read_landed
 from orderlake.sources.tables import Warehouse, new_run_id, run_concurrently, write_table
 
@@ -269,8 +269,6 @@ def backfill_orders_one_by_one(landed_orders: DataFrame) -> DataFrame:
     Each run's result is checkpointed to cut the lineage.  Use for short histories, or as the
     reference that the one-pass form is tested against.
     """
-    from orderlake.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(landed_orders.sparkSession)
     dates = [r["load_date"] for r in landed_orders.select("load_date").distinct().orderBy("load_date").collect()]
     target = None
