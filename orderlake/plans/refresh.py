@@ -18,7 +18,7 @@ from orderlake.operators.dedup import latest_by_key, newest_first
 from orderlake.operators.joins import bounded_broadcast
 from orderlake.plans import marts as M
 from orderlake.plans import staging as S
-from orderlake.schemas import ORDERS, SOURCE_TABLES, STAGING_NAME
+from orderlake.schemas import BY_NAME, ORDERS, SOURCE_TABLES, STAGING_NAME
 from orderlake.session import ensure_checkpoint_dir, run_folder
 from orderlake.sources.landed import read_all_landed, read_landed
 from orderlake.sources.tables import Warehouse, new_run_id, run_concurrently, write_table
@@ -388,8 +388,6 @@ _RUN_PREFIX = {
 
 
 def _daily_refresh_sql() -> str:
-    from orderlake.schemas import BY_NAME
-
     ctes = "WITH " + ",\n".join(S.duck_two_loads_ctes(BY_NAME[s], prefix=p) for s, p in _RUN_PREFIX.items())
     ctes += (
         ",\nstg_geolocations AS (" + S.STG_GEOLOCATIONS_SQL + "),\n"

@@ -36,6 +36,7 @@ from orderlake.schemas import (
     PRODUCTS,
     SELLERS,
     STAGING_NAME,
+    WIRE_TYPES,
     SourceTable,
 )
 from orderlake.session import run_folder
@@ -418,8 +419,6 @@ def wire_from_raw(table: SourceTable | str, raw: DataFrame, strict: bool = True)
     are ignored.  A value that does not fit its wire type fails the job when `strict`, else it
     becomes NULL.
     """
-    from orderlake.schemas import WIRE_TYPES
-
     t = BY_NAME[table] if isinstance(table, str) else table
     getter = F.variant_get if strict else F.try_variant_get
     cols = [

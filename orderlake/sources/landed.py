@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.schemas import BY_NAME, CHANGE_FEED_SCHEMA, STATE_REGIONS_SCHEMA, SourceTable
+from orderlake.schemas import BY_NAME, CHANGE_FEED_SCHEMA, SOURCE_TABLES, STATE_REGIONS_SCHEMA, SourceTable
 
 
 def table_of(table: SourceTable | str) -> SourceTable:
@@ -28,8 +28,6 @@ def read_landed(spark: SparkSession, land_dir: str, table: SourceTable | str) ->
 
 
 def read_all_landed(spark: SparkSession, land_dir: str, tables=None) -> dict[str, DataFrame]:
-    from orderlake.schemas import SOURCE_TABLES
-
     chosen = tables or [t.name for t in SOURCE_TABLES]
     return {name: read_landed(spark, land_dir, name) for name in chosen}
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of `path` (empty if it does not exist)."""
     fs, hpath, _ = _fs(spark, path)
@@ -101,8 +107,6 @@ CONCURRENT_WRITES = 8
 def run_concurrently(tasks: dict, workers: int = CONCURRENT_WRITES) -> dict:
     """Run independent Spark actions (name -> no-argument callable) from a pool of driver
     threads and return their results by name.  The first failure is raised."""
-    from concurrent.futures import ThreadPoolExecutor
-
     if len(tasks) <= 1 or workers <= 1:
         return {name: fn() for name, fn in tasks.items()}
     with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:

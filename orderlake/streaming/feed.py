@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schemas import CHANGE_FEED_SCHEMA, SOURCE_TABLES
+from orderlake.sources.tables import is_file
 
 TOPIC_PREFIX = "storefront.public"
 
@@ -47,10 +48,7 @@ def kafka_change_stream(
 def watch_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: folders as they are, a single file through a glob that
     matches only that file (file streams need a folder or a pattern)."""
-    from orderlake.sources.tables import _fs
-
-    fs, hpath, _ = _fs(spark, path)
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+    if is_file(spark, path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cdc
 from orderlake.schemas import SOURCE_TABLES, BY_NAME
-from orderlake.sources.landing import MAX_ROWS_PER_FILE
-from orderlake.sources.tables import run_concurrently
+from orderlake.sources.landing import MAX_ROWS_PER_FILE, landing_schema
+from orderlake.sources.tables import path_exists, run_concurrently
 
 QUARANTINE = "_quarantine"
 
@@ -88,9 +88,6 @@ def drain(stream: DataFrame, root: str, checkpoint: str, tables=None, max_rows:
 
 def read_landed_stream_output(spark: SparkSession, root: str, table) -> DataFrame:
     """What the stream landed for one table, with load_date from the partition folder."""
-    from orderlake.sources.landing import landing_schema
-    from orderlake.sources.tables import path_exists
-
     t = BY_NAME[table] if isinstance(table, str) else table
     path = f"{root.rstrip('/')}/{t.name}"
     if not path_exists(spark, path):
