@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import coerce_epoch
+from orderlake.functions.times import MICROS_THRESHOLD, coerce_epoch
 from orderlake.operators import cdc
 from orderlake.operators.variant import pack, project
 from orderlake.schemas import ORDERS, PRODUCTS
@@ -35,14 +35,16 @@ PRODUCT_PROJECTION = (
 )
 
 
-def epoch_coerce(df: DataFrame, columns=ORDER_TIME_COMPANIONS, keep=("_offset", "order_id")) -> DataFrame:
+def epoch_coerce(
+    df: DataFrame, columns=ORDER_TIME_COMPANIONS, keep=("_offset", "order_id"), threshold: int = MICROS_THRESHOLD
+) -> DataFrame:
     """Timestamp companions of integer columns, for feeds without a schema.
 
     Each companion is the UTC time of the value read as microseconds when its magnitude exceeds
     9.46e14, else NULL.  Times before about 1999-12-24 are therefore missed, which is why typed
     staging converts by declared type instead.
     """
-    return df.select(*keep, *[coerce_epoch(F.col(src)).alias(dst) for src, dst in columns])
+    return df.select(*keep, *[coerce_epoch(F.col(src), threshold).alias(dst) for src, dst in columns])
 
 
 def cdc_unwrap_job(spark: SparkSession, land_dir: str) -> DataFrame:

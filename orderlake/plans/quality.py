@@ -39,80 +39,55 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def check_primary_keys(staged: dict[str, DataFrame]) -> DataFrame:
-    """Key values held by more than one staged row: table_name, key_values ('|'-joined), copies.
+def repeated_keys(df: DataFrame, keys) -> DataFrame:
+    """Key values held by more than one row: the key columns and `copies`.
 
-    Rows with a NULL key part are ignored.  `staged` maps source table names to staged tables.
+    Rows with a NULL key part are ignored.  Counting runs partially before the shuffle, so a key
+    with a third of all rows moves as one count per task.
     """
-    parts = []
-    for t in SOURCE_TABLES:
-        if not t.key or t.name not in staged:
-            continue
-        df = staged[t.name]
-        no_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in t.key])
-        parts.append(
-            df.filter(no_null)
-            .groupBy(*t.key)
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .filter(F.col("copies") > 1)
-            .select(
-                F.lit(t.name).alias("table_name"),
-                F.concat_ws("|", *[F.col(k).cast("string") for k in t.key]).alias("key_values"),
-                F.col("copies").cast("bigint").alias("copies"),
-            )
-        )
-    return _union(parts)
+    no_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return (
+        df.filter(no_null)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+        .filter(F.col("copies") > 1)
+    )
 
 
-def check_foreign_keys(staged: dict[str, DataFrame]) -> DataFrame:
-    """Child values with no equal parent key: relationship, missing_value, child_rows.
+def missing_parents(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
+    """Child values with no equal parent key: `missing_value` and `child_rows`.
 
     NULL child values are not reported.  Children are first reduced to (value, rows), so a hot
-    value travels as one row.
+    value travels as one row, and only distinct parent keys take part in the anti join.
     """
-    parts = []
-    for rel, child, col, parent, pcol in RELATIONSHIPS:
-        if child not in staged or parent not in staged:
-            continue
-        values = (
-            staged[child].filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("__v")).agg(F.count(F.lit(1)).alias("child_rows"))
-        )
-        keys = staged[parent].select(F.col(pcol).alias("__v")).distinct()
-        parts.append(
-            values.join(keys, on="__v", how="left_anti").select(
-                F.lit(rel).alias("relationship"),
-                F.col("__v").cast("string").alias("missing_value"),
-                F.col("child_rows").cast("bigint"),
-            )
-        )
-    return _union(parts)
+    values = (
+        child.filter(F.col(child_col).isNotNull())
+        .groupBy(F.col(child_col).alias("__v"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("child_rows"))
+    )
+    keys = parent.select(F.col(parent_col).alias("__v")).distinct()
+    return values.join(keys, on="__v", how="left_anti").select(
+        F.col("__v").cast("string").alias("missing_value"), "child_rows"
+    )
 
 
-def check_not_null(landed: dict[str, DataFrame]) -> DataFrame:
-    """NULL counts of the required columns over every landed row, zero counts included."""
-    parts = []
-    for t in SOURCE_TABLES:
-        required = [c.name for c in t.columns if c.required]
-        if not required or t.name not in landed:
-            continue
-        counts = landed[t.name].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
-        parts.append(
-            counts.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(report_name(t)).alias("table_name"),
-                                F.lit(c).alias("column_name"),
-                                F.col(c).cast("bigint").alias("violations"),
-                            )
-                            for c in required
-                        ]
-                    )
-                )
+def _per_column(counts: DataFrame, names: list[str], label: str) -> DataFrame:
+    """One row per column from a one-row frame of per-column counts."""
+    return counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(label).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("violations"))
+                    for c in names
+                ]
             )
         )
-    return _union(parts)
+    )
+
+
+def null_counts(df: DataFrame, cols, label: str = "") -> DataFrame:
+    """NULLs per column in one scan: table_name (`label`), column_name, violations."""
+    return _per_column(df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]), list(cols), label)
 
 
 def bound_violation(c, column) -> F.Column:
@@ -129,33 +104,64 @@ def bounded_columns(t: SourceTable) -> list:
     return [c for c in t.columns if c.money or c.exact_len is not None or c.max_len is not None]
 
 
+def bound_violations(df: DataFrame, columns, label: str = "") -> DataFrame:
+    """Values breaking their declared bounds, per column, in one scan (NULLs never break one).
+
+    `columns` are column descriptions (`orderlake.schemas.Column`) with their bounds.
+    """
+    cols = [c for c in columns if c.name in df.columns]
+    counts = df.agg(*[F.count_if(F.coalesce(bound_violation(c.name, c), F.lit(False))).alias(c.name) for c in cols])
+    return _per_column(counts, [c.name for c in cols], label)
+
+
+def check_primary_keys(staged: dict[str, DataFrame]) -> DataFrame:
+    """Key values held by more than one staged row: table_name, key_values ('|'-joined), copies.
+
+    Rows with a NULL key part are ignored.  `staged` maps source table names to staged tables.
+    """
+    parts = [
+        repeated_keys(staged[t.name], t.key).select(
+            F.lit(t.name).alias("table_name"),
+            F.concat_ws("|", *[F.col(k).cast("string") for k in t.key]).alias("key_values"),
+            "copies",
+        )
+        for t in SOURCE_TABLES
+        if t.key and t.name in staged
+    ]
+    return _union(parts)
+
+
+def check_foreign_keys(staged: dict[str, DataFrame]) -> DataFrame:
+    """Staged child values with no parent, over the declared relationships:
+    relationship, missing_value, child_rows."""
+    parts = [
+        missing_parents(staged[child], staged[parent], col, pcol).select(
+            F.lit(rel).alias("relationship"), "missing_value", "child_rows"
+        )
+        for rel, child, col, parent, pcol in RELATIONSHIPS
+        if child in staged and parent in staged
+    ]
+    return _union(parts)
+
+
+def check_not_null(landed: dict[str, DataFrame]) -> DataFrame:
+    """NULL counts of the required columns over every landed row, zero counts included."""
+    parts = [
+        null_counts(landed[t.name], [c.name for c in t.columns if c.required], report_name(t))
+        for t in SOURCE_TABLES
+        if t.name in landed and any(c.required for c in t.columns)
+    ]
+    return _union(parts)
+
+
 def check_type_bounds(landed: dict[str, DataFrame]) -> DataFrame:
     """Landed values that break the type bounds: over-long strings, wrong-length codes and
     amounts that overflow NUMERIC(8,2).  NULLs are not violations; zero counts are kept."""
-    parts = []
-    for t in SOURCE_TABLES:
-        cols = [c for c in bounded_columns(t) if t.name in landed and c.name in landed[t.name].columns]
-        if not cols:
-            continue
-        counts = landed[t.name].agg(
-            *[F.count_if(F.coalesce(bound_violation(c.name, c), F.lit(False))).alias(c.name) for c in cols]
-        )
-        parts.append(
-            counts.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(report_name(t)).alias("table_name"),
-                                F.lit(c.name).alias("column_name"),
-                                F.col(c.name).cast("bigint").alias("violations"),
-                            )
-                            for c in cols
-                        ]
-                    )
-                )
-            )
-        )
+    parts = [
+        bound_violations(landed[t.name], bounded_columns(t), report_name(t))
+        for t in SOURCE_TABLES
+        if t.name in landed and any(c.name in landed[t.name].columns for c in bounded_columns(t))
+    ]
     return _union(parts)
 
 
