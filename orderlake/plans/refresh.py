@@ -405,3 +405,18 @@ def _daily_refresh_sql() -> str:
 
 
 DAILY_REFRESH_SQL = _daily_refresh_sql()
+
+
+# Reference SQL (DuckDB) for the order backfill, in the closed form of `backfill_orders` (rows
+# pass when their cursor is above the greatest cursor of all earlier load dates).
+STAGING_BACKFILL_BY_DATE_SQL = (
+    "WITH typed AS (SELECT "
+    + S._duck_typed_select(ORDERS)
+    + ", _offset, load_date FROM land_orders),\n"
+    "per_date AS (SELECT load_date, max(updated_at) AS day_max FROM typed GROUP BY load_date),\n"
+    "marks AS (SELECT load_date, max(day_max) OVER (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark "
+    "FROM per_date),\n"
+    "passed AS (SELECT t.* FROM typed t JOIN marks m ON t.load_date = m.load_date WHERE m.mark IS NULL OR t.updated_at > m.mark)\n"
+    "SELECT " + ", ".join(ORDERS.field_names) + " FROM (SELECT *, row_number() OVER (PARTITION BY order_id "
+    "ORDER BY load_date DESC, updated_at DESC NULLS FIRST, _offset DESC) AS rn FROM passed) WHERE rn = 1"
+)
