@@ -231,35 +231,57 @@ def incremental_fact_payments(spark: SparkSession, land_dir: str) -> DataFrame:
 def backfill_orders(landed_orders: DataFrame) -> DataFrame:
     """stg_orders as daily incremental loads would leave it, one load per distinct load date.
 
-    Each run d sees the rows landed on or before d, keeps those whose cursor is strictly above
-    the target's greatest cursor, and upserts the newest per order.  The result of that sequence
-    has a closed form, which this computes in one pass:
-
-    * the mark before run d is the greatest cursor among rows landed before d (the target only
-      ever gains rows with greater cursors, and a row that did not pass on its own load date
-      never passes later, since the mark only grows);
-    * so a row passes exactly when its cursor is above the greatest cursor of all earlier load
-      dates, and the first run takes all its rows;
-    * each order ends with the newest row among those that passed.
+    Each run d sees the rows landed on or before d.  While the target holds no non-NULL cursor
+    the run is a first build; otherwise it keeps the rows whose cursor is strictly above the
+    target's greatest cursor and upserts the newest per order.  That sequence has a closed form,
+    computed here in a fixed number of passes instead of one pass per date:
+
+    * runs stay first builds up to d0, the first date whose build has an order with a non-NULL
+      winning cursor, i.e. an order whose rows landed by then include no NULL cursor (a NULL
+      cursor ranks first);
+    * the run after d0 accepts every visible row above the mark m0 of that build (rows hidden
+      behind a NULL winner included);
+    * from then on the mark is the greatest cursor of all rows landed so far, so a later row is
+      accepted exactly on its own load date, when its cursor exceeds the greatest cursor of all
+      earlier dates;
+    * each order ends with the newest row of the latest run that accepted one of its rows.
 
     The per-date marks form a table with one row per load date, and a running maximum over it is
-    the only step without a partition key.  The closed form assumes cursors are never NULL
-    (created_at is required); if any is, the loads run one by one instead.
+    the only step without a partition key.  Three scalars (d0, m0 and the next date) are
+    aggregated to the driver.
     """
     rows = S.typed_rows(ORDERS, landed_orders, keep=("_offset", "load_date"))
-    if rows.filter(F.col("updated_at").isNull()).limit(1).count() > 0:
-        return backfill_orders_one_by_one(landed_orders)
-    per_date = rows.groupBy("load_date").agg(F.max("updated_at").alias("__day_max"))
-    before = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_date.select("load_date", F.max("__day_max").over(before).alias("__mark"))
-    passed = rows.join(bounded_broadcast(marks), on="load_date", how="inner").filter(
-        F.col("__mark").isNull() | (F.col("updated_at") > F.col("__mark"))
+    cursor, day = F.col("updated_at"), F.col("load_date")
+    per_order = rows.groupBy("order_id").agg(
+        F.min(day).alias("first_seen"), F.min(F.when(cursor.isNull(), day)).alias("first_null")
     )
-    newest = latest_by_key(
-        passed,
-        ["order_id"],
-        [F.col("load_date").desc(), newest_first("updated_at"), F.col("_offset").desc()],
+    d0 = (
+        per_order.filter(F.col("first_null").isNull() | (F.col("first_null") > F.col("first_seen")))
+        .agg(F.min("first_seen"))
+        .first()[0]
     )
+    newest_order = [newest_first("updated_at"), F.col("_offset").desc()]
+    if d0 is None:
+        # No run ever leaves a mark: every run is a first build, the last one over all rows.
+        return latest_by_key(rows, ["order_id"], newest_order).select(*ORDERS.field_names)
+    base = latest_by_key(rows.filter(day <= F.lit(d0)), ["order_id"], newest_order)
+    m0 = base.agg(F.max(cursor)).first()[0]
+    after = rows.filter(day > F.lit(d0)).agg(F.min(day)).first()[0]
+    accepted = base.withColumn("__run", F.lit(d0))
+    if after is not None:
+        next_run = rows.filter((day <= F.lit(after)) & (cursor > F.lit(m0))).withColumn("__run", F.lit(after))
+        per_date = rows.groupBy("load_date").agg(F.max(cursor).alias("__day_max"))
+        before = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+        marks = per_date.select("load_date", F.max("__day_max").over(before).alias("__mark"))
+        later = (
+            rows.filter(day > F.lit(after))
+            .join(bounded_broadcast(marks), on="load_date", how="inner")
+            .filter(cursor > F.col("__mark"))
+            .drop("__mark")
+            .withColumn("__run", day)
+        )
+        accepted = accepted.unionByName(next_run).unionByName(later)
+    newest = latest_by_key(accepted, ["order_id"], [F.col("__run").desc(), *newest_order])
     return newest.select(*ORDERS.field_names)
 
 
@@ -412,11 +434,30 @@ DAILY_REFRESH_SQL = _daily_refresh_sql()
 STAGING_BACKFILL_BY_DATE_SQL = (
     "WITH typed AS (SELECT "
     + S._duck_typed_select(ORDERS)
-    + ", _offset, load_date FROM land_orders),\n"
-    "per_date AS (SELECT load_date, max(updated_at) AS day_max FROM typed GROUP BY load_date),\n"
-    "marks AS (SELECT load_date, max(day_max) OVER (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark "
-    "FROM per_date),\n"
-    "passed AS (SELECT t.* FROM typed t JOIN marks m ON t.load_date = m.load_date WHERE m.mark IS NULL OR t.updated_at > m.mark)\n"
-    "SELECT " + ", ".join(ORDERS.field_names) + " FROM (SELECT *, row_number() OVER (PARTITION BY order_id "
-    "ORDER BY load_date DESC, updated_at DESC NULLS FIRST, _offset DESC) AS rn FROM passed) WHERE rn = 1"
+    + """, _offset, load_date FROM land_orders),
+per_order AS (SELECT order_id, min(load_date) AS first_seen,
+                     min(CASE WHEN updated_at IS NULL THEN load_date END) AS first_null
+              FROM typed GROUP BY order_id),
+d0 AS (SELECT min(first_seen) AS d FROM per_order WHERE first_null IS NULL OR first_null > first_seen),
+base AS (SELECT * EXCLUDE (rn) FROM (
+           SELECT t.*, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS FIRST, _offset DESC) AS rn
+           FROM typed t, d0 WHERE t.load_date <= d0.d) WHERE rn = 1),
+m0 AS (SELECT max(updated_at) AS m FROM base),
+nxt AS (SELECT min(t.load_date) AS d FROM typed t, d0 WHERE t.load_date > d0.d),
+per_date AS (SELECT load_date, max(updated_at) AS day_max FROM typed GROUP BY load_date),
+marks AS (SELECT load_date, max(day_max) OVER (ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+          FROM per_date),
+accepted AS (
+  SELECT b.*, d0.d AS run FROM base b, d0
+  UNION ALL
+  SELECT t.*, nxt.d FROM typed t, nxt, m0 WHERE t.load_date <= nxt.d AND t.updated_at > m0.m
+  UNION ALL
+  SELECT t.*, t.load_date FROM typed t JOIN marks mk ON t.load_date = mk.load_date, nxt
+  WHERE t.load_date > nxt.d AND t.updated_at > mk.mark
+  UNION ALL
+  SELECT t.*, CAST(NULL AS DATE) FROM typed t, d0 WHERE d0.d IS NULL)
+SELECT """
+    + ", ".join(ORDERS.field_names)
+    + """ FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                  ORDER BY run DESC, updated_at DESC NULLS FIRST, _offset DESC) AS rn FROM accepted) WHERE rn = 1"""
 )

@@ -56,13 +56,38 @@ def test_one_pass_backfill_equals_one_load_per_date(spark):
     assert got == {"a": "shipped", "b": "processing", "c": "delivered", "e": "processing"}
 
 
+def _order_null_cursor(oid, status, offset, load):
+    row = list(_order(oid, status, 0, None, offset, load))
+    row[8] = None  # no created_at and no updated_at: a NULL cursor
+    return tuple(row)
+
+
+NULL_CURSOR_ROWS = [
+    _order_null_cursor("n", "processing", 1, D(2018, 1, 1)),  # the first build's only order has no cursor
+    _order("n", "shipped", 100, 400, 2, D(2018, 1, 2)),  # hidden behind the NULL winner at first
+    _order("m", "processing", 50, None, 3, D(2018, 1, 2)),
+    _order_null_cursor("m", "late", 4, D(2018, 1, 3)),  # a NULL cursor never passes a mark
+    _order("k", "processing", 10, None, 5, D(2018, 1, 3)),  # below the mark: lost
+    _order("n", "delivered", 100, 900, 6, D(2018, 1, 4)),
+    _order("z", "processing", 1000, None, 7, D(2018, 1, 4)),
+]
+
+
+def test_one_pass_backfill_with_null_cursors_equals_one_load_per_date(spark):
+    for rows in (NULL_CURSOR_ROWS, NULL_CURSOR_ROWS[:1], [r for r in NULL_CURSOR_ROWS if r[8] is None]):
+        landed = spark.createDataFrame(rows, ORDERS.wire_schema())
+        fast = refresh.backfill_orders(landed)
+        slow = refresh.backfill_orders_one_by_one(landed)
+        assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
 def test_one_pass_backfill_on_odd_tables(spark, odd_dir):
     landed = read_landed(spark, odd_dir, ORDERS)
-    dates = sorted(r[0] for r in landed.select("load_date").distinct().collect())
-    # Keep the literal loop short: the first twelve load dates of the odd tables.
-    subset = landed.filter(F.col("load_date") <= F.lit(dates[min(11, len(dates) - 1)]))
-    fast = refresh.backfill_orders(subset)
-    slow = refresh.backfill_orders_one_by_one(subset)
+    # Load whole quarters at a time: about ten loads over every odd row (NULL cursors, late
+    # images and re-deliveries included) keep the literal loop short.
+    quarterly = landed.withColumn("load_date", F.trunc("load_date", "quarter"))
+    fast = refresh.backfill_orders(quarterly)
+    slow = refresh.backfill_orders_one_by_one(quarterly)
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
 
 
