@@ -229,7 +229,13 @@ def incremental_fact_payments(spark: SparkSession, land_dir: str) -> DataFrame:
 
 
 def backfill_orders(landed_orders: DataFrame) -> DataFrame:
-    """stg_orders as daily incremental loads would leave it, one load per distinct load date.
+    """stg_orders as daily incremental loads would leave it, one load per distinct load date."""
+    return backfill_by_date(ORDERS, landed_orders)
+
+
+def backfill_by_date(table, landed: DataFrame) -> DataFrame:
+    """An upsert staging table as daily incremental loads would leave it, one load per distinct
+    load date of its landed rows.
 
     Each run d sees the rows landed on or before d.  While the target holds no non-NULL cursor
     the run is a first build; otherwise it keeps the rows whose cursor is strictly above the
@@ -250,21 +256,25 @@ def backfill_orders(landed_orders: DataFrame) -> DataFrame:
     the only step without a partition key.  Three scalars (d0, m0 and the next date) are
     aggregated to the driver.
     """
-    rows = S.typed_rows(ORDERS, landed_orders, keep=("_offset", "load_date"))
-    cursor, day = F.col("updated_at"), F.col("load_date")
-    per_order = rows.groupBy("order_id").agg(
+    t = BY_NAME[table] if isinstance(table, str) else table
+    if t.mode != "upsert":
+        raise ValueError(f"{t.name} is not loaded by upsert")
+    key, fields = list(t.key), t.field_names
+    rows = S.typed_rows(t, landed, keep=("_offset", "load_date"))
+    cursor, day = F.col(t.cursor), F.col("load_date")
+    per_key = rows.groupBy(*key).agg(
         F.min(day).alias("first_seen"), F.min(F.when(cursor.isNull(), day)).alias("first_null")
     )
     d0 = (
-        per_order.filter(F.col("first_null").isNull() | (F.col("first_null") > F.col("first_seen")))
+        per_key.filter(F.col("first_null").isNull() | (F.col("first_null") > F.col("first_seen")))
         .agg(F.min("first_seen"))
         .first()[0]
     )
-    newest_order = [newest_first("updated_at"), F.col("_offset").desc()]
+    newest_order = [newest_first(t.cursor), F.col("_offset").desc()]
     if d0 is None:
         # No run ever leaves a mark: every run is a first build, the last one over all rows.
-        return latest_by_key(rows, ["order_id"], newest_order).select(*ORDERS.field_names)
-    base = latest_by_key(rows.filter(day <= F.lit(d0)), ["order_id"], newest_order)
+        return latest_by_key(rows, key, newest_order).select(*fields)
+    base = latest_by_key(rows.filter(day <= F.lit(d0)), key, newest_order)
     m0 = base.agg(F.max(cursor)).first()[0]
     after = rows.filter(day > F.lit(d0)).agg(F.min(day)).first()[0]
     accepted = base.withColumn("__run", F.lit(d0))
@@ -281,27 +291,33 @@ def backfill_orders(landed_orders: DataFrame) -> DataFrame:
             .withColumn("__run", day)
         )
         accepted = accepted.unionByName(next_run).unionByName(later)
-    newest = latest_by_key(accepted, ["order_id"], [F.col("__run").desc(), *newest_order])
-    return newest.select(*ORDERS.field_names)
+    newest = latest_by_key(accepted, key, [F.col("__run").desc(), *newest_order])
+    return newest.select(*fields)
 
 
-def backfill_orders_one_by_one(landed_orders: DataFrame) -> DataFrame:
+def backfill_one_by_one(table, landed: DataFrame) -> DataFrame:
     """The same backfill as literal daily loads: one incremental run per load date, in order.
 
     Each run's result is checkpointed to cut the lineage.  Use for short histories, or as the
-    reference that the one-pass form is tested against.
+    reference that the fixed-pass form is tested against.
     """
-    ensure_checkpoint_dir(landed_orders.sparkSession)
-    dates = [r["load_date"] for r in landed_orders.select("load_date").distinct().orderBy("load_date").collect()]
+    t = BY_NAME[table] if isinstance(table, str) else table
+    ensure_checkpoint_dir(landed.sparkSession)
+    dates = [r["load_date"] for r in landed.select("load_date").distinct().orderBy("load_date").collect()]
     target = None
     for d in dates:
-        target, _ = S.refresh(ORDERS, target, landed_orders.filter(F.col("load_date") <= F.lit(d)))
+        target, _ = S.refresh(t, target, landed.filter(F.col("load_date") <= F.lit(d)))
         target = target.checkpoint(eager=True)
     if target is None:
-        return S.build(ORDERS, landed_orders)
+        return S.build(t, landed)
     return target
 
 
+def backfill_orders_one_by_one(landed_orders: DataFrame) -> DataFrame:
+    """Literal daily loads of orders, one per load date (see `backfill_one_by_one`)."""
+    return backfill_one_by_one(ORDERS, landed_orders)
+
+
 def staging_backfill_by_date(spark: SparkSession, land_dir: str) -> DataFrame:
     """Backfill stg_orders from the landed order history, one daily load per load date."""
     out = run_folder(spark, "staging_backfill_by_date")

@@ -156,3 +156,11 @@ def test_a_rerun_without_new_rows_changes_no_table(spark, odd_dir):
     third = {k: sorted(map(tuple, v.collect()), key=str) for k, v in refresh.daily_run(spark, wh, landed).items()}
     assert len(second) == 16
     assert second == third
+
+
+def test_fixed_pass_backfill_for_other_upsert_tables(spark, odd_dir):
+    for name in ("customers", "products"):
+        landed = read_landed(spark, odd_dir, name).withColumn("load_date", F.trunc("load_date", "quarter"))
+        fast = refresh.backfill_by_date(name, landed)
+        slow = refresh.backfill_one_by_one(name, landed)
+        assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0, name
