@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.times import ntz_to_micros
+from orderlake.functions.times import ntz_to_iso, ntz_to_micros
 from orderlake.schemas import SOURCE_TABLES, WIRE_TYPES, SourceTable
 
 ALLOWED_TABLES = tuple(t.name for t in SOURCE_TABLES)
@@ -86,8 +86,12 @@ def image_columns(table: SourceTable, after: str = "after") -> list[Column]:
     ]
 
 
-def _wire_value(c: Column, dtype: T.DataType) -> Column:
+def _wire_value(c: Column, dtype: T.DataType, kind: str | None) -> Column:
+    """A column in its wire encoding: ISO-typed times as ISO strings, other times as epoch
+    microseconds, decimals as doubles; values already in wire form pass through."""
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        if kind == "iso":
+            return ntz_to_iso(c.cast("timestamp_ntz"))
         return ntz_to_micros(c.cast("timestamp_ntz"))
     if isinstance(dtype, T.DecimalType):
         return c.cast("double")
@@ -106,12 +110,15 @@ def encode(
     """Publish rows as change events: topic, msg_key (JSON of the key) and value.
 
     The value is `{"payload": {"op": op, "before": null, "after": ROW}}` where ROW holds every
-    column by name, NULLs included; decimals travel as doubles and times as epoch microseconds.
-    No tombstones are produced.  One event per input row.
+    column by name, NULLs included, in the wire encoding: decimals as doubles, times as epoch
+    microseconds, or as ISO-8601 UTC strings for the audit times that travel that way.  Rows may
+    be landed (already in wire form) or staged (typed).  No tombstones are produced.  One event
+    per input row.
     """
     cols = list(columns) if columns is not None else [c for c in table.field_names if c in df.columns]
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    row = F.struct(*[_wire_value(F.col(c), types[c]).alias(c) for c in cols])
+    kinds = {col.name: col.kind for col in table.columns}
+    row = F.struct(*[_wire_value(F.col(c), types[c], kinds.get(c)).alias(c) for c in cols])
     payload = F.struct(
         F.lit(op).alias("op"),
         F.lit(None).cast("string").alias("before"),

@@ -80,3 +80,16 @@ def test_staging_from_raw_equals_staging_from_landed(spark, odd_dir):
         a = staging.build_from_raw(t, raw)
         b = staging.build(t, landed)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t.name
+
+
+def test_encoding_staged_rows_then_staging_them_again_round_trips(spark, odd_dir):
+    from orderlake.plans import staging
+    from orderlake.schemas import BY_NAME
+
+    for name in ("customers", "orders", "order_items"):
+        t = BY_NAME[name]
+        staged = staging.build(t, read_landed(spark, odd_dir, t))
+        events = cdc.encode(staged, t).withColumn("kafka_offset", F.monotonically_increasing_id())
+        wire = cdc.images(events).select(*cdc.image_columns(t), F.col("kafka_offset").alias("_offset"))
+        again = staging.build(t, wire)
+        assert again.exceptAll(staged).count() == 0 and staged.exceptAll(again).count() == 0, name
