@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CENTS = "decimal(10,2)"
-WHOLE_UNITS = "decimal(38,0)"
 SALES_SUM = "decimal(20,2)"
 
 
@@ -31,8 +30,3 @@ def to_units(c, scale: int = 0, strict: bool = True) -> Column:
     """
     t = f"decimal(38,{scale})"
     return _col(c).cast(t) if strict else _col(c).try_cast(t)
-
-
-def sales_sum(c) -> Column:
-    """Sum of two-decimal amounts as decimal(20,2)."""
-    return F.sum(_col(c)).cast(SALES_SUM)

@@ -53,6 +53,10 @@ class Column:
     exact_len: int | None = None  # CHAR(n) bound
     money: bool = False  # NUMERIC(8,2): below 1,000,000 after rounding to cents
 
+    def __post_init__(self):
+        if self.kind not in STAGE_KINDS:
+            raise ValueError(f"{self.name}: unknown staging kind {self.kind!r}")
+
     @property
     def wire(self) -> str:
         return WIRE_OF_KIND[self.kind]
