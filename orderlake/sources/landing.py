@@ -44,19 +44,21 @@ def landing_sink(
     """Append `df` to the landing area of `table`, partitioned by load date.
 
     The date comes from `date_col`, or from `load_date` when the rows carry none.  Rows are
-    range-partitioned by (date, offset) into `tasks` writers (default: the session's shuffle
-    partitions): each writer covers a contiguous run of dates, so a date gets about one file per
-    thousand rows instead of one per input task, and a date holding most of the batch is split
-    over several writers rather than landing on one.  An empty batch writes nothing.  Returns
-    whether anything was written.
+    range-partitioned by (date, offset) into `tasks` writers (default: enough writers for
+    `max_rows` rows each, at most the session's shuffle partitions): each writer covers a
+    contiguous run of dates, so a date gets about one file per `max_rows` rows instead of one per
+    input task, and a date holding most of the batch is split over several writers rather than
+    landing on one.  An empty batch writes nothing.  Returns whether anything was written.
     """
-    if df.isEmpty():
+    rows = df.count()
+    if rows == 0:
         return False
     if date_col in df.columns:
         out = df.withColumnRenamed(date_col, "date")
     else:
         out = df.withColumn("date", F.lit(load_date or dt.date.today()))
-    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = tasks or max(1, min(cap, -(-rows // max_rows)))
     order = ["date"] + (["_offset"] if "_offset" in out.columns else [])
     (
         out.repartitionByRange(n, *order)
