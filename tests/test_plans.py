@@ -43,3 +43,75 @@ def test_scans_read_only_the_columns_a_query_needs(spark, sf_small):
     # payments by type reads type, value and the staging key columns, never the orders' times
     assert "order_purchase_timestamp" not in text
     assert "order_estimated_delivery_date" not in text
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _physical(df):
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
+REDUCERS = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "LocalLimit", "GlobalLimit", "Range", "LocalTableScan")
+
+
+def _reduced_before_scan(node) -> bool:
+    """True when every path from `node` down to a file scan passes a reducing operator."""
+    name = node.nodeName()
+    if any(name.startswith(r) for r in REDUCERS):
+        return True
+    kids = _children(node)
+    if not kids:
+        return "Scan" not in name
+    return all(_reduced_before_scan(k) for k in kids)
+
+
+def _single_partition_exchanges(node, found):
+    if node.nodeName() == "Exchange" and "SinglePartition" in node.toString().split("\n")[0]:
+        found.append(node)
+    for k in _children(node):
+        _single_partition_exchanges(k, found)
+    return found
+
+
+def _backfill(spark, folder):
+    from orderlake.plans.refresh import backfill_orders
+    from orderlake.sources.landed import read_landed
+
+    return backfill_orders(read_landed(spark, folder, "orders"))
+
+
+MANY_JOBS = JOBS + [
+    analytics.kpi_period_totals_job,
+    analytics.weight_class_approx_job,
+    analytics.daily_sales_job,
+    synthesis.synth_order_items_job,
+    _backfill,
+]
+
+
+@pytest.mark.parametrize("job", MANY_JOBS, ids=[j.__name__ for j in MANY_JOBS])
+def test_single_partition_steps_only_see_reduced_rows(spark, sf_small, job):
+    for ex in _single_partition_exchanges(_physical(job(spark, sf_small)), []):
+        assert all(_reduced_before_scan(k) for k in _children(ex)), ex.toString()[:300]
+
+
+def test_percent_rank_sorts_counts_not_products(spark, sf_small):
+    df = marts.dim_products(staged(spark, sf_small, "products"), staged(spark, sf_small, "product_category_name_translation"))
+    exchanges = _single_partition_exchanges(_physical(df), [])
+    assert exchanges, "the running sum over per-weight counts is the one global step"
+    for ex in exchanges:
+        assert all(_reduced_before_scan(k) for k in _children(ex))
+
+
+def test_the_check_catches_a_global_window_over_raw_rows(spark, sf_small):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    products = staged(spark, sf_small, "products")
+    naive = products.withColumn("r", F.percent_rank().over(Window.orderBy("product_weight_g")))
+    exchanges = _single_partition_exchanges(_physical(naive), [])
+    assert exchanges and not all(all(_reduced_before_scan(k) for k in _children(ex)) for ex in exchanges)
