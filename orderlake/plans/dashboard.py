@@ -19,18 +19,25 @@ from orderlake.session import run_folder
 from orderlake.sources.tables import run_concurrently, write_table
 
 
-def dashboard_figures(sales: DataFrame, payments: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> dict[str, DataFrame]:
+def dashboard_figures(
+    sales: DataFrame,
+    payments: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    dates: DataFrame,
+    calendar_days: int | None = None,
+) -> dict[str, DataFrame]:
     """Every dashboard result as a DataFrame, in the order the dashboard shows them."""
     totals = A.kpi_period_totals(sales)
     by_type = A.payments_by_type(payments)
-    daily = A.daily_sales(sales, dates)
+    daily = A.daily_sales(sales, dates, calendar_days)
     return {
         "kpi_period_totals": totals,
         "kpi_growth": A.kpi_growth(totals),
         "sales_by_state": A.sales_by_state(sales, customers),
         "monthly_sales_trend": A.monthly_sales_trend(sales),
         "top_categories": A.top_categories(sales, products),
-        "sales_by_weekday": A.sales_by_weekday(sales, dates),
+        "sales_by_weekday": A.sales_by_weekday(sales, dates, calendar_days),
         "daily_sales": daily,
         "weekday_sales_distribution": A.weekday_sales_distribution(daily),
         "payments_by_type": by_type,
@@ -54,7 +61,12 @@ def dashboard_refresh(spark: SparkSession, land_dir: str) -> DataFrame:
     }
     written = run_concurrently({n: (lambda n=n, df=df: write_table(df, f"{root}/marts/{n}")) for n, df in marts.items()})
     figures = dashboard_figures(
-        written["fact_sales"], written["fact_payments"], written["dim_customers"], written["dim_products"], written["dim_dates"]
+        written["fact_sales"],
+        written["fact_payments"],
+        written["dim_customers"],
+        written["dim_products"],
+        written["dim_dates"],
+        M.CALENDAR_DAYS,
     )
     # The queries run in turn as the dashboard shows them; independent ones may overlap.
     results = run_concurrently({n: (lambda n=n, df=df: write_table(df, f"{root}/dashboard/{n}")) for n, df in figures.items()})
