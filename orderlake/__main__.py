@@ -1,9 +1,12 @@
 """Run one warehouse job from the command line.
 
     python -m orderlake <job> <landed-folder> [--show N]
+    python -m orderlake daily-run <landed-folder> --warehouse <folder>
 
-or submit this module with `spark-submit`.  The job writes under the cluster's
-`spark.checkpoint.dir` and prints its result (up to N rows, default 50).
+or submit this module with `spark-submit`.  Jobs write under the cluster's
+`spark.checkpoint.dir` and print their result (up to N rows, default 50).  `daily-run` is the
+production load: one incremental run of all staging tables and marts into the named warehouse,
+reading the marks its previous runs left there; it prints the row count of every table.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from orderlake.plans import dashboard, quality, refresh, synthesis
+from orderlake.sources.landed import read_all_landed
+from orderlake.sources.tables import Warehouse
 from orderlake.streaming import jobs as streams
 
 JOBS = {
@@ -29,14 +34,27 @@ JOBS = {
 }
 
 
+def daily_run(spark: SparkSession, landed: str, warehouse: str):
+    """One daily run into a persistent warehouse; returns the row count of every table."""
+    tables = refresh.daily_run(spark, Warehouse(spark, warehouse), read_all_landed(spark, landed))
+    return refresh.row_counts(tables)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="orderlake", description="Run an order-warehouse job.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, "daily-run"]))
     parser.add_argument("landed", help="folder holding the landed tables")
+    parser.add_argument("--warehouse", help="warehouse folder for daily-run")
     parser.add_argument("--show", type=int, default=50, help="rows of the result to print")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"orderlake-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.landed).show(args.show, truncate=False)
+    if args.job == "daily-run":
+        if not args.warehouse:
+            parser.error("daily-run needs --warehouse")
+        result = daily_run(spark, args.landed, args.warehouse)
+    else:
+        result = JOBS[args.job](spark, args.landed)
+    result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":
