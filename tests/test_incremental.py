@@ -164,3 +164,12 @@ def test_fixed_pass_backfill_for_other_upsert_tables(spark, odd_dir):
         fast = refresh.backfill_by_date(name, landed)
         slow = refresh.backfill_one_by_one(name, landed)
         assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0, name
+
+
+def test_command_line_daily_run_into_one_warehouse(spark, odd_dir):
+    from orderlake.__main__ import daily_run
+
+    folder = run_folder(spark, "test_cli_daily_run")
+    first = {r[0]: r[1] for r in daily_run(spark, odd_dir, folder).collect()}
+    second = {r[0]: r[1] for r in daily_run(spark, odd_dir, folder).collect()}
+    assert len(first) == 16 and first == second
