@@ -8,6 +8,7 @@ counts as a letter).  Both fold A-Z to lower case.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -88,23 +89,25 @@ def word_spans(raw: np.ndarray, at: np.ndarray, kind: str) -> tuple[np.ndarray,
     return begins, ends, np.searchsorted(begins, at)
 
 
+@functools.cache
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base and of its inverse, from 0 on."""
+    steps = np.ones((2, length), np.uint64)
+    steps[0, 1:], steps[1, 1:] = _BASE, _INVERSE
+    return np.cumprod(steps[0]), np.cumprod(steps[1])
+
+
 def hashed_words(column: pa.Array | pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of every text in order, and the index of each text's first word."""
     raw, at = text_bytes(column)
     begins, ends, first = word_spans(raw, at, kind)
     out = np.empty(len(begins), np.uint64)
     value = _TABLES[kind][1]
-    power = inverse = np.ones(1, np.uint64)
     i = 0
     while i < len(begins):
         j = max(i + 1, int(np.searchsorted(begins, begins[i] + _BLOCK)))
         low, high = begins[i], ends[j - 1] + 1
-        if high - low >= len(power):
-            steps = np.full(max(high - low + 1, _BLOCK + 4096), _BASE, np.uint64)
-            steps[0] = 1
-            power = np.cumprod(steps)
-            steps[1:] = np.uint64(_INVERSE)
-            inverse = np.cumprod(steps)
+        power, inverse = _powers(2 * _BLOCK) if high - low <= 2 * _BLOCK else _powers.__wrapped__(high - low)
         total = np.zeros(high - low + 1, np.uint64)
         np.cumsum(value[raw[low:high]] * power[: high - low], out=total[1:])
         out[i:j] = (total[ends[i:j] + 1 - low] - total[begins[i:j] - low]) * inverse[begins[i:j] - low]
