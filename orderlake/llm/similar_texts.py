@@ -203,22 +203,31 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     classes = texts.where("class is not null and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
 
     offered = documents.mapInArrow(_prefixes, "gram long, class long")
-    same = Window.partitionBy("gram")
+    same = Window.partitionBy("gram").orderBy("class")
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     meets = (
-        offered.select("class", F.min("class").over(same).alias("block"), F.max("class").over(same).alias("last"))
-        .where("block < last")
+        offered.select(
+            "class",
+            F.first("class").over(whole).alias("block"),
+            F.last("class").over(whole).alias("last"),
+            F.lag("class").over(same).alias("before"),
+        )
+        .where("block < last and (before is null or before < class)")
         .groupBy("class", "block")
         .agg(F.count("*").alias("shared"))
     )
     meets = saved(meets, "blocks")
-    able = (
-        meets.groupBy("class")
-        .agg(F.sum("shared").alias("shared"))
-        .join(classes, "class")
-        .where("shared >= 1 + ((3 * n + 3) div 4) div 8")
-        .select("class", "doc_id", "n")
+    # Linked classes have `common` prefix shingles in common, or more.  Each may stay away from the
+    # blocks where it offers fewest, as long as that gives up less than half of these: the two
+    # still meet in another block.
+    few_first = Window.partitionBy("class").orderBy("shared", "block")
+    blocks = (
+        meets.join(classes.withColumn("common", F.expr("1 + ((3 * n + 3) div 4) div 8")), "class")
+        .withColumn("upto", F.sum("shared").over(few_first))
+        .withColumn("all", F.sum("shared").over(Window.partitionBy("class")))
+        .where("all >= common and 2 * upto > common - 1")
+        .select("class", "block", "doc_id", "n")
     )
-    blocks = meets.select("class", "block").join(able, "class")
     sizes = blocks.groupBy("block").agg(F.count("*").alias("members"), F.ceil(F.sum("n") / PART_SHINGLES).alias("parts")).where("members > 1")
     members = saved(blocks.join(sizes, "block").select("block", "parts", "doc_id", F.pmod(F.xxhash64("class"), "parts").alias("part")), "block-members")
     cells = members.select(
