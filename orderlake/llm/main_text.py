@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.store import table
-from orderlake.llm.words import chunks
+from orderlake.llm.words import SPACED, chunks, hashed_words
 
-TRAINING_PAGES = 400
+TRAINING_PAGES = 800
 PATH, WORDS, HIDDEN = 96, 32, 24
-EPOCHS, BATCH, STEP = 8, 32, 0.01
+EPOCHS, BATCH, STEP = 6, 32, 0.01
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -91,22 +91,25 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
 
 
 @functools.lru_cache(100_000)
-def _slot(name: str, size: int) -> int:
-    return zlib.crc32(name.encode("utf-8", "replace")) % size
-
-
-def vector(path: tuple[str, ...], text: str, linked: float) -> np.ndarray:
-    """What the labeller reads of a block."""
-    out = np.zeros(PATH + WORDS + 3, np.float32)
+def _path_vector(path: tuple[str, ...]) -> np.ndarray:
+    out = np.zeros(PATH, np.float32)
     for name in path:
         for part in {name, *re.split(r"[-_]", name)}:
-            out[_slot(part, PATH)] = 1
-    words = text.lower().split()
-    out[PATH : PATH + WORDS] = np.bincount([_slot(word, WORDS) for word in words], minlength=WORDS) / np.sqrt(len(words))
-    out[-3:] = np.log1p(len(words)) / 5, linked, 1
+            out[zlib.crc32(part.encode("utf-8", "replace")) % PATH] = 1
     return out
 
 
+def vectors(found: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
+    """What the labeller reads of each block."""
+    words, first = hashed_words(pa.array([text for _, text, _ in found], pa.string()), SPACED)
+    sizes = np.maximum(np.diff(first), 1)
+    slots = np.repeat(np.arange(len(found)), np.diff(first)) * WORDS + (words % np.uint64(WORDS)).astype(np.int64)
+    counts = np.bincount(slots, minlength=len(found) * WORDS).reshape(-1, WORDS)
+    share = np.array([linked for _, _, linked in found])
+    numbers = np.stack([np.log1p(sizes) / 5, share, np.ones(len(found))], 1)
+    return np.concatenate([np.array([_path_vector(path) for path, _, _ in found]), counts / sizes[:, None], numbers], 1, dtype=np.float32)
+
+
 class Labeller:
     """A bidirectional LSTM with one logistic output for each step."""
 
@@ -207,7 +210,7 @@ def examples(pages: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     draw, out = np.random.default_rng(6), []
     found = [b for b in (blocks(page) for page in pages) if any(in_article(path) for path, _, _ in b)]
     other_texts = [text for page in found for path, text, _ in page if not in_article(path)] or ["Home"]
-    add = lambda page, labels: out.append((np.array([vector(*block) for block in page]), np.array(labels, np.float32)))
+    add = lambda page, labels: out.append((vectors(page), np.array(labels, np.float32)))
     pick = lambda names: names[draw.integers(len(names))]
     for page in found:
         labels = [in_article(path) for path, _, _ in page]
@@ -253,12 +256,14 @@ def main_texts(pages: DataFrame, labeller: Labeller | None = None) -> DataFrame:
         for batch in chunks(batches, "html", 2 << 20):
             found = [blocks(page or "") for page in batch.column("html").to_pylist()]
             texts = [""] * len(found)
+            ends = np.cumsum([len(page) for page in found])
+            read = vectors([block for page in found for block in page]) if ends[-1] else None
             # pages of like length share a step
             order = sorted((i for i, page in enumerate(found) if page), key=lambda i: len(found[i]))
             while order:
                 rows = order[-max(1, min(256, 20_000 // len(found[order[-1]]))) :]
                 del order[-len(rows) :]
-                chances = shared.value.chances(*padded([np.array([vector(*block) for block in found[i]]) for i in rows]))
+                chances = shared.value.chances(*padded([read[ends[i] - len(found[i]) : ends[i]] for i in rows]))
                 for i, chance in zip(rows, chances):
                     texts[i] = "\n".join(text for (_, text, _), p in zip(found[i], chance) if p >= 0.5)
             yield pa.RecordBatch.from_arrays(
