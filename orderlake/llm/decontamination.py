@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.bitmap import bitmap, holds
 from orderlake.llm.store import saved, table
 from orderlake.llm.words import PLAIN, chunks, gram_hashes, hashed_words
 
 SPAN = 10
 GRAM = 5
-BITMAP_BITS = 1 << 24  # 2 MB in every task, however large the benchmark; a full one costs time only
 
 
 def _text_ends(first: np.ndarray) -> np.ndarray:
@@ -68,23 +68,6 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(cut, f"item_id {kind}, length int, gram long, mark long").distinct()
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """One bit for each mark's slot, set where the benchmark has such a mark."""
-    slot = F.col("mark").bitwiseAND(BITMAP_BITS - 1) + 1  # Spark numbers bits from 1
-    parts = (
-        windows.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
-        .groupBy("part")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
-        .collect()
-    )
-    size = 4096  # bytes in one part
-    out = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for part, bits in parts:
-        out[(part - 1) * size : part * size] = np.frombuffer(bits, np.uint8)
-    return out
-
-
-
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per row of `documents` (doc_id, text), whose words may hold passages of `benchmark`
     (item_id, text).
@@ -96,25 +79,19 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     windows = saved(benchmark_windows(benchmark), "benchmark-windows")
-    bits = spark.sparkContext.broadcast(_bitmap(windows))
+    bits = spark.sparkContext.broadcast(bitmap(windows, "mark"))
     short = [r.length for r in windows.where(F.col("length") < SPAN).select("length").distinct().collect()]  # nine at most
 
     def look(batches):
-        bitmap = bits.value
-
-        def known(marks: np.ndarray) -> np.ndarray:
-            slot = (marks & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
-            return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-
         for batch in chunks(batches, "text"):
             words, first = hashed_words(batch.column("text"), PLAIN)
             starts, marks = _winnow(words, first)
-            starts = starts[known(marks)]
+            starts = starts[holds(bits.value, marks)]
             found = [(starts, np.full(len(starts), SPAN), gram_hashes(words, SPAN)[starts])]
             for length in short:
                 starts = _whole(words, first, length)
                 grams = gram_hashes(words, length)[starts]
-                keep = known(grams)
+                keep = holds(bits.value, grams)
                 found.append((starts[keep], np.full(keep.sum(), length), grams[keep]))
             start, length, gram = (np.concatenate(x) for x in zip(*found))
             doc = np.searchsorted(first, start, side="right") - 1

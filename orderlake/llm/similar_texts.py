@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.bitmap import bitmap, holds
 from orderlake.llm.components import components
 from orderlake.llm.store import saved, table
 from orderlake.llm.words import SPACED, chunks, gram_hashes, hashed_words, mix
@@ -236,7 +237,14 @@ def similar_texts(documents: DataFrame) -> DataFrame:
         F.explode(F.expr("if(parts = 1, array(0L), filter(sequence(0L, parts - 1), x -> x != part))")).alias("other"),
         "part",
     ).select("doc_id", "block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    wanted = documents.join(members.select("doc_id").distinct(), "doc_id")
+    # most texts aren't in any block: they are passed over before the join
+    bits = documents.sparkSession.sparkContext.broadcast(bitmap(members.select(F.xxhash64("doc_id").alias("mark")), "mark"))
+
+    def pick(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(holds(bits.value, batch.column("mark").to_numpy()))).select(["doc_id", "text"])
+
+    wanted = documents.withColumn("mark", F.xxhash64("doc_id")).mapInArrow(pick, documents.schema)
     links = (
         wanted.join(cells, "doc_id")
         .groupBy("block", "low", "high")
