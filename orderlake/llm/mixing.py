@@ -34,7 +34,7 @@ def repetition_rates(documents: DataFrame, weights: dict[str, float] | None = No
     if weights is None:
         sizes = sizes.withColumn("weight", F.pow("size", F.lit(SMOOTHING)))
     else:
-        given = documents.sparkSession.createDataFrame(list(weights.items()), "source string, weight double")
+        given = documents.sparkSession.createDataFrame([(source, float(weight)) for source, weight in weights.items()], "source string, weight double")
         sizes = sizes.join(given, "source", "left").fillna(0.0, ["weight"])
     sizes = saved(sizes.fillna(1.0, ["size"]), "source-sizes")
     total = sizes.agg(F.sum("size").alias("all"), F.sum("weight").alias("weights"))

@@ -18,32 +18,51 @@ from orderlake.llm.words import SPACED, chunks, mix, text_bytes, word_spans, has
 
 RATED_ROWS = 20_000  # documents that the model is fitted on; more ratings are sampled by hash
 WORDS = 1 << 20  # slots for hashed words
+STEMS = 1 << 18  # slots for the first letters of words
+STEM = 5  # bytes
 ENDINGS = 1 << 14  # slots for the way words end and begin
-LEAST_DOCUMENTS = 5  # a feature of fewer rated documents has no weight
-EPOCHS, BATCH, STEP, SHRINK = 30, 500, 0.1, 2e-5
+FEATURES = WORDS + STEMS + ENDINGS + 1
+# A feature has a weight if its correlation with grades above a threshold is so many standard errors from none,
+# which of a million features without any bearing a few dozen reach.
+SCREEN = 4.0
+EPOCHS, BATCH, STEP, SHRINK = 30, 500, 0.1, 3e-4
 # Grades of a rating: toxic texts are worst, then poor ones, then good ones.
 GRADE = "case when toxic = 1 then 0 when quality = 0 then 1 when quality = 1 then 2 end"
 GRADES = 3
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, feature and value of everything the model sees in whole texts: which words occur,
-    how often words begin and end in some way, and how often a word repeats the one before."""
+    """Text, feature and value of everything the model sees in whole texts: which words and
+    word stems occur, how often words begin and end in some way, and how often a word repeats the one before."""
     raw, at = text_bytes(column)
     begins, ends, first = word_spans(raw, at, SPACED)
     words, _ = hashed_words(column, SPACED)
     doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
     size = np.maximum(np.diff(first), 1)
     word = np.unique(doc * WORDS + (words & np.uint64(WORDS - 1)).astype(np.int64))
+    stem = np.zeros(len(begins), np.uint64)
+    for j in range(STEM):
+        at = np.minimum(begins + j, ends)
+        upper = (raw[at] >= 65) & (raw[at] <= 90)
+        stem = stem * np.uint64(256) + raw[at] + np.uint64(32) * upper
+    stem = np.unique(doc * STEMS + (mix(stem) & np.uint64(STEMS - 1)).astype(np.int64))
     upper = (raw[begins] >= 65) & (raw[begins] <= 90)
     upper = upper.astype(np.uint64) + ((raw[ends] >= 65) & (raw[ends] <= 90))
     before = raw[np.maximum(ends - 1, begins)].astype(np.uint64)
     look = mix((raw[ends].astype(np.uint64) << np.uint64(16)) + (before << np.uint64(8)) + upper)
     look, n = np.unique(doc * ENDINGS + (look & np.uint64(ENDINGS - 1)).astype(np.int64), return_counts=True)
     again = np.bincount(doc[1:][(words[1:] == words[:-1]) & (doc[1:] == doc[:-1])], minlength=len(size))
-    texts = np.r_[word // WORDS, look // ENDINGS, np.arange(len(size))]
-    kinds = np.r_[word % WORDS, WORDS + look % ENDINGS, np.full(len(size), WORDS + ENDINGS)]
-    return texts, kinds, np.r_[np.ones(len(word)), 4 * n / size[look // ENDINGS], 4 * again / size]
+    texts = np.r_[word // WORDS, stem // STEMS, look // ENDINGS, np.arange(len(size))]
+    kinds = np.r_[word % WORDS, WORDS + stem % STEMS, WORDS + STEMS + look % ENDINGS, np.full(len(size), FEATURES - 1)]
+    return texts, kinds, np.r_[np.ones(len(word) + len(stem)), 4 * n / size[look // ENDINGS], 4 * again / size]
+
+
+def _telling(text: np.ndarray, kind: np.ndarray, value: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Whether each feature passes the SCREEN; `above` says of each text if its grade is high."""
+    mean, square = (np.bincount(kind, x) / len(above) for x in (value, value**2))
+    centred = (above - above.mean()) / (above.std() or 1)
+    common = np.bincount(kind, value * centred[text]) / len(above)
+    return np.abs(common) * np.sqrt(len(above)) >= SCREEN * np.sqrt(np.maximum(square - mean**2, 1e-12))
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -54,14 +73,14 @@ class OrdinalModel:
     """Weights of the features and the thresholds between grades, lowest first."""
 
     def __init__(self, grades: int):
-        self.weights = np.zeros(WORDS + ENDINGS + 1)
+        self.weights = np.zeros(FEATURES)
         self.thresholds = np.linspace(-1, 1, grades - 1)
 
     def fit(self, text: np.ndarray, kind: np.ndarray, value: np.ndarray, grade: np.ndarray) -> OrdinalModel:
         """Stochastic gradient descent with a step per feature.  `text` is ascending."""
-        used, column, n = np.unique(kind, return_inverse=True, return_counts=True)
-        keep = n[column] >= LEAST_DOCUMENTS
-        text, column, value = text[keep], column[keep], value[keep]
+        keep = np.any([_telling(text, kind, value, grade > k) for k in range(len(self.thresholds))], 0)[kind]
+        used, column = np.unique(kind[keep], return_inverse=True)
+        text, value = text[keep], value[keep]
         first = np.searchsorted(text, np.arange(len(grade) + 1))
         # the distances between thresholds are exponentials, which keeps them in order
         weights, cuts = np.zeros(len(used)), np.r_[self.thresholds[0], np.log(np.diff(self.thresholds))]
