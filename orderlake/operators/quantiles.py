@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import bounded_broadcast
 
 
 def box_plot(df: DataFrame, group: str, value: str, approx_accuracy: int | None = None) -> DataFrame:
@@ -34,7 +33,7 @@ def box_plot(df: DataFrame, group: str, value: str, approx_accuracy: int | None
     fenced = stats.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
-    joined = df.select(F.col(group), v.alias("__v")).join(bounded_broadcast(fenced), on=group, how="inner")
+    joined = df.select(F.col(group), v.alias("__v")).join(fenced, on=group, how="inner")
     whiskers = joined.groupBy(group).agg(
         F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("low"),
         F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("high"),

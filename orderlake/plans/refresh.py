@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.times import ntz_literal
 from orderlake.operators.dedup import latest_by_key, newest_first
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.plans import marts as M
 from orderlake.plans import staging as S
 from orderlake.schemas import BY_NAME, ORDERS, SOURCE_TABLES, STAGING_NAME
@@ -279,13 +279,13 @@ def backfill_by_date(table, landed: DataFrame) -> DataFrame:
     after = rows.filter(day > F.lit(d0)).agg(F.min(day)).first()[0]
     accepted = base.withColumn("__run", F.lit(d0))
     if after is not None:
-        next_run = rows.filter((day <= F.lit(after)) & (cursor > F.lit(m0))).withColumn("__run", F.lit(after))
+        next_run = rows.filter((day <= F.lit(after)) & (cursor > ntz_literal(m0))).withColumn("__run", F.lit(after))
         per_date = rows.groupBy("load_date").agg(F.max(cursor).alias("__day_max"))
         before = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
         marks = per_date.select("load_date", F.max("__day_max").over(before).alias("__mark"))
         later = (
             rows.filter(day > F.lit(after))
-            .join(bounded_broadcast(marks), on="load_date", how="inner")
+            .join(marks, on="load_date", how="inner")
             .filter(cursor > F.col("__mark"))
             .drop("__mark")
             .withColumn("__run", day)

@@ -231,8 +231,8 @@ def refresh_into(
         warehouse.append_run(new_rows, name, run_id)
         return warehouse.read(name, append=True)
     if append_table:
-        # First load of an append table: its first run folder holds the whole build.
-        warehouse.append_run(content, name, run_id)
+        # Without a mark the build is complete: of an existing table's rows, none is added again.
+        warehouse.append_run(content if target is None else content.subtract(target), name, run_id)
         return warehouse.read(name, append=True)
     return warehouse.write_version(content, name, run_id)
 

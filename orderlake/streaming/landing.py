@@ -1,7 +1,8 @@
 """Land the change stream as Parquet per source table and load date.
 
 Each micro-batch is decoded once and cached; then every allowed table's rows are projected to
-the table's declared wire schema and written under `<root>/<table>/date=<load date>/batch=<id>/`,
+the table's declared wire schema and written under
+`<root>/<table>/date=<load date>/batch=<stream>-<id>/`,
 and malformed messages go to `<root>/_quarantine/`.  Writes replace only their own batch's
 partitions, so a batch that is retried after a failure rewrites exactly its own files: together
 with the checkpoint (progress is recorded after each batch's writes), a restart neither loses nor
@@ -11,6 +12,8 @@ layout.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ def landed_rows(decoded: DataFrame, table) -> DataFrame:
     return rows.select(*cols, F.to_date("msg_time").alias("date"))
 
 
-def _write_batch_part(df: DataFrame, path: str, batch_id: int, max_rows: int) -> None:
+def _write_batch_part(df: DataFrame, path: str, batch_id: int | str, max_rows: int) -> None:
     (
         df.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
@@ -42,7 +45,14 @@ def _write_batch_part(df: DataFrame, path: str, batch_id: int, max_rows: int) ->
     )
 
 
-def land_batch(batch: DataFrame, batch_id: int, root: str, tables=None, max_rows: int = MAX_ROWS_PER_FILE) -> None:
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch by its stream too, since every new checkpoint counts from 0 again.  A
+    stream's id is in its checkpoint's metadata and outlives restarts."""
+    metadata = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return f"{json.loads(metadata)['id']}-{batch_id}"
+
+
+def land_batch(batch: DataFrame, batch_id: int | str, root: str, tables=None, max_rows: int = MAX_ROWS_PER_FILE) -> None:
     """Land one micro-batch of change messages (see the module docstring)."""
     names = list(tables) if tables is not None else [t.name for t in SOURCE_TABLES]
     decoded = cdc.decode(batch).persist()
@@ -71,7 +81,7 @@ def start_landing(
     message (partial batches included) and then stops; otherwise it keeps running."""
     root = root.rstrip("/")
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, root, tables, max_rows))
+        stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, batch_name(df.sparkSession, checkpoint, bid), root, tables, max_rows))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

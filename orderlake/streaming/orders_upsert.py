@@ -5,9 +5,11 @@ per order within the batch, and merges it with the current staged table: per ord
 with the greatest cursor (updated_at, else created_at) wins, ties to the highest log offset.
 Only the stored rows of orders that the batch touches take part in that ranking; the others are
 carried over by an anti-join against the batch's (small) key set.
-The merged table is written as a new version named by the batch id; a retried batch rewrites
-only its own version, and the checkpoint records progress after the write, so a restart neither
-loses nor repeats an update.  Deletes and other tables have no effect.
+The merged table is written as a new version whose name ends in the stream's id and the batch id;
+a batch that comes again finds its version there, and the checkpoint records progress after the write, so a restart neither
+loses nor repeats an update, and a stream with a new checkpoint adds to what is there.  Deletes and
+other tables have no effect.  An image whose creation time can't be read is left out, as it can't be
+ranked.
 """
 
 from __future__ import annotations
@@ -15,12 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.times import iso_to_ntz
 from orderlake.operators import cdc
 from orderlake.operators.dedup import latest_by_key
 from orderlake.plans.changes import CHANGE_IMAGES_SQL
 from orderlake.plans import staging as S
 from orderlake.schemas import ORDERS
-from orderlake.sources.tables import completed_runs, path_exists
+from orderlake.sources.tables import completed_runs
+from orderlake.streaming.landing import batch_name
 
 VERSION_DIGITS = 12
 
@@ -29,7 +33,8 @@ def order_rows(batch: DataFrame) -> DataFrame:
     """Typed orders rows of a batch of change messages, with `_offset` = log offset."""
     images = cdc.images(batch).filter(F.col("source_table") == ORDERS.name)
     wire = images.select(*cdc.image_columns(ORDERS), F.col("kafka_offset").alias("_offset"))
-    return S.typed_rows(ORDERS, wire)
+    readable = F.col("created_at").isNull() | iso_to_ntz("created_at", strict=False).isNotNull()
+    return S.typed_rows(ORDERS, wire.filter(readable), strict=False)
 
 
 def newest(rows: DataFrame) -> DataFrame:
@@ -42,13 +47,14 @@ def current_version(spark: SparkSession, table_path: str) -> DataFrame | None:
     return spark.read.parquet(runs[-1]) if runs else None
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+def upsert_batch(batch: DataFrame, name: str, table_path: str) -> None:
     """Merge one micro-batch into the staged orders table (see the module docstring)."""
     spark = batch.sparkSession
-    path = f"{table_path}/run={batch_id:0{VERSION_DIGITS}d}"
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    previous = completed_runs(spark, table_path)
+    if any(p.endswith(f"-{name}") for p in previous):
         return
-    previous = [p for p in completed_runs(spark, table_path) if p < path]
+    number = int(previous[-1].rpartition("run=")[2].partition("-")[0]) + 1 if previous else 0
+    path = f"{table_path}/run={number:0{VERSION_DIGITS}d}-{name}"
     changes = newest(order_rows(batch))
     if previous:
         current = spark.read.parquet(previous[-1])
@@ -61,7 +67,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
 
 
 def start_orders_upsert(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, table_path)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, batch_name(df.sparkSession, checkpoint, bid), table_path)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

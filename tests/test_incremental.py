@@ -6,10 +6,11 @@ cursors and an order whose first image lands late.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import refresh, staging
-from orderlake.schemas import ORDERS
+from orderlake.schemas import BY_NAME, ORDERS
 from orderlake.sources.landed import read_landed
 from orderlake.sources.tables import Warehouse, new_run_id
 from orderlake.session import run_folder
@@ -173,3 +174,26 @@ def test_command_line_daily_run_into_one_warehouse(spark, odd_dir):
     first = {r[0]: r[1] for r in daily_run(spark, odd_dir, folder).collect()}
     second = {r[0]: r[1] for r in daily_run(spark, odd_dir, folder).collect()}
     assert len(first) == 16 and first == second
+
+
+@pytest.mark.parametrize("zone", ["America/Sao_Paulo", "Asia/Tokyo"])
+def test_marks_do_not_depend_on_the_session_time_zone(spark, sf_small, zone):
+    loads = [staging.incremental_stg_order_items, staging.incremental_stg_order_payments, refresh.incremental_fact_sales]
+    expected = [{tuple(row) for row in load(spark, sf_small).collect()} for load in loads]
+    counts = [load(spark, sf_small).count() for load in loads]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        found = [load(spark, sf_small) for load in loads]
+        assert [df.count() for df in found] == counts
+        assert [{tuple(row) for row in df.collect()} for df in found] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_an_append_table_without_a_mark_adds_no_row_twice(spark):
+    items = BY_NAME["order_items"]
+    row = {name: None for name in items.wire_schema().fieldNames()}
+    landed = spark.createDataFrame([{**row, "order_id": "a"}, {**row, "order_id": "b"}], items.wire_schema())
+    warehouse = Warehouse(spark, run_folder(spark, "test_no_mark"))
+    for run in ("1", "2"):
+        assert staging.refresh_into(warehouse, items, landed, run).count() == 2

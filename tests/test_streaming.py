@@ -112,3 +112,17 @@ def test_batch_raw_load_feeds_staging(spark, odd_dir):
     a = staging.build_from_raw("orders", raw)
     b = staging.build("orders", landed)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_new_checkpoint_keeps_what_earlier_streams_wrote(spark):
+    base = run_folder(spark, "test_two_streams")
+    for n, start in enumerate((0, 100)):  # made-up messages; the second stream reads its own feed
+        rows = [(*row[:4], row[4] and row[4].replace('"order_id": "o', f'"order_id": "s{n}o'), row[5]) for row in _batch(start, 10)]
+        unreadable = _msg(start + 50, "orders", {"order_id": "bad", "created_at": "not a time"})
+        spark.createDataFrame([*rows, unreadable], CHANGE_FEED_SCHEMA).write.parquet(f"{base}/feed{n}")
+        landing.drain(file_change_stream(spark, f"{base}/feed{n}"), f"{base}/landed", f"{base}/landing-checkpoint{n}")
+        query = orders_upsert.start_orders_upsert(file_change_stream(spark, f"{base}/feed{n}"), f"{base}/orders", f"{base}/orders-checkpoint{n}")
+        query.awaitTermination()
+    assert {r.source_table: r.rows for r in landing.landed_counts(spark, f"{base}/landed").collect()} == {"orders": 22, "order_items": 20}
+    staged = {row.order_id for row in orders_upsert.staged_orders(spark, f"{base}/orders").collect()}
+    assert staged == {f"s{n}o{i}" for n in (0, 1) for i in range(7)}
