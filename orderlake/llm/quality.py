@@ -57,14 +57,6 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return texts, kinds, np.r_[np.ones(len(word) + len(stem)), 4 * n / size[look // ENDINGS], 4 * again / size]
 
 
-def _telling(text: np.ndarray, kind: np.ndarray, value: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """Whether each feature passes the SCREEN; `above` says of each text if its grade is high."""
-    mean, square = (np.bincount(kind, x) / len(above) for x in (value, value**2))
-    centred = (above - above.mean()) / (above.std() or 1)
-    common = np.bincount(kind, value * centred[text]) / len(above)
-    return np.abs(common) * np.sqrt(len(above)) >= SCREEN * np.sqrt(np.maximum(square - mean**2, 1e-12))
-
-
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
@@ -78,9 +70,7 @@ class OrdinalModel:
 
     def fit(self, text: np.ndarray, kind: np.ndarray, value: np.ndarray, grade: np.ndarray) -> OrdinalModel:
         """Stochastic gradient descent with a step per feature.  `text` is ascending."""
-        keep = np.any([_telling(text, kind, value, grade > k) for k in range(len(self.thresholds))], 0)[kind]
-        used, column = np.unique(kind[keep], return_inverse=True)
-        text, value = text[keep], value[keep]
+        used, column = np.unique(kind, return_inverse=True)
         first = np.searchsorted(text, np.arange(len(grade) + 1))
         # the distances between thresholds are exponentials, which keeps them in order
         weights, cuts = np.zeros(len(used)), np.r_[self.thresholds[0], np.log(np.diff(self.thresholds))]
@@ -113,6 +103,27 @@ class OrdinalModel:
         return _logistic(score[:, None] - self.thresholds)
 
 
+def _telling(rows: DataFrame, grades: int) -> np.ndarray:
+    """Which features of `rows` (grade, kinds, values) pass the SCREEN for some threshold."""
+    above = [F.col("grade") > k for k in range(grades - 1)]
+    n, *shares = rows.agg(F.count("*"), *(F.avg(x.cast("int")) for x in above)).first()
+    value = F.col("x.values").cast("double")
+    sums = (
+        rows.select("grade", F.explode(F.arrays_zip("kinds", "values")).alias("x"))
+        .groupBy(F.col("x.kinds").alias("kind"))
+        .agg(F.sum(value).alias("sum"), F.sum(value * value).alias("squares"), *(F.sum(F.when(x, value).otherwise(0)).alias(f"above{k}") for k, x in enumerate(above)))
+    )
+    spread = F.sqrt(F.greatest(F.col("squares") / n - F.pow(F.col("sum") / n, F.lit(2)), F.lit(1e-12)))
+    passed = F.lit(False)
+    for k, share in enumerate(shares):
+        if share and share < 1:
+            common = F.abs(F.col(f"above{k}") - share * F.col("sum")) / n / (share * (1 - share)) ** 0.5
+            passed = passed | (common * n**0.5 >= SCREEN * spread)
+    out = np.zeros(FEATURES, bool)
+    out[[row.kind for row in sums.where(passed).select("kind").collect()]] = True
+    return out
+
+
 def fitted(documents: DataFrame, ratings: DataFrame, grades: int) -> OrdinalModel | None:
     """A model of `ratings` (doc_id, grade from 0) over the texts of `documents` (doc_id, text), or
     None if no rated document exists.  At most RATED_ROWS ratings are used, chosen by hash."""
@@ -127,9 +138,20 @@ def fitted(documents: DataFrame, ratings: DataFrame, grades: int) -> OrdinalMode
             yield pa.RecordBatch.from_arrays([batch.column("grade"), *lists], ["grade", "kinds", "values"])
 
     rated = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("grade").cast("int"))
-    rows = rated.mapInArrow(read, "grade int, kinds array<int>, values array<float>").toArrow().combine_chunks()
-    if not len(rows):
+    found = saved(rated.mapInArrow(read, "grade int, kinds array<int>, values array<float>"), "rated-features")
+    if found.isEmpty():
         return None
+    telling = documents.sparkSession.sparkContext.broadcast(_telling(found, grades))
+
+    def thin(batches):
+        for batch in batches:
+            kinds, values = (batch.column(c).flatten().to_numpy() for c in ("kinds", "values"))
+            keep = telling.value[kinds]
+            ends = np.r_[0, np.cumsum(keep)][np.r_[0, np.cumsum(batch.column("kinds").value_lengths().to_numpy())]]
+            lists = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(x[keep])) for x in (kinds, values)]
+            yield pa.RecordBatch.from_arrays([batch.column("grade"), *lists], ["grade", "kinds", "values"])
+
+    rows = found.mapInArrow(thin, found.schema).toArrow().combine_chunks()
     grade, kinds, values = (rows.column(c).combine_chunks() for c in ("grade", "kinds", "values"))
     if isinstance(kinds, pa.ChunkedArray):
         kinds, values, grade = kinds.chunk(0), values.chunk(0), grade.chunk(0)
