@@ -195,5 +195,14 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that most likely deserve the best grade."""
-    poor = graded(docs, _ratings(spark, folder)).where("not selected").select("doc_id")
-    return docs.join(saved(poor, "poor-documents"), "doc_id", "left_anti").select(docs.columns)
+    model = spark.sparkContext.broadcast(fitted(docs, _ratings(spark, folder), GRADES))
+
+    def keep(batches):
+        for batch in chunks(batches, "text"):
+            if model.value is None:
+                yield batch
+            else:
+                above = model.value.above(*features(batch.column("text")), len(batch))
+                yield batch.filter(pa.array(above[:, -1] >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
