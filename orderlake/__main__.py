@@ -1,12 +1,13 @@
 """Run one warehouse job from the command line.
 
     python -m orderlake <job> <landed-folder> [--show N]
-    python -m orderlake daily-run <landed-folder> --warehouse <folder>
+    python -m orderlake daily-run <landed-folder> --warehouse <folder> [--landing <folder>]
 
 or submit this module with `spark-submit`.  Jobs write under the cluster's
 `spark.checkpoint.dir` and print their result (up to N rows, default 50).  `daily-run` is the
 production load: one incremental run of all staging tables and marts into the named warehouse,
-reading the marks its previous runs left there; it prints the row count of every table.
+reading the marks its previous runs left there; it prints the row count of every table.  With
+`--landing` it also loads what the change stream has landed in that folder.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from orderlake.plans import dashboard, quality, refresh, synthesis
 from orderlake.sources.landed import read_all_landed
+from orderlake.sources.landing import with_landing
 from orderlake.sources.tables import Warehouse
 from orderlake.streaming import jobs as streams
 
@@ -34,9 +36,12 @@ JOBS = {
 }
 
 
-def daily_run(spark: SparkSession, landed: str, warehouse: str):
+def daily_run(spark: SparkSession, landed: str, warehouse: str, landing: str | None = None):
     """One daily run into a persistent warehouse; returns the row count of every table."""
-    tables = refresh.daily_run(spark, Warehouse(spark, warehouse), read_all_landed(spark, landed))
+    source = read_all_landed(spark, landed)
+    if landing:
+        source = with_landing(source, landing)
+    tables = refresh.daily_run(spark, Warehouse(spark, warehouse), source)
     return refresh.row_counts(tables)
 
 
@@ -45,13 +50,14 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted([*JOBS, "daily-run"]))
     parser.add_argument("landed", help="folder holding the landed tables")
     parser.add_argument("--warehouse", help="warehouse folder for daily-run")
+    parser.add_argument("--landing", help="landing area of the change stream, for daily-run")
     parser.add_argument("--show", type=int, default=50, help="rows of the result to print")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"orderlake-{args.job}").getOrCreate()
     if args.job == "daily-run":
         if not args.warehouse:
             parser.error("daily-run needs --warehouse")
-        result = daily_run(spark, args.landed, args.warehouse)
+        result = daily_run(spark, args.landed, args.warehouse, args.landing)
     else:
         result = JOBS[args.job](spark, args.landed)
     result.show(args.show, truncate=False)

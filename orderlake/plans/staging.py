@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import iso_to_ntz, micros_to_ntz
@@ -91,6 +91,19 @@ def build(table: SourceTable | str, landed: DataFrame, strict: bool = True, paym
     return distinct_rows(rows, staged_columns(t))
 
 
+def maybe_past(table: SourceTable, mark: dt.datetime) -> Column:
+    """A test of landed rows that lets all rows past `mark` through, and few others.
+
+    Staged cursors are computed, so a filter on them can't skip anything in the files.  This one
+    compares the landed fields themselves: ISO text sorts by time down to the second.
+    """
+    second = F.lit(mark.isoformat(timespec="seconds"))
+    if table is not ORDERS:
+        return F.col(table.cursor) >= second
+    micros = (mark - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return (F.col("updated_at") > micros) | (F.col("updated_at").isNull() & (F.col("created_at") >= second))
+
+
 def refresh(
     table: SourceTable | str,
     target: DataFrame | None,
@@ -109,6 +122,8 @@ def refresh(
     mark = high_water_mark(target, t.cursor)
     if mark is None:
         return build(t, landed, strict, payment_scale), None
+    if strict:  # other spellings of a time, which don't sort as text, are only read without it
+        landed = landed.filter(maybe_past(t, mark))
     rows = high_water_filter(typed_rows(t, landed, strict, payment_scale), t.cursor, mark)
     if t.mode == "upsert":
         return upsert(target, newest_per_key(t, rows), t.key), None

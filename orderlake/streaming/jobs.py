@@ -9,12 +9,14 @@ from orderlake.session import run_folder
 from orderlake.streaming import landing, orders_upsert
 from orderlake.streaming.feed import file_change_stream
 
+FILES_PER_BATCH = 64  # of the change log, so that a long backlog comes in parts
+
 
 def change_stream_landing(spark: SparkSession, land_dir: str) -> DataFrame:
     """Stream the change log from its start, land each row image per table and load date, and
     return the rows landed per source table."""
     root = run_folder(spark, "change_stream_landing")
-    stream = file_change_stream(spark, f"{land_dir.rstrip('/')}/change_feed.parquet")
+    stream = file_change_stream(spark, f"{land_dir.rstrip('/')}/change_feed.parquet", FILES_PER_BATCH)
     landing.drain(stream, f"{root}/landing", f"{root}/_checkpoint")
     return landing.landed_counts(spark, f"{root}/landing")
 
@@ -22,7 +24,7 @@ def change_stream_landing(spark: SparkSession, land_dir: str) -> DataFrame:
 def stream_staging_upsert(spark: SparkSession, land_dir: str) -> DataFrame:
     """Stream the change log into staged orders, each order's newest row image winning."""
     root = run_folder(spark, "stream_staging_upsert")
-    stream = file_change_stream(spark, f"{land_dir.rstrip('/')}/change_feed.parquet")
+    stream = file_change_stream(spark, f"{land_dir.rstrip('/')}/change_feed.parquet", FILES_PER_BATCH)
     q = orders_upsert.start_orders_upsert(stream, f"{root}/stg_orders", f"{root}/_checkpoint")
     q.awaitTermination()
     if q.exception() is not None:

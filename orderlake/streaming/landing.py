@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cdc
 from orderlake.schemas import SOURCE_TABLES, BY_NAME
-from orderlake.sources.landing import MAX_ROWS_PER_FILE, landing_schema
-from orderlake.sources.tables import path_exists, run_concurrently
+from orderlake.sources.landing import MAX_ROWS_PER_FILE, read_landing
+from orderlake.sources.tables import run_concurrently
 
 QUARANTINE = "_quarantine"
 
@@ -96,20 +96,11 @@ def drain(stream: DataFrame, root: str, checkpoint: str, tables=None, max_rows:
         raise RuntimeError(str(q.exception()))
 
 
-def read_landed_stream_output(spark: SparkSession, root: str, table) -> DataFrame:
-    """What the stream landed for one table, with load_date from the partition folder."""
-    t = BY_NAME[table] if isinstance(table, str) else table
-    path = f"{root.rstrip('/')}/{t.name}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], landing_schema(t)).withColumnRenamed("date", "load_date")
-    return spark.read.schema(landing_schema(t)).parquet(path).withColumnRenamed("date", "load_date")
-
-
 def landed_counts(spark: SparkSession, root: str, tables=None) -> DataFrame:
     """source_table and rows for every table with landed rows."""
     names = list(tables) if tables is not None else [t.name for t in SOURCE_TABLES]
     parts = [
-        read_landed_stream_output(spark, root, n).agg(F.count(F.lit(1)).alias("rows")).select(
+        read_landing(spark, root, n).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(n).alias("source_table"), F.col("rows").cast("bigint")
         )
         for n in names

@@ -1,19 +1,22 @@
 """Keep staged orders current from the change stream.
 
 Each micro-batch decodes the orders images, types them as staging does, keeps the newest image
-per order within the batch, and merges it with the current staged table: per order, the row
-with the greatest cursor (updated_at, else created_at) wins, ties to the highest log offset.
-Only the stored rows of orders that the batch touches take part in that ranking; the others are
-carried over by an anti-join against the batch's (small) key set.
-The merged table is written as a new version whose name ends in the stream's id and the batch id;
-a batch that comes again finds its version there, and the checkpoint records progress after the write, so a restart neither
-loses nor repeats an update, and a stream with a new checkpoint adds to what is there.  Deletes and
-other tables have no effect.  An image whose creation time can't be read is left out, as it can't be
+per order within the batch, and adds these rows to the table as a run folder of their own, so a
+batch writes as much as it brings.  Readers pick, per order, the row with the greatest cursor
+(updated_at, else created_at), ties to the highest log offset.  After `MERGE_AFTER` batches the
+rows are merged into one run folder, from which readers then start.
+
+A run folder's name ends in the stream's id and the batch id; a batch that comes again finds its
+rows there, and the checkpoint records progress after the write, so a restart neither loses nor
+repeats an update, and a stream with a new checkpoint adds to what is there.  Deletes and other
+tables have no effect.  An image whose creation time can't be read is left out, as it can't be
 ranked.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ from orderlake.sources.tables import completed_runs
 from orderlake.streaming.landing import batch_name
 
 VERSION_DIGITS = 12
+MERGE_AFTER = 50  # batches
+MERGED = "merged"
 
 
 def order_rows(batch: DataFrame) -> DataFrame:
@@ -42,28 +47,29 @@ def newest(rows: DataFrame) -> DataFrame:
     return latest_by_key(rows, ["order_id"], order)
 
 
-def current_version(spark: SparkSession, table_path: str) -> DataFrame | None:
-    runs = completed_runs(spark, table_path)
-    return spark.read.parquet(runs[-1]) if runs else None
+def live_runs(runs: list[str]) -> list[str]:
+    """Of a table's completed run folders, the last merged one and those after it."""
+    merged = [i for i, run in enumerate(runs) if run.endswith(MERGED)]
+    return runs[merged[-1] :] if merged else runs
 
 
 def upsert_batch(batch: DataFrame, name: str, table_path: str) -> None:
-    """Merge one micro-batch into the staged orders table (see the module docstring)."""
+    """Add one micro-batch to the staged orders table (see the module docstring)."""
     spark = batch.sparkSession
-    previous = completed_runs(spark, table_path)
-    if any(p.endswith(f"-{name}") for p in previous):
+    runs = completed_runs(spark, table_path)
+    if any(run.endswith(f"-{name}") for run in runs):
         return
-    number = int(previous[-1].rpartition("run=")[2].partition("-")[0]) + 1 if previous else 0
-    path = f"{table_path}/run={number:0{VERSION_DIGITS}d}-{name}"
-    changes = newest(order_rows(batch))
-    if previous:
-        current = spark.read.parquet(previous[-1])
-        keys = changes.select("order_id")
-        # Only the orders the batch touches are ranked again; the rest pass through unchanged.
-        touched = current.join(keys, on="order_id", how="left_semi")
-        untouched = current.join(keys, on="order_id", how="left_anti")
-        changes = untouched.unionByName(newest(touched.unionByName(changes)))
-    changes.write.mode("overwrite").parquet(path)
+    number = int(runs[-1].rpartition("run=")[2].partition("-")[0]) + 1 if runs else 0
+
+    def write(rows: DataFrame, number: int, name: str) -> None:
+        # The attempt has an id of its own: what a failed one left behind is never completed.
+        rows.write.parquet(f"{table_path}/run={number:0{VERSION_DIGITS}d}-{uuid.uuid4().hex}-{name}")
+
+    live = live_runs(runs)
+    if len(live) > MERGE_AFTER:
+        write(newest(spark.read.parquet(*live)), number, MERGED)
+        number += 1
+    write(newest(order_rows(batch)), number, name)
 
 
 def start_orders_upsert(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
@@ -76,12 +82,12 @@ def start_orders_upsert(stream: DataFrame, table_path: str, checkpoint: str, ava
 
 def staged_orders(spark: SparkSession, table_path: str) -> DataFrame:
     """The current staged orders kept by the stream, in the columns of stg_orders."""
-    current = current_version(spark, table_path)
-    if current is None:
+    runs = live_runs(completed_runs(spark, table_path))
+    if not runs:
         return spark.createDataFrame([], S.typed_rows(ORDERS, spark.createDataFrame([], ORDERS.wire_schema())).schema).select(
             *ORDERS.field_names
         )
-    return current.select(*ORDERS.field_names)
+    return newest(spark.read.parquet(*runs)).select(*ORDERS.field_names)
 
 
 def _duck_order_field(name: str, wire: str) -> str:

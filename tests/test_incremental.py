@@ -5,6 +5,7 @@ cursors and an order whose first image lands late.
 """
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -197,3 +198,40 @@ def test_an_append_table_without_a_mark_adds_no_row_twice(spark):
     warehouse = Warehouse(spark, run_folder(spark, "test_no_mark"))
     for run in ("1", "2"):
         assert staging.refresh_into(warehouse, items, landed, run).count() == 2
+
+
+def test_daily_run_loads_what_the_change_stream_landed(spark, odd_dir):
+    from orderlake.__main__ import daily_run
+    from orderlake.schemas import CHANGE_FEED_SCHEMA
+    from orderlake.streaming import landing
+    from orderlake.streaming.feed import file_change_stream
+
+    folder = run_folder(spark, "test_streamed_daily_run")
+    daily_run(spark, odd_dir, f"{folder}/warehouse", f"{folder}/landing").collect()  # nothing has landed yet
+    # an order and its item, made up for the test
+    order = {"order_id": "streamed", "customer_id": "c", "order_status": "created", "order_purchase_timestamp": 4102444800 * US, "created_at": "2100-01-01T00:00:00.000000Z"}
+    item = {"order_id": "streamed", "order_item_id": 1, "product_id": "p", "seller_id": "s", "price": 12.5, "freight_value": 1.0, "created_at": "2100-01-01T00:00:00.000000Z"}
+    rows = [
+        (n, f"storefront.public.{table}", 0, None, json.dumps({"op": "c", "before": None, "after": after}), dt.datetime(2100, 1, 1))
+        for n, (table, after) in enumerate([("orders", order), ("order_items", item)], 10**9)
+    ]
+    spark.createDataFrame(rows, CHANGE_FEED_SCHEMA).write.parquet(f"{folder}/feed")
+    landing.drain(file_change_stream(spark, f"{folder}/feed"), f"{folder}/landing", f"{folder}/checkpoint")
+    for _ in range(2):  # a second run adds nothing
+        daily_run(spark, odd_dir, f"{folder}/warehouse", f"{folder}/landing").collect()
+        sales = Warehouse(spark, f"{folder}/warehouse").current("fact_sales")
+        assert sales.where("order_id = 'streamed'").count() == 1
+
+
+@pytest.mark.parametrize("source", ["customers", "sellers", "products", "orders", "order_items", "order_payments", "order_reviews"])
+def test_daily_loads_skip_old_rows_in_the_scan(spark, sf_small, source):
+    table = BY_NAME[source]
+    landed = read_landed(spark, sf_small, source)
+    cursors = sorted(row[0] for row in staging.build(table, landed).select(table.cursor).dropna().collect())
+    mark = cursors[len(cursors) // 2]
+    past = F.col(table.cursor) > F.lit(str(mark)).cast("timestamp_ntz")
+    content, _ = staging.refresh(table, staging.build(table, landed).where(~past), landed)
+    scans = content._jdf.queryExecution().executedPlan().toString().split("PushedFilters: [")[1:]
+    assert any("GreaterThan" in scan.split("]")[0] for scan in scans)
+    exact, quick = (staging.typed_rows(table, x).where(past) for x in (landed, landed.where(staging.maybe_past(table, mark))))
+    assert exact.count() and exact.exceptAll(quick).count() == 0

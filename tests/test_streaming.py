@@ -6,6 +6,7 @@ Messages are made up for the tests and written to a new folder under the shared
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.schemas import CHANGE_FEED_SCHEMA
@@ -51,7 +52,9 @@ def test_drain_stop_resume_lands_every_message_once(spark):
     assert bad == 2
 
 
-def test_stream_upsert_keeps_newest_image_per_order(spark):
+@pytest.mark.parametrize("merge_after", [1, 50])
+def test_stream_upsert_keeps_newest_image_per_order(spark, monkeypatch, merge_after):
+    monkeypatch.setattr(orders_upsert, "MERGE_AFTER", merge_after)
     base = run_folder(spark, "test_stream_upsert")
     source = f"{base}/feed"
     spark.createDataFrame(_batch(0, 10), CHANGE_FEED_SCHEMA).coalesce(1).write.parquet(source)
