@@ -267,6 +267,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest doc_id stays."""
-    spare = similar_texts(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(saved(spare, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """The documents without near copies: of each group, the one with the smallest doc_id stays.
+
+    Rows that repeat a document (doc_id and text) stay once.  Rows without doc_id all stay.
+    """
+    groups = similar_texts(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
+    found = saved(groups.where("first < doc_id or rows > 1"), "near-copies")
+    repeated = saved(found.where("first = doc_id").select("doc_id"), "repeated-documents")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))

@@ -12,6 +12,7 @@ from orderlake.llm import archives, chat, main_text, quality
 from orderlake.llm.components import components
 from orderlake.llm.mixing import mixed
 from orderlake.llm.neighbours import nearest
+from orderlake.llm.similar_texts import one_of_each
 from tests.llm.made_up import documents, odd_texts, prose
 
 
@@ -158,3 +159,10 @@ def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     assert len(kept["quality"] & set(range(200))) > 195 and len(kept["quality"] & set(range(303, 403))) < 5
     assert set(range(len(docs))) - kept["near_duplicates"] == {200, 201} and set(range(len(docs))) - kept["decontamination"] == {202}
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= set(range(203))
+
+
+def test_repeated_documents_stay_once(spark):
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(1, 50)), (3, None), (3, None), (4, prose(4, 50)), (None, "a"), (None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [row.doc_id for row in one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [1, 3, 4, None, None]
