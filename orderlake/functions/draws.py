@@ -1,8 +1,8 @@
 """Repeatable pseudo-random draws that do not depend on partitioning.
 
 `rand(seed)` depends on how rows are split into partitions.  Here every draw is a pure function
-of (seed, purpose, row id): the first eight hex digits of an MD5 digest, read as an unsigned
-32-bit integer and scaled to [0, 1).  The same inputs give the same draw on any cluster layout.
+of (seed, purpose, row id): the first thirteen hex digits of an MD5 digest, read as an
+unsigned 52-bit integer and scaled to [0, 1).  The same inputs give the same draw on any cluster layout.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCALE = float(2**32)
+_SCALE = float(2**52)
 
 
 def _col(c) -> Column:
@@ -23,8 +23,8 @@ def digest(seed: int, purpose: str, row_id) -> Column:
 
 
 def uniform(seed: int, purpose: str, row_id) -> Column:
-    """A double in [0, 1), uniform over 2**32 steps."""
-    head = F.substring(digest(seed, purpose, row_id), 1, 8)
+    """A double in [0, 1), uniform over 2**52 steps."""
+    head = F.substring(digest(seed, purpose, row_id), 1, 13)
     return F.conv(head, 16, 10).cast("bigint").cast("double") / F.lit(_SCALE)
 
 

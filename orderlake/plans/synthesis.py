@@ -277,16 +277,22 @@ def order_synthesis(spark: SparkSession, land_dir: str, seed: int = SEED) -> Dat
     """Grow the order data set from its profiles, write the three synthetic tables, and report
     table_name, rows, and whether each table passes the source constraints.
 
-    Items are generated and written first; the kept orders and the payments are then derived
-    from the written items, so no generation step runs twice.
+    The profiles are written first, then the items; the kept orders and the payments are derived
+    from the written items, so no step runs twice.
     """
     customers = staged(spark, land_dir, "customers")
     items = staged(spark, land_dir, "order_items")
     out = run_folder(spark, "order_synthesis")
-    pool = customer_key_pool(customers)
+    profiles = {
+        "customers": customer_key_pool(customers),
+        "catalog": seller_products(items),
+        "ranges": product_price_ranges(items),
+    }
+    profiles = run_concurrently({name: (lambda df=df, name=name: write_table(df, f"{out}/profiles/{name}")) for name, df in profiles.items()})
+    pool, catalog = profiles["customers"], profiles["catalog"]
     orders = synth_orders(pool, pool.count(), seed)
     gen_items = write_table(
-        synth_order_items(orders, seller_key_pool(items), seller_products(items), product_price_ranges(items), seed),
+        synth_order_items(orders, seller_key_pool(catalog), catalog, profiles["ranges"], seed),
         f"{out}/order_items",
     )
     written = run_concurrently(
@@ -305,7 +311,12 @@ def order_synthesis(spark: SparkSession, land_dir: str, seed: int = SEED) -> Dat
     )
     checks = {
         "orders": _violations(orders_w, ORDERS, ["order_id"], [("customer_id", pool, "customer_id")]),
-        "order_items": _violations(gen_items, ORDER_ITEMS, ["order_id", "order_item_id"], [("order_id", orders_w, "order_id")]),
+        "order_items": _violations(
+            gen_items,
+            ORDER_ITEMS,
+            ["order_id", "order_item_id"],
+            [("order_id", orders_w, "order_id"), ("seller_id", catalog, "seller_id"), ("product_id", catalog, "product_id")],
+        ),
         "order_payments": _violations(payments, ORDER_PAYMENTS, ["order_id", "payment_sequential"], [("order_id", orders_w, "order_id")])
         .unionByName(mismatch)
         .agg(F.sum("v").alias("v")),

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import synthesis as Y
 from orderlake.plans.staging import staged
+from orderlake.schemas import ORDER_ITEMS
 
 
 def test_generated_tables_follow_profiles(spark, sf_small):
@@ -47,3 +48,19 @@ def test_generation_is_independent_of_partitioning(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def test_written_tables_are_valid(spark, sf_small):
+    rows = {row.table_name: row for row in Y.order_synthesis(spark, sf_small).collect()}
+    assert set(rows) == {"orders", "order_items", "order_payments"}
+    assert all(row.rows > 0 and row.valid for row in rows.values())
+
+
+def test_violations_are_counted(spark):
+    # rows made up for the test: a repeated key, an order and a seller that don't exist, a missing price, a price too high
+    ids = {name: name * 32 for name in "abcd"}
+    rows = [("a", 1, "a", 1.0), ("a", 1, "a", 1.0), ("b", 1, "a", 1.0), ("a", 2, "c", 1.0), ("a", 3, "a", None), ("a", 4, "a", 1e6)]
+    items = spark.createDataFrame([(ids[o], n, ids[s], price) for o, n, s, price in rows], "order_id string, order_item_id int, seller_id string, price double")
+    parent = spark.createDataFrame([(ids["a"],)], "id string")
+    count = lambda df: Y._violations(df, ORDER_ITEMS, ["order_id", "order_item_id"], [("order_id", parent, "id"), ("seller_id", parent, "id")]).first()[0]
+    assert count(items) == 5 and count(items.limit(1)) == 0
