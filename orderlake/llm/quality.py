@@ -68,10 +68,14 @@ class OrdinalModel:
         self.weights = np.zeros(FEATURES)
         self.thresholds = np.linspace(-1, 1, grades - 1)
 
-    def fit(self, text: np.ndarray, kind: np.ndarray, value: np.ndarray, grade: np.ndarray) -> OrdinalModel:
-        """Stochastic gradient descent with a step per feature.  `text` is ascending."""
-        used, column = np.unique(kind, return_inverse=True)
-        first = np.searchsorted(text, np.arange(len(grade) + 1))
+    def fit(self, first: np.ndarray, kind: np.ndarray, value: np.ndarray, grade: np.ndarray) -> OrdinalModel:
+        """Stochastic gradient descent with a step per feature.  `first` is the index of each
+        text's first feature, and one more entry closes the last text."""
+        place = np.zeros(FEATURES, np.int32)
+        place[kind] = 1
+        used = np.flatnonzero(place)
+        place[used] = np.arange(len(used))
+        column = place[kind]
         # the distances between thresholds are exponentials, which keeps them in order
         weights, cuts = np.zeros(len(used)), np.r_[self.thresholds[0], np.log(np.diff(self.thresholds))]
         squares, cut_squares = np.full(len(used), 1e-6), np.full(len(cuts), 1e-6)
@@ -155,8 +159,8 @@ def fitted(documents: DataFrame, ratings: DataFrame, grades: int) -> OrdinalMode
     grade, kinds, values = (rows.column(c).combine_chunks() for c in ("grade", "kinds", "values"))
     if isinstance(kinds, pa.ChunkedArray):
         kinds, values, grade = kinds.chunk(0), values.chunk(0), grade.chunk(0)
-    sizes = np.diff(kinds.offsets.to_numpy())
-    return OrdinalModel(grades).fit(np.repeat(np.arange(len(grade)), sizes), kinds.flatten().to_numpy(), values.flatten().to_numpy().astype(float), grade.to_numpy())
+    first = kinds.offsets.to_numpy().astype(np.int64)
+    return OrdinalModel(grades).fit(first - first[0], kinds.flatten().to_numpy(), values.flatten().to_numpy(), grade.to_numpy())
 
 
 def graded(documents: DataFrame, ratings: DataFrame, grades: int = GRADES) -> DataFrame:
