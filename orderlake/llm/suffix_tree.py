@@ -1,32 +1,36 @@
 """Language model scores from a probabilistic suffix tree.
 
-The tree's states are the contexts of one or two words after which the next word is distributed
+The tree's states are the contexts of up to `DEPTH` words after which the next word is distributed
 otherwise than after the shorter context.  A text is scored word by word, each time by the state
 that matches the longest suffix of what was read.
 
-The root is the smoothed distribution of single words over the whole corpus, with no bound on the
-vocabulary.  Below it, a context is a candidate if it makes up `CONTEXT_SHARE` of the corpus, and a
-successor gets a probability of its own in a state if the two together make up `WORD_SHARE`; other
-successors share what is left in proportion to the shorter context.  Both are shares, so the tree
-below the root has a bounded number of entries, whatever the corpus, and every task holds it.
+The root is the smoothed distribution of single words.  Any context that occurs `CONTEXT_COUNT`
+times is tested, and any successor that a context has twice gets a probability of its own; other
+successors share what is left in proportion to the shorter context.  So the tree grows with the
+corpus.  It is a table: each word sequence has one weight, and the score of a text is the sum of
+the weights of all sequences in it.  Tasks hold the most common sequences; the others are joined.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.bitmap import bitmap, holds
 from orderlake.llm.store import saved, table
-from orderlake.llm.words import SPACED, Counter, chunks, hashed_words
+from orderlake.llm.words import SPACED, chunks, hashed_words, mix
 
-DEPTH = 2
-CONTEXT_SHARE = 1e-4
-WORD_SHARE = 1e-6
+DEPTH = 3
+CONTEXT_COUNT = 20
 DIVERGENCE = 0.02  # nats a context must differ by from the shorter one
 SIGNIFICANCE = 20.0  # and those nats times its count, so that chance alone rarely makes a state
 DISCOUNT = 0.5  # taken from each count in a state, for successors without an entry
+HELD_SHARE = 5e-7  # sequences that make up this share of the corpus are held by every task
+BITS = 1 << 27  # in the bitmaps of sequences
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 
 
@@ -36,136 +40,124 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-def _counts(keys_of, text: str = "text"):
-    """A task's counts of the keys that `keys_of` finds in each piece of text."""
+def sequence(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of a word sequence from those of the same without its last and without its first word."""
+    return mix(context * np.uint64(0xD6E8FEB86659FD93) + suffix)
+
+
+def _sequences(tokens: np.ndarray, first: np.ndarray):
+    """For each length from 2 on: the places where a sequence of the text ends, and for all places
+    the hashes of the sequence without its last word, without its first, and whole."""
+    inside = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    whole = tokens
+    for length in range(2, DEPTH + 2):
+        context, suffix = np.r_[whole[:1], whole[:-1]], whole
+        whole = sequence(context, suffix)
+        yield length, inside >= length - 1, context, suffix, whole
+
+
+def _tallied(length: int, context: np.ndarray, suffix: np.ndarray) -> pa.RecordBatch:
+    """How often each pair occurs.  Rows of a context stand together, which packs well."""
+    order = np.lexsort((suffix, context))
+    context, suffix = context[order], suffix[order]
+    new = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (suffix[1:] != suffix[:-1])]) if len(order) else order
+    columns = [np.full(len(new), length), context[new].view(np.int64), suffix[new].view(np.int64), np.diff(np.r_[new, len(order)])]
+    return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], ["length", "context", "suffix", "n"])
+
+
+def _summed(corpus: DataFrame, count) -> DataFrame:
+    return corpus.mapInArrow(count, "length long, context long, suffix long, n long").groupBy("length", "context", "suffix").agg(F.sum("n").alias("n"))
+
+
+def _named(counts: DataFrame) -> DataFrame:
+    """Adds `gram`, the hash of the whole sequence."""
 
     def run(batches):
-        counter = Counter()
-        batch_of = lambda found: pa.RecordBatch.from_arrays([pa.array(found[0].view(np.int64)), pa.array(found[1].astype(np.int64))], ["gram", "n"])
-        for batch in chunks(batches, text):
-            counter.add(keys_of(batch.column(text)))
-            if counter.full():
-                yield batch_of(counter.take())
-        yield batch_of(counter.take())
+        for batch in batches:
+            length, context, suffix = (batch.column(c).to_numpy() for c in ("length", "context", "suffix"))
+            gram = np.where(length == 1, suffix, sequence(context.view(np.uint64), suffix.view(np.uint64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gram)], [*batch.schema.names, "gram"])
 
-    return run
+    return counts.mapInArrow(run, "length long, context long, suffix long, n long, gram long")
 
 
-class Tree:
-    """The common words by number, and for contexts of each length their successors.
+def _short(batches):
+    """Single words and pairs."""
+    for batch in chunks(batches, "text"):
+        tokens, first = _tokens(batch.column("text"))
+        yield _tallied(1, np.zeros(len(tokens), np.uint64), tokens)
+        _, at, context, suffix, _ = next(_sequences(tokens, first))
+        yield _tallied(2, context[at], suffix[at])
 
-    A context is the number of its last word plus, `len(common)` times, that of the word before.
-    """
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int):
-        order = np.argsort(hashes)
-        self.common, self.counts = hashes[order], counts[order]
-        self.total, self.distinct = total, distinct
-        self.base = np.log10((self.counts + 0.5) / (total + 0.5 * (distinct + 1)))
-        self.frequent = self.counts >= CONTEXT_SHARE * total
-        self.states: list[tuple] = []
-
-    def number(self, tokens: np.ndarray) -> np.ndarray:
-        """Place of each token among the common ones, else -1."""
-        if not len(self.common):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.common, tokens), len(self.common) - 1)
-        return np.where(self.common[at] == tokens, at, -1)
-
-    def contexts(self, numbers: np.ndarray, first: np.ndarray):
-        """For each length: positions whose preceding words are all frequent, and their context."""
-        inside = np.arange(len(numbers)) - np.repeat(first[:-1], np.diff(first))
-        frequent = np.r_[self.frequent, False][numbers]  # the last entry serves -1
-        at, context = np.arange(len(numbers)), np.zeros(len(numbers), np.int64)
-        for length in range(1, DEPTH + 1):
-            keep = inside[at] >= length
-            at, context = at[keep], context[keep]
-            keep = frequent[at - length]
-            at, context = at[keep], context[keep]
-            context = context + numbers[at - length] * len(self.common) ** (length - 1)
-            yield length, at, context
-
-    def grow(self, length: int, context: np.ndarray, word: np.ndarray, n: np.ndarray, seen: np.ndarray) -> None:
-        """Add the contexts of this length that pass the test.  `seen` is how often each row's
-        context occurs; rows come sorted by context and word."""
-        keep = seen >= CONTEXT_SHARE * self.total
-        context, word, n, seen = context[keep], word[keep], n[keep], seen[keep]
-        if not len(n):
-            self.states.append((context, np.zeros(0), context, np.zeros(0)))
-            return
-        starts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
-        sizes = np.diff(np.r_[starts, len(n)])
-        shorter = 10 ** self.log_chance(context % len(self.common) ** (length - 1), word, length - 1)
-        total = seen[starts].astype(float)
-        share = n / seen
+def _long(corpus: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Longer sequences, but those that can't matter: a context is at most as common as any pair in
+    it, and so is a sequence."""
+    share = corpus.sparkSession.sparkContext.broadcast
+    common, repeated = (share(bitmap(pairs.where(F.col("n") >= least), "gram", BITS)) for least in (CONTEXT_COUNT, 2))
+
+    def run(batches):
+        for batch in chunks(batches, "text"):
+            tokens, first = _tokens(batch.column("text"))
+            for length, at, context, suffix, whole in _sequences(tokens, first):
+                if length == 2:
+                    able, last = holds(common.value, whole), holds(repeated.value, whole)
+                    before = np.ones(len(tokens), bool)  # whether all pairs of the context are common
+                else:
+                    before = np.r_[False, (before & able)[:-1]]
+                    at = at & before & last
+                    yield _tallied(length, context[at], suffix[at])
+
+    return _summed(corpus, run)
+
+
+def grown(grams: DataFrame, words: DataFrame) -> DataFrame:
+    """The weights of all sequences that are a state or a successor in one: gram, n, weight.
+
+    `grams` (length, context, suffix, gram, n) are the sequences of two words or more that occur
+    twice, `words` (gram, n, chance) the root with the log10 probability of each word.
+    """
+    below, weights = words, []
+    for length in range(2, DEPTH + 2):
+        own = grams.where(F.col("length") == length).join(below.select(F.col("gram").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+        n, shorter = F.col("n"), F.pow(F.lit(10.0), "shorter")
+        sums = own.groupBy("context").agg(
+            F.sum("n").alias("listed"),
+            F.count("*").alias("entries"),
+            F.sum(n * (F.log(n) - F.log(shorter))).alias("gain"),
+            F.sum(shorter).alias("before"),
+        )
+        seen = below.where(n >= CONTEXT_COUNT).select(F.col("gram").alias("context"), F.col("n").alias("seen"))
         # successors without an entry count as one symbol, which can only lower the divergence
-        rest, rest_before = (np.maximum(1 - np.add.reduceat(x, starts), 1e-12) for x in (share, shorter))
-        divergence = np.add.reduceat(share * np.log(share / shorter), starts) + rest * np.log(rest / rest_before)
-        state = (divergence >= DIVERGENCE) & (divergence * total >= SIGNIFICANCE)
-        own = (n - DISCOUNT) / seen
-        left = np.log10(np.maximum(1 - np.add.reduceat(own, starts), 1e-12))
-        rows = np.repeat(state, sizes)
-        chance = np.log10(own + 10 ** np.repeat(left, sizes) * shorter)
-        self.states.append((context[starts][state], left[state], (context * len(self.common) + word)[rows], chance[rows]))
-
-    def gain(self, length: int, context: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """log10 probability of each word in its state of this length; without such a state that
-        in the shorter context."""
-        states, left, pairs, chance = self.states[length - 1]
-        if not len(states) or not len(context):
-            return shorter
-        at = np.minimum(np.searchsorted(states, context), len(states) - 1)
-        out = np.where(states[at] == context, shorter + left[at], shorter)
-        key = context * len(self.common) + word
-        at = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
-        return np.where((pairs[at] == key) & (word >= 0), chance[at], out)
-
-    def log_chance(self, context: np.ndarray, word: np.ndarray, length: int) -> np.ndarray:
-        """log10 probability of common words after contexts of this length."""
-        out = self.base[word]
-        for k in range(1, length + 1):
-            out = self.gain(k, context % len(self.common) ** k, word, out)
-        return out
-
-
-
-def _grown(documents: DataFrame, tree: Tree) -> Tree:
-    """Count what follows the candidate contexts, over the whole corpus, and grow the states."""
-    spark, size = documents.sparkSession, len(tree.common)
-    if not size:
-        tree.states = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64), np.zeros(0))] * DEPTH
-        return tree
-    shared = spark.sparkContext.broadcast(tree)
-    marks = [np.uint64(length) << np.uint64(61) for length in range(1, DEPTH + 1)]
-
-    def followed(column):
-        tree = shared.value
-        tokens, first = _tokens(column)
-        numbers = tree.number(tokens)
-        found = []
-        for length, at, context in tree.contexts(numbers, first):
-            # a successor that isn't common still counts for its context, as number `size`
-            word = np.where(numbers[at] < 0, size, numbers[at])
-            found.append((context * (size + 1) + word).astype(np.uint64) | marks[length - 1])
-        return np.concatenate(found)
-
-    counted = documents.mapInArrow(_counts(followed), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counted = saved(
-        counted.select(
-            F.shiftrightunsigned("gram", 61).alias("length"),
-            F.expr(f"(gram & {(1 << 61) - 1}) div {size + 1}").alias("context"),
-            F.expr(f"(gram & {(1 << 61) - 1}) % {size + 1}").alias("word"),
-            "n",
-        ),
-        "successors",
-    )
-    seen = counted.groupBy("length", "context").agg(F.sum("n").alias("seen")).where(F.col("seen") >= CONTEXT_SHARE * tree.total)
-    kept = counted.where((F.col("n") >= max(2, WORD_SHARE * tree.total)) & (F.col("word") < size)).join(seen, ["length", "context"])
-    rows = kept.toPandas().sort_values(["context", "word"])  # at most 1 / WORD_SHARE for each length
-    for length in range(1, DEPTH + 1):
-        own = rows[rows.length == length]
-        tree.grow(length, *(own[c].to_numpy(np.int64) for c in ("context", "word", "n", "seen")))
-    return tree
+        rest, rest_before = F.greatest(1 - F.col("listed") / F.col("seen"), F.lit(1e-12)), F.greatest(1 - F.col("before"), F.lit(1e-12))
+        divergence = (F.col("gain") - F.col("listed") * F.log("seen")) / F.col("seen") + rest * F.log(rest / rest_before)
+        left = F.log10(F.greatest(1 - (F.col("listed") - DISCOUNT * F.col("entries")) / F.col("seen"), F.lit(1e-12)))
+        tested = sums.join(seen, "context").select("context", "seen", F.when((divergence >= DIVERGENCE) & (divergence * F.col("seen") >= SIGNIFICANCE), left).alias("left"))
+        tested = saved(tested, "contexts")
+        chance = F.log10((n - DISCOUNT) / F.col("seen") + F.pow(F.lit(10.0), F.col("left") + F.col("shorter")))
+        below = own.join(tested, "context").select("gram", "n", F.coalesce(chance, "shorter").alias("chance"), (chance - F.col("shorter") - F.col("left")).alias("weight"))
+        below = saved(below, "successors")
+        # whatever follows a state pays for what is left there, and an entry gets that back
+        weights += [tested.select(F.col("context").alias("gram"), F.col("seen").alias("n"), F.col("left").alias("weight")), below.select("gram", "n", "weight")]
+    return reduce(DataFrame.union, weights).where("weight is not null")
+
+
+def learnt_weights(corpus: DataFrame) -> tuple[DataFrame, int, float]:
+    """The tree of `corpus` (text) as a table, the number of its tokens, and the log10 probability
+    of an unknown word.
+
+    The table has gram, n, known (1 for a single word), base (what its smoothed count adds to that
+    of an unknown word) and weight (what the tree adds to that).  These are to be summed over the
+    rows of a sequence: it can be a word, a state and a successor at once."""
+    short = saved(_named(_summed(corpus, _short).where("length = 1 or n > 1")), "words-and-pairs")
+    words, pairs = short.where("length = 1"), short.where("length = 2")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    scale = total + 0.5 * (distinct + 1)
+    unknown = float(np.log10(0.5 / scale))
+    grams = pairs.union(saved(_named(_long(corpus, pairs).where("n > 1")), "longer-sequences"))
+    root = words.select("gram", "n", F.log10((F.col("n") + 0.5) / F.lit(scale)).alias("chance"))
+    single = root.select("gram", "n", F.lit(1).alias("known"), (F.col("chance") - unknown).alias("base"), F.lit(0.0).alias("weight"))
+    return single.union(grown(grams, root).select("gram", "n", F.lit(0), F.lit(0.0), "weight")), total, unknown
 
 
 def scored(documents: DataFrame, learn: str) -> DataFrame:
@@ -178,69 +170,73 @@ def scored(documents: DataFrame, learn: str) -> DataFrame:
     empty and has only its end; repeated rows are scored and counted each; with nothing to learn
     from, all tokens are unknown and equally likely.  Other columns are ignored.
     """
-    spark = documents.sparkSession
     documents = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.coalesce(F.expr(learn), F.lit(False)).alias("learnt"))
-    corpus = documents.where("learnt").select("text")
-    counts = saved(
-        corpus.mapInArrow(_counts(lambda column: _tokens(column)[0]), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("c")),
-        "word-counts",
-    )
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    common = counts.where(F.col("c") >= max(1.0, WORD_SHARE * total)).toPandas()  # at most 1 / WORD_SHARE rows
-    tree = _grown(corpus, Tree(common.gram.to_numpy(np.int64).view(np.uint64), common.c.to_numpy(np.int64), total, distinct))
-    shared = spark.sparkContext.broadcast(tree)
+    model, total, unknown = learnt_weights(documents.where("learnt").select("text"))
+    common = F.col("n") >= max(1.0, HELD_SHARE * total)
+    sums = [F.sum(c).cast("double").alias(c) for c in ("known", "base", "weight")]
+    held = model.where(common).groupBy("gram").agg(*sums).toArrow()  # at most 1 / HELD_SHARE for each length
+    grams, known, base, weight = (held.column(c).to_numpy() for c in held.column_names)
+    order = np.argsort(grams)
+    # one more entry serves sequences that aren't held
+    columns = [np.r_[x[order], 0.0] for x in (known, base, base + weight)]
+    shared = documents.sparkSession.sparkContext.broadcast((grams[order], *columns, bitmap(model, "gram", BITS)))
+    rare = model.where(~common)
+    del held, grams, known, base, weight, order, columns
 
     def score(batches):
-        tree = shared.value
+        grams, *values, bits = shared.value
         for batch in chunks(batches, "text"):
             tokens, first = _tokens(batch.column("text"))
-            numbers = tree.number(tokens)
             docs = np.repeat(np.arange(len(batch)), np.diff(first))
-            known = numbers >= 0
-            base = np.where(known, np.r_[tree.base, 0.0][numbers], 0.0)
-            best = base.copy()  # for a rare word, what its contexts add to a score that is joined later
-            for length, at, context in tree.contexts(numbers, first):
-                best[at] = tree.gain(length, context, numbers[at], best[at])
-            add = lambda x: np.bincount(docs, x, len(batch))
-            doc, gram = docs[~known], tokens[~known]
+            sums, rest = np.zeros((3, len(batch))), []
+            every = np.ones(len(tokens), bool)
+            for at, whole in [(every, tokens), *((at, whole) for _, at, _, _, whole in _sequences(tokens, first))]:
+                at = np.flatnonzero(at & holds(bits, whole))
+                doc, gram = docs[at], whole[at].view(np.int64)
+                place = np.minimum(np.searchsorted(grams, gram), max(len(grams) - 1, 0))
+                found = grams[place] == gram if len(grams) else np.zeros(len(gram), bool)
+                place = np.where(found, place, len(grams))
+                sums += [np.bincount(doc, x[place], len(batch)) for x in values]
+                rest.append((doc[~found], gram[~found]))
+            doc, gram = (np.concatenate(x) for x in zip(*rest))
             order = np.lexsort((gram, doc))
             doc, gram = doc[order], gram[order]
             new = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (doc[1:] != doc[:-1])]) if len(doc) else doc
             n = np.diff(np.r_[new, len(doc)])
             blank = lambda x, kind: pa.concat_arrays([pa.array(x, kind), pa.nulls(len(n), kind)])
-            at = pa.array(np.r_[np.arange(len(batch)), doc[new]])
+            sizes = np.diff(first)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("row").take(at),
+                    batch.column("row").take(pa.array(np.r_[np.arange(len(batch)), doc[new]])),
                     blank(batch.column("doc_id"), batch.schema.field("doc_id").type),
                     blank(batch.column("learnt"), pa.bool_()),
-                    # a text's own row needs no count: spread these rows by any key
-                    pa.array(np.r_[np.arange(len(batch)) * 0x9E3779B97F4A7C1, gram[new].view(np.int64)].astype(np.int64)),
+                    # a text's own row needs no weight: spread these rows by any key
+                    pa.array(np.r_[np.arange(len(batch)) * 0x9E3779B97F4A7C1, gram[new]].astype(np.int64)),
                     pa.array(np.r_[np.zeros(len(batch), np.int64), n].astype(np.int64)),
-                    blank(np.diff(first), pa.int64()),
-                    blank(add(known).astype(np.int64), pa.int64()),
-                    blank(add(base), pa.float64()),
-                    blank(add(best), pa.float64()),
+                    blank(sizes, pa.int64()),
+                    blank(sums[0].astype(np.int64), pa.int64()),
+                    blank(sums[1] + sizes * unknown, pa.float64()),
+                    blank(sums[2] + sizes * unknown, pa.float64()),
                 ],
-                ["row", "doc_id", "learnt", "gram", "n", "n_tokens", "n_known", "base", "best"],
+                ["row", "doc_id", "learnt", "gram", "times", "n_tokens", "held_known", "held_base", "held_score"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     parts = documents.mapInArrow(
-        score, f"row long, doc_id {kind}, learnt boolean, gram long, n long, n_tokens long, n_known long, base double, best double"
+        score, f"row long, doc_id {kind}, learnt boolean, gram long, times long, n_tokens long, held_known long, held_base double, held_score double"
     )
-    rare = F.coalesce(F.sum(F.col("n") * F.log10((F.coalesce("c", F.lit(0)) + 0.5) / F.lit(total + 0.5 * (distinct + 1)))), F.lit(0.0))
+    joined = lambda value: F.coalesce(F.sum(F.col("times") * value), F.lit(0))
     return (
-        parts.join(counts.where(F.col("c") < max(1.0, WORD_SHARE * total)), "gram", "left")
+        parts.join(rare.drop("n"), "gram", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.max("learnt").alias("learnt"),
             F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_known") + F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0))).alias("n_known"),
+            (F.max("held_known") + joined(F.col("known"))).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (F.max("base") + rare).alias("base_score"),
-            (F.max("best") + rare).alias("score"),
+            (F.max("held_base") + joined(F.col("base"))).alias("base_score"),
+            (F.max("held_score") + joined(F.col("base") + F.col("weight"))).alias("score"),
         )
         .drop("row")
     )

@@ -124,34 +124,3 @@ def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
         out *= np.uint64(0xD6E8FEB86659FD93)
         out += words[j : len(words) - k + 1 + j]
     return mix(out)
-
-
-class Counter:
-    """Counts of 64-bit keys, added up in sorted arrays and handed over when they grow large."""
-
-    def __init__(self, limit: int = 2_000_000):
-        self.limit, self.parts, self.size = limit, [], 0
-
-    def add(self, keys: np.ndarray) -> None:
-        found, n = np.unique(keys, return_counts=True)
-        self.parts.append((found, n))
-        self.size += len(found)
-
-    def full(self) -> bool:
-        if self.size > self.limit and len(self.parts) > 1:
-            self.parts = [self._summed()]
-            self.size = len(self.parts[0][0])
-        return self.size > self.limit // 2
-
-    def _summed(self) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate([k for k, _ in self.parts])
-        n = np.concatenate([n for _, n in self.parts])
-        order = np.argsort(keys, kind="stable")
-        keys, n = keys[order], n[order]
-        new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
-        return keys[new], np.add.reduceat(n, new) if len(keys) else n
-
-    def take(self) -> tuple[np.ndarray, np.ndarray]:
-        out = self._summed() if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        self.parts, self.size = [], 0
-        return out

@@ -1,6 +1,7 @@
 """Operators on whole texts against plain versions."""
 
 import collections
+import functools
 import math
 import random
 
@@ -12,7 +13,7 @@ from orderlake.llm import words
 from orderlake.llm.decontamination import contaminated
 from orderlake.llm.licenses import PHRASES, rules, scanned
 from orderlake.llm.similar_texts import linked_sets, similar_texts
-from orderlake.llm.suffix_tree import Tree, scored
+from orderlake.llm.suffix_tree import CONTEXT_COUNT, DEPTH, scored
 from tests.llm.made_up import PLAIN, SPACED, cut, documents, odd_texts, prose
 
 
@@ -94,39 +95,69 @@ def test_linked_sets_at_the_border():
     assert linked_sets([a, a[:75]]) and not linked_sets([a, a[:74]]) and linked_sets([a[:7], a[:8], a[50:]]) == [(1, 0)]
 
 
-def test_suffix_tree_scores(spark):
-    # made-up language: "of" is nearly always followed by "the", which otherwise is rare
+def _plain_tree(texts):
+    """Counts of all word sequences, and the chance of a word after a context by the definition."""
+    seen = collections.Counter(tuple(t[i : i + k]) for t in texts for k in range(1, DEPTH + 2) for i in range(len(t) - k + 1))
+    after = collections.defaultdict(list)
+    for gram, n in seen.items():
+        if len(gram) > 1 and n > 1 and seen[gram[:-1]] >= CONTEXT_COUNT:
+            after[gram[:-1]].append(gram[-1])
+    total, distinct = sum(map(len, texts)), sum(len(gram) == 1 for gram in seen)
+
+    @functools.cache
+    def left(context):
+        """What a state leaves to successors without an entry; None if the context is no state."""
+        n, words = seen[context], after.get(context)
+        if not words:
+            return None
+        share, before = [seen[*context, w] / n for w in words], [chance(context[1:], w) for w in words]
+        rest, rest_before = max(1 - sum(share), 1e-12), max(1 - sum(before), 1e-12)
+        gain = sum(s * math.log(s / b) for s, b in zip(share, before)) + rest * math.log(rest / rest_before)
+        return 1 - sum(share) + 0.5 * len(words) / n if gain >= 0.02 and gain * n >= 20 else None
+
+    @functools.cache
+    def chance(context, word):
+        if not context:
+            return (seen[word,] + 0.5) / (total + 0.5 * (distinct + 1))
+        shorter = chance(context[1:], word)
+        if left(context) is None:
+            return shorter
+        entry = seen[*context, word]
+        return left(context) * shorter + ((entry - 0.5) / seen[context] if entry > 1 else 0)
+
+    return seen, after, left, chance
+
+
+def test_suffix_tree_scores(spark, monkeypatch):
+    # made-up language: "of" is nearly always followed by "the", which otherwise is rare, and what
+    # follows "b c" depends on the word before; both openings are less than 1 in 10,000 words
     draw = np.random.default_rng(1)
     sentence = lambda: " ".join("of the" if draw.random() < 0.2 else f"n{draw.integers(60)}" for _ in range(60))
-    texts = odd_texts() + [sentence() for _ in range(200)]
+    texts = odd_texts() + [sentence() for _ in range(200)] + [prose(5, 300_000, 3000)] + ["a b c d", "x b c e"] * 30
     rows = scored(documents(spark, texts), "doc_id % 5 != 1").collect()
     tokens = [cut(text, SPACED) + ["\0"] for text in texts]
-    counts = collections.Counter(w for i, t in enumerate(tokens) if i % 5 != 1 for w in t)
-    total, distinct = sum(counts.values()), len(counts)
+    seen, after, left, chance = _plain_tree([t for i, t in enumerate(tokens) if i % 5 != 1])
+    counts = {gram[0]: n for gram, n in seen.items() if len(gram) == 1}
+    total = sum(counts.values())
     for row in rows:
         own = tokens[row.doc_id]
-        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in own)
         assert (row.n_tokens, row.n_known, row.train_tokens, row.learnt) == (len(own), sum(w in counts for w in own), total, row.doc_id % 5 != 1)
-        assert row.base_score == pytest.approx(base)
+        assert row.base_score == pytest.approx(sum(math.log10(chance((), w)) for w in own))
+        assert row.score == pytest.approx(sum(math.log10(chance(tuple(own[max(0, i - DEPTH) : i]), w)) for i, w in enumerate(own)))
     unseen = [row for row in rows if not row.learnt and row.doc_id >= 8]
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)  # both are below 0
+    states = [context for context in after if left(context) is not None]
+    assert any(seen[context] < 1e-4 * total for context in states) and max(map(len, states)) == DEPTH
+    for context in sorted(states)[::50]:
+        rest = chance((), "never seen") * math.prod(left(context[i:]) or 1 for i in range(len(context)))
+        assert sum(chance(context, w) for w in counts) + rest == pytest.approx(1)
+    # the same when tasks hold no sequence
+    monkeypatch.setattr("orderlake.llm.suffix_tree.HELD_SHARE", 2)
+    joined = {row.doc_id: row for row in scored(documents(spark, texts), "doc_id % 5 != 1").collect()}
+    assert all(joined[r.doc_id].n_known == r.n_known and joined[r.doc_id].score == pytest.approx(r.score) for r in rows)
     assert scored(documents(spark, texts[:3]), "false").count() == 3
 
 
-def test_chances_of_the_next_word_add_up_to_one():
-    tree = Tree(np.arange(5, dtype=np.uint64), np.array([400, 300, 200, 60, 40]), 1000, 5)
-    word, n = np.array([0, 1, 2, 1]), np.array([20, 300, 60, 150])
-    tree.grow(1, np.array([0, 0, 0, 1]), word, n, np.array([400, 400, 400, 300]))
-    tree.grow(2, np.array([1]), np.array([3]), np.array([180]), np.array([200]))
-    unseen = 0.5 / (1000 + 0.5 * 6)
-    for length, context in ((0, 0), (1, 0), (1, 1), (2, 1), (2, 5)):
-        chances = 10 ** tree.log_chance(np.full(5, context), np.arange(5), length)
-        rest = np.log10(np.array([unseen]))
-        for k in range(1, length + 1):
-            rest = tree.gain(k, np.array([context % 5**k]), np.array([-1]), rest)
-        assert chances.sum() + 10 ** rest[0] == pytest.approx(1)
-
-
 def test_license_scan(spark):
     texts = odd_texts() + [
         "Licensed under the Apache License, Version 2.0. Mit freundlichen MIT-License",
