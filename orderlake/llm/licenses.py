@@ -8,6 +8,7 @@ priority is dropped, so that `apache license version 2.0` isn't also reported as
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from orderlake.llm.store import table
 
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # between words: ASCII but letters and digits
-# A text without any of these holds no license phrase.
-KEYWORDS = r"(?i)licen|lizenz|gpl|spdx|commons|public domain|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+(?:by|0|zero)|cc0"
+# A text without any of these holds no license phrase: every match of a rule has one of them.
+KEYWORDS = f"(?i)licen|lizenz|gpl|bsd|spdx|commons|public{GAP}domain|cc{GAP}(?:by|0|zero)|cc0"
 LONGEST = 24  # words in a detection at most
 
 # Phrases that count wherever they stand, and their labels.
@@ -81,6 +82,7 @@ NAMES = {
 }
 
 VERSION = r"(?:(?: international| unported| licen[cs]e)*(?: version| v)? v?(\d{1,2}(?: \d)?))"
+JOINED = r"^([al]?gpl)v?\d{1,2}$"  # a name and its version in one word, as in gplv3
 # Wording around a name, in rising priority, with the confidence that it states a license.
 GRANT = "under (?:the )?(?:terms of )?(?:the |an? )?"
 FORMS = [
@@ -101,8 +103,10 @@ def rules() -> list[dict]:
     for label, names in NAMES.items():
         for priority, (form, score) in enumerate(FORMS, 1):
             for name in names if "{name}" in form else names[:1]:
-                pattern = form.format(name=name, version=VERSION, label=label.replace("-", " "))
-                keyword = "spdx" if "{name}" not in form else next(k for k in ("licen", "gpl", "cc", "commons", "domain") if k in name)
+                version = VERSION.replace(" v?(", " ?v?(") if name.endswith("gpl") else VERSION
+                pattern = form.format(name=name, version=version, label=label.replace("-", " "))
+                needed = re.sub(r"\(\?:[^()]*\)\?", "", name)  # without what may be missing
+                keyword = "spdx" if "{name}" not in form else next(k for k in ("licen", "gpl", "cc", "commons", "domain", "bsd") if k in needed)
                 first = pattern.split()[0].split("(")[0]
                 out.append({"first": first, "keyword": keyword, "pattern": f"^{pattern}(?= |$)", "label": label, "priority": priority, "score": score, "base": False})
     return out
@@ -116,8 +120,8 @@ def _detections(words: Column) -> Column:
         known.setdefault(rule["first"], []).append(f"named_struct({fields})")
     by_first = F.expr("map(" + ", ".join(f"'{first}', array({', '.join(own)})" for first, own in known.items()) + ")")
     firsts = F.lit(list(known))
-    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(firsts, F.get(words, i)))
-    places = F.transform(starts, lambda i: F.struct(i.alias("start"), F.get(words, i).alias("first"), F.array_join(F.slice(words, i + 1, LONGEST), " ").alias("text")))
+    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(firsts, F.get(words, i)) | F.get(words, i).rlike(JOINED))
+    places = F.transform(starts, lambda i: F.struct(i.alias("start"), F.regexp_replace(F.get(words, i), JOINED, "$1").alias("first"), F.array_join(F.slice(words, i + 1, LONGEST), " ").alias("text")))
 
     def tried(place: Column) -> Column:
         able = F.filter(F.try_element_at(by_first, place["first"]), lambda r: F.contains(place["text"], r["keyword"]) & F.regexp_like(place["text"], r["pattern"]))

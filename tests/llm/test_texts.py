@@ -4,6 +4,7 @@ import collections
 import functools
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 
 from orderlake.llm import words
 from orderlake.llm.decontamination import contaminated
-from orderlake.llm.licenses import PHRASES, rules, scanned
+from orderlake.llm.licenses import NAMES, PHRASES, rules, scanned
 from orderlake.llm.similar_texts import linked_sets, similar_texts
 from orderlake.llm.suffix_tree import CONTEXT_COUNT, DEPTH, scored
 from tests.llm.made_up import PLAIN, SPACED, cut, documents, odd_texts, prose
@@ -175,3 +176,25 @@ def test_license_scan(spark):
         assert row.base_labels == ",".join(sorted({label for _, label in at}))
     assert [rows[i].labels for i in range(8, 14)] == ["apache,apache-2.0,mit", "gpl", "mit", "", "cc-by,cc-by-nc-4.0", ""]
     assert len(rules()) > 200 and scanned(documents(spark, [])).count() == 0
+
+
+def test_license_names_need_no_other_keyword(spark):
+    expected = {
+        "Released under BSD-3-Clause": "bsd-3-clause",
+        "bsd 2 clause": "bsd-2-clause",
+        "public-domain": "public-domain",
+        "in the Public\n  Domain": "public-domain",
+        "GPLv3": "gpl-3",
+        "under the GNU GPLv2+ or LGPLv2.1": "gpl-2,lgpl-2.1",
+        "AGPL3": "agpl-3",
+        "gplv3x": "",
+    }
+    # every name alone, without the parts that may be missing
+    for label, names in NAMES.items():
+        for name in names:
+            text = re.sub(r"\(\?:[^()]*\)\?| \?", "", name.replace("(?:ative)?", "ative")).replace("[cs]", "s")
+            expected[text.replace(" ", "-")] = label
+    rows = {row.doc_id: row.labels for row in scanned(documents(spark, list(expected))).collect()}
+    for i, (text, label) in enumerate(expected.items()):
+        assert set(label.split(",")) <= set(rows[i].split(",")), text
+    assert [rows[i] for i in range(8)] == list(expected.values())[:8]
