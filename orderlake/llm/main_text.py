@@ -234,9 +234,12 @@ def examples(pages: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def trained(pages: DataFrame) -> Labeller:
-    """A labeller fitted on TRAINING_PAGES pages at most, chosen by hash."""
-    sample = pages.where("html is not null").select("html", F.xxhash64("html").alias("draw")).orderBy("draw").limit(TRAINING_PAGES)
-    found = examples([row.html for row in sample.collect()])
+    """A labeller fitted on TRAINING_PAGES different pages at most, chosen by hash."""
+    drawn = pages.where("html is not null").select("html", F.xxhash64("html").alias("draw"))
+    chosen = [row.draw for row in drawn.select("draw").distinct().orderBy("draw").limit(TRAINING_PAGES).collect()]
+    # only the chosen pages are gathered, each once
+    sample = drawn.where(F.col("draw") <= max(chosen, default=0)).groupBy("draw").agg(F.first("html").alias("html"))
+    found = examples([row.html for row in sorted(sample.collect(), key=lambda row: row.draw)])
     return Labeller().fit(found) if found else Labeller()
 
 

@@ -115,6 +115,16 @@ def _cheapest(roles):
     return best
 
 
+def test_copies_of_a_page_train_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(main_text, "TRAINING_PAGES", 5)
+    monkeypatch.setattr(main_text, "examples", lambda pages: seen.append(pages))
+    pages = [(f"<article><p>{prose(i % 8, 20)}</p></article>",) for i in range(80)] + [(None,)]
+    main_text.trained(spark.createDataFrame(pages, "html string"))
+    main_text.trained(spark.createDataFrame(pages[-1:], "html string"))
+    assert len(seen[0]) == len(set(seen[0])) == 5 and seen[1] == []
+
+
 def test_repairs_cost_least_and_cuts_change_nothing(spark, monkeypatch):
     names = {0: "system", 1: "Human", 2: "gpt", -1: "narrator"}  # made-up transcripts
     chats = [roles for n in (1, 2, 3, 4) for roles in itertools.product(names, repeat=n)]
