@@ -6,7 +6,8 @@
 or submit this module with `spark-submit`.  Jobs write under the cluster's
 `spark.checkpoint.dir` and print their result (up to N rows, default 50).  `daily-run` is the
 production load: one incremental run of all staging tables and marts into the named warehouse,
-reading the marks its previous runs left there; it prints the row count of every table.  With
+reading the marks its previous runs left there.  New landed rows are to come as new files, which it
+loads into the raw tables first; it prints the row count of every table.  With
 `--landing` it also loads what the change stream has landed in that folder.
 """
 
@@ -17,10 +18,9 @@ import argparse
 from pyspark.sql import SparkSession
 
 from orderlake.plans import dashboard, quality, refresh, synthesis
-from orderlake.sources.landed import read_all_landed
-from orderlake.sources.landing import with_landing
 from orderlake.sources.tables import Warehouse
 from orderlake.streaming import jobs as streams
+from orderlake.streaming.raw_tables import load_raw, read_all_raw
 
 JOBS = {
     "daily-refresh": refresh.daily_refresh,
@@ -32,16 +32,17 @@ JOBS = {
     "constraint-audit": quality.source_constraint_audit_job,
     "synthesize-orders": synthesis.order_synthesis,
     "land-change-stream": streams.change_stream_landing,
+    "live-hourly-sales": streams.live_hourly_sales,
+    "streamed-daily-refresh": streams.streamed_daily_refresh,
     "stream-staged-orders": streams.stream_staging_upsert,
 }
 
 
 def daily_run(spark: SparkSession, landed: str, warehouse: str, landing: str | None = None):
     """One daily run into a persistent warehouse; returns the row count of every table."""
-    source = read_all_landed(spark, landed)
-    if landing:
-        source = with_landing(source, landing)
-    tables = refresh.daily_run(spark, Warehouse(spark, warehouse), source)
+    raw = f"{warehouse.rstrip('/')}/raw"
+    load_raw(spark, raw, landed, landing)
+    tables = refresh.daily_run(spark, Warehouse(spark, warehouse), read_all_raw(spark, raw), strict=False)
     return refresh.row_counts(tables)
 
 

@@ -21,7 +21,7 @@ from orderlake.schemas import SOURCE_TABLES, WIRE_TYPES, SourceTable
 
 ALLOWED_TABLES = tuple(t.name for t in SOURCE_TABLES)
 
-_EVENT = "struct<op string, after variant>"
+_EVENT = "struct<op string, before variant, after variant>"
 
 
 def _field_path(name: str) -> str:
@@ -34,7 +34,7 @@ def parsed_value(value: Column) -> Column:
 
 
 def decode(feed: DataFrame, value: str = "value", topic: str = "topic") -> DataFrame:
-    """Feed rows with `op`, `after` (variant image), `source_table` and `valid_json` added.
+    """Feed rows with `op`, `before` and `after` (variant images), `source_table` and `valid_json` added.
 
     Every input row is kept; use `images` to keep only rows that carry a row image.
     """
@@ -45,6 +45,7 @@ def decode(feed: DataFrame, value: str = "value", topic: str = "topic") -> DataF
         feed.withColumn("__v", v)
         .withColumn("__ev", F.coalesce(wrapped, bare))
         .withColumn("op", F.col("__ev.op"))
+        .withColumn("before", F.col("__ev.before"))
         .withColumn("after", F.col("__ev.after"))
         .withColumn("valid_json", F.col("__v").isNotNull())
         .withColumn("source_table", F.substring_index(F.col(topic), ".", -1))
@@ -86,6 +87,12 @@ def image_columns(table: SourceTable, after: str = "after") -> list[Column]:
     ]
 
 
+def key_columns(table: SourceTable, image: str = "after") -> list[Column]:
+    """The table's key fields read from a variant image."""
+    fields = dict(zip(table.field_names, image_columns(table, image)))
+    return [fields[name] for name in table.key]
+
+
 def _wire_value(c: Column, dtype: T.DataType, kind: str | None) -> Column:
     """A column in its wire encoding: ISO-typed times as ISO strings, other times as epoch
     microseconds, decimals as doubles; values already in wire form pass through."""

@@ -145,16 +145,18 @@ def daily_run(
     run_id: str | None = None,
     tables=None,
     marts=MARTS,
+    strict: bool = True,
 ) -> dict[str, DataFrame]:
     """One daily run: incremental staging of the given source tables, then the given marts.
 
+    Unless `strict`, values that can't be read become NULL and stop nothing.
     Dimensions are rebuilt; facts are refreshed against their current content.  Returns every
     table of the warehouse as it stands after the run.
     """
     run_id = run_id or new_run_id()
     chosen = [t for t in SOURCE_TABLES if tables is None or t.name in tables]
     stg = run_concurrently(
-        {STAGING_NAME[t.name]: (lambda t=t: S.refresh_into(warehouse, t, landed[t.name], run_id)) for t in chosen}
+        {STAGING_NAME[t.name]: (lambda t=t: S.refresh_into(warehouse, t, landed[t.name], run_id, strict=strict)) for t in chosen}
     )
 
     def mart(name: str) -> DataFrame:

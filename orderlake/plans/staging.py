@@ -51,6 +51,14 @@ def staged_columns(table: SourceTable) -> list[str]:
     return table.field_names
 
 
+def cursor_of(table: SourceTable, strict: bool = False) -> Column:
+    """When a landed row last changed.  An order's is updated_at when an update image has it, else
+    created_at."""
+    if table is ORDERS:
+        return F.coalesce(micros_to_ntz(F.col("updated_at")), iso_to_ntz(F.col("created_at"), strict))
+    return iso_to_ntz(F.col(table.cursor), strict)
+
+
 def typed_rows(
     table: SourceTable,
     landed: DataFrame,
@@ -62,12 +70,7 @@ def typed_rows(
     cols = []
     for c in table.columns:
         if table is ORDERS and c.name == "updated_at":
-            # The order cursor: updated_at when an update image has it, else created_at.
-            cols.append(
-                F.coalesce(micros_to_ntz(F.col("updated_at")), iso_to_ntz(F.col("created_at"), strict)).alias(
-                    "updated_at"
-                )
-            )
+            cols.append(cursor_of(table, strict).alias("updated_at"))
         else:
             cols.append(typed(F.col(c.name), c.kind, strict=strict, payment_scale=payment_scale).alias(c.name))
     cols += [F.col(k) for k in keep if k in landed.columns]
@@ -122,7 +125,9 @@ def refresh(
     mark = high_water_mark(target, t.cursor)
     if mark is None:
         return build(t, landed, strict, payment_scale), None
-    if strict:  # other spellings of a time, which don't sort as text, are only read without it
+    if "changed_at" in landed.columns:
+        landed = high_water_filter(landed, "changed_at", mark)
+    elif strict:  # other spellings of a time, which don't sort as text, are only read without it
         landed = landed.filter(maybe_past(t, mark))
     rows = high_water_filter(typed_rows(t, landed, strict, payment_scale), t.cursor, mark)
     if t.mode == "upsert":
@@ -231,7 +236,7 @@ def build_stg_category_translation(spark: SparkSession, land_dir: str) -> DataFr
 
 
 def refresh_into(
-    warehouse: Warehouse, table: SourceTable, landed: DataFrame, run_id: str, payment_scale: int = 0
+    warehouse: Warehouse, table: SourceTable, landed: DataFrame, run_id: str, payment_scale: int = 0, strict: bool = True
 ) -> DataFrame:
     """One daily staging load of `table` into `warehouse`; returns the table after the load.
 
@@ -241,7 +246,7 @@ def refresh_into(
     name = STAGING_NAME[table.name]
     append_table = table.mode == "append"
     target = warehouse.read(name, append=append_table)
-    content, new_rows = refresh(table, target, landed, payment_scale=payment_scale)
+    content, new_rows = refresh(table, target, landed, strict, payment_scale)
     if new_rows is not None:
         warehouse.append_run(new_rows, name, run_id)
         return warehouse.read(name, append=True)
@@ -384,11 +389,12 @@ def _duck_newest(table: SourceTable, source: str) -> str:
     )
 
 
-def duck_two_loads_ctes(table: SourceTable, cut: dt.date = FIRST_RUN_THROUGH, prefix: str = "") -> str:
-    """CTEs `{prefix}run1` and `{prefix}run2`: the table after the first and the second load."""
+def duck_two_loads_ctes(table: SourceTable, cut: dt.date = FIRST_RUN_THROUGH, prefix: str = "", typed_sql: str = "") -> str:
+    """CTEs `{prefix}run1` and `{prefix}run2`: the table after the first and the second load.
+    `typed_sql` gives the typed rows if they are more than the landed ones."""
     p = prefix
     names = ", ".join(table.field_names)
-    typed_sql = _duck_typed_with_landing(table)
+    typed_sql = typed_sql or _duck_typed_with_landing(table)
     first = f"(SELECT * FROM {p}typed WHERE load_date <= DATE '{cut.isoformat()}')"
     passed = f"(SELECT t.* FROM {p}typed t, {p}mark WHERE {p}mark.m IS NULL OR t.{table.cursor} > {p}mark.m)"
     if table.mode == "upsert":
@@ -440,7 +446,7 @@ def wire_from_raw(table: SourceTable | str, raw: DataFrame, strict: bool = True)
         getter(F.col("v"), "$['" + c.name.replace("'", "\\'") + "']", WIRE_TYPES[c.wire].simpleString()).alias(c.name)
         for c in t.columns
     ]
-    return raw.select(*cols, *[c for c in ("_offset", "load_date") if c in raw.columns])
+    return raw.select(*cols, *[c for c in ("_offset", "load_date", "changed_at") if c in raw.columns])
 
 
 def build_from_raw(table: SourceTable | str, raw: DataFrame, strict: bool = True, payment_scale: int = 0) -> DataFrame:

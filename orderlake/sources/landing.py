@@ -80,13 +80,6 @@ def read_landing(spark: SparkSession, root: str, table: SourceTable | str) -> Da
     return spark.read.schema(landing_schema(t)).parquet(path).withColumnRenamed("date", "load_date")
 
 
-def with_landing(landed: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Landed tables by source name, each with the rows that streams have put into the landing area."""
-    return {
-        name: df.unionByName(read_landing(df.sparkSession, root, name).select(*df.columns)) for name, df in landed.items()
-    }
-
-
 def landing_summary(spark: SparkSession, root: str, table: SourceTable | str) -> DataFrame:
     """One row per load date of a landed table: load_date, rows and files.
 

@@ -17,14 +17,14 @@ from orderlake.sources.landing import landing_schema
 from orderlake.sources.tables import path_exists
 
 
-def raw_rows(landed_stream: DataFrame, table) -> DataFrame:
-    """Landed rows packed for the raw table: `v` and `_offset`.
+def raw_rows(landed_stream: DataFrame, table, keep: tuple[str, ...] = ("_offset",)) -> DataFrame:
+    """Landed rows packed for the raw table: `v` and the `keep` columns.
 
     Tables whose landed rows carry no log offset get the landed file's modification time in
     microseconds, which rises with arrival."""
     if "_offset" not in landed_stream.columns:
         landed_stream = landed_stream.withColumn("_offset", F.unix_micros(F.col("_metadata.file_modification_time")))
-    return pack(landed_stream, fields=table.field_names, keep=("_offset",))
+    return pack(landed_stream, fields=table.field_names, keep=keep)
 
 
 def start_autoload(spark: SparkSession, landing_root: str, table: str, raw_root: str, checkpoint: str, available_now: bool = True):

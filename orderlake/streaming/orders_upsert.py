@@ -9,8 +9,7 @@ rows are merged into one run folder, from which readers then start.
 A run folder's name ends in the stream's id and the batch id; a batch that comes again finds its
 rows there, and the checkpoint records progress after the write, so a restart neither loses nor
 repeats an update, and a stream with a new checkpoint adds to what is there.  Deletes and other
-tables have no effect.  An image whose creation time can't be read is left out, as it can't be
-ranked.
+tables have no effect.  A time that can't be read is NULL, and an image without any ranks last.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import iso_to_ntz
 from orderlake.operators import cdc
 from orderlake.operators.dedup import latest_by_key
 from orderlake.plans.changes import CHANGE_IMAGES_SQL
@@ -38,12 +36,11 @@ def order_rows(batch: DataFrame) -> DataFrame:
     """Typed orders rows of a batch of change messages, with `_offset` = log offset."""
     images = cdc.images(batch).filter(F.col("source_table") == ORDERS.name)
     wire = images.select(*cdc.image_columns(ORDERS), F.col("kafka_offset").alias("_offset"))
-    readable = F.col("created_at").isNull() | iso_to_ntz("created_at", strict=False).isNotNull()
-    return S.typed_rows(ORDERS, wire.filter(readable), strict=False)
+    return S.typed_rows(ORDERS, wire, strict=False)
 
 
 def newest(rows: DataFrame) -> DataFrame:
-    order = [S.newest_first("updated_at"), F.col("_offset").desc()]
+    order = [S.newest_first("updated_at", nulls_first=False), F.col("_offset").desc()]
     return latest_by_key(rows, ["order_id"], order)
 
 
@@ -107,6 +104,6 @@ STREAM_STAGED_ORDERS_SQL = (
     + S._duck_typed_select(ORDERS)
     + ", _offset FROM wire)\nSELECT "
     + ", ".join(ORDERS.field_names)
-    + " FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS FIRST, _offset DESC) AS rn"
+    + " FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, _offset DESC) AS rn"
     + " FROM typed) WHERE rn = 1"
 )

@@ -235,3 +235,39 @@ def test_daily_loads_skip_old_rows_in_the_scan(spark, sf_small, source):
     assert any("GreaterThan" in scan.split("]")[0] for scan in scans)
     exact, quick = (staging.typed_rows(table, x).where(past) for x in (landed, landed.where(staging.maybe_past(table, mark))))
     assert exact.count() and exact.exceptAll(quick).count() == 0
+
+
+def test_streaming_the_same_feed_again_changes_nothing_and_bad_times_stop_nothing(spark, odd_dir):
+    from orderlake.schemas import CHANGE_FEED_SCHEMA
+    from orderlake.sources.landed import read_change_feed
+    from orderlake.streaming import landing, orders_upsert
+    from orderlake.streaming.feed import file_change_stream
+    from orderlake.streaming.raw_tables import load_raw, read_all_raw
+
+    folder = run_folder(spark, "test_streams_again")
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    tables = ["orders", "order_items"]
+
+    def run(landing_root=None, through=None):
+        load_raw(spark, f"{folder}/raw", odd_dir, landing_root)
+        rows = refresh.landed_through(read_all_raw(spark, f"{folder}/raw"), through)
+        return refresh.daily_run(spark, warehouse, rows, tables=tables, marts=("fact_sales",), strict=False)
+
+    run(through=staging.FIRST_RUN_THROUGH)
+    once = run()["fact_sales"]  # without a stream, like any second daily load
+    expected = refresh.incremental_fact_sales(spark, odd_dir)
+    assert once.exceptAll(expected).count() == expected.exceptAll(once).count() == 0
+
+    # an order with an unreadable time, made up for the test, beside the feed
+    order = {"order_id": "bad time", "order_status": "created", "created_at": "garbage", "updated_at": 4102444800 * US}
+    bad = (10**9, "storefront.public.orders", 0, None, json.dumps({"op": "u", "before": None, "after": order}), dt.datetime(2018, 11, 1))
+    feed = read_change_feed(spark, odd_dir).unionByName(spark.createDataFrame([bad], CHANGE_FEED_SCHEMA))
+    feed.write.parquet(f"{folder}/feed")
+    seen = []
+    for stream in ("first", "second"):
+        landing.drain(file_change_stream(spark, f"{folder}/feed"), f"{folder}/landing", f"{folder}/{stream}")
+        after = run(f"{folder}/landing")
+        seen.append([sorted(map(str, after[name].collect())) for name in ("stg_orders", "stg_order_items", "fact_sales")])
+    assert seen[0] == seen[1] and any("bad time" in row for row in seen[0][0])
+    orders_upsert.start_orders_upsert(file_change_stream(spark, f"{folder}/feed"), f"{folder}/orders", f"{folder}/orders-checkpoint").awaitTermination()
+    assert orders_upsert.staged_orders(spark, f"{folder}/orders").where("order_id = 'bad time'").count() == 1

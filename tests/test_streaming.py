@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from orderlake.schemas import CHANGE_FEED_SCHEMA
 from orderlake.session import run_folder
 from orderlake.sources.landing import landing_sink, landing_summary
-from orderlake.streaming import autoload, landing, orders_upsert
+from orderlake.sources.tables import completed_runs
+from orderlake.streaming import autoload, hourly_sales, landing, orders_upsert
 from orderlake.streaming.feed import file_change_stream
 
 
@@ -128,4 +129,36 @@ def test_a_new_checkpoint_keeps_what_earlier_streams_wrote(spark):
         query.awaitTermination()
     assert {r.source_table: r.rows for r in landing.landed_counts(spark, f"{base}/landed").collect()} == {"orders": 22, "order_items": 20}
     staged = {row.order_id for row in orders_upsert.staged_orders(spark, f"{base}/orders").collect()}
-    assert staged == {f"s{n}o{i}" for n in (0, 1) for i in range(7)}
+    assert staged == {f"s{n}o{i}" for n in (0, 1) for i in range(7)} | {"bad"}
+
+
+HOUR = 3_600_000_000
+
+
+def _order(offset, order, hour):
+    return _msg(offset, "orders", {"order_id": order, "order_purchase_timestamp": hour and hour * HOUR + 5})
+
+
+def _item(offset, order, item, price):
+    return _msg(offset, "order_items", {"order_id": order, "order_item_id": item, "price": price})
+
+
+@pytest.mark.parametrize("cut", [1, 4, 100])
+def test_hourly_sales_are_the_same_however_the_feed_is_cut(spark, cut):
+    feed = [
+        _item(1, "early", 1, 10.005), _item(2, "moves", 1, 1.0), _order(3, "moves", 2), _item(4, "moves", 2, None),
+        _order(5, "late items", 3), _order(6, "moves", 3), _item(7, "moves", 1, 4.0), _order(8, "early", 2),
+        _item(9, "late items", 1, 7.25), _item(10, "no order", 1, 100.0), _order(11, "no items", 2), _item(12, "gone", 1, 9.0),
+        _order(13, "gone", 2), _order(14, "gone", None), _msg(15, "orders", None, op="d"), _item(16, None, 1, 5.0), _item(17, "early", None, 5.0),
+        _order(3, "moves", 2), _item(2, "moves", 1, 1.0),  # old images that come late change nothing
+    ]
+    base = run_folder(spark, "test_hourly_sales")
+    for part in range(0, len(feed), cut):
+        spark.createDataFrame(feed[part : part + cut], CHANGE_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/feed")
+        if part in (0, 8):  # stops and starts again on the same checkpoint
+            hourly_sales.start_hourly_sales(file_change_stream(spark, f"{base}/feed", 1), f"{base}/hours", f"{base}/checkpoint").awaitTermination()
+    hourly_sales.start_hourly_sales(file_change_stream(spark, f"{base}/feed", 1), f"{base}/hours", f"{base}/checkpoint").awaitTermination()
+    repeated = completed_runs(spark, f"{base}/hours")[0]  # as if a batch had come again after a failure
+    spark.read.parquet(repeated).write.parquet(f"{base}/hours/run=0-" + repeated.rpartition("/")[2].partition("-")[2])
+    found = {(r.hour_start.hour, r.orders, r.items, float(r.total_sales)) for r in hourly_sales.hourly_sales(spark, f"{base}/hours").collect()}
+    assert found == {(2, 1, 1, 10.01), (3, 2, 3, 11.25)}
