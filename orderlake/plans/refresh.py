@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import ntz_literal
 from orderlake.operators.dedup import latest_by_key, newest_first
+from orderlake.operators.incremental import high_water_mark
 from orderlake.plans import marts as M
 from orderlake.plans import staging as S
 from orderlake.schemas import BY_NAME, ORDERS, SOURCE_TABLES, STAGING_NAME
 from orderlake.session import ensure_checkpoint_dir, run_folder
 from orderlake.sources.landed import read_all_landed, read_landed
 from orderlake.sources.tables import Warehouse, new_run_id, run_concurrently, write_table
+from orderlake.sources.versioned import VersionedTable
 
 DIMENSIONS = ("dim_customers", "dim_sellers", "dim_dates", "dim_orders", "dim_products")
 FACTS = ("fact_sales", "fact_payments")
@@ -326,6 +328,61 @@ def staging_backfill_by_date(spark: SparkSession, land_dir: str) -> DataFrame:
     return write_table(backfill_orders(read_landed(spark, land_dir, ORDERS)), f"{out}/stg_orders")
 
 
+FIRST_VERSION_THROUGH = dt.date(2018, 9, 30)
+KEPT_VERSIONS = 7
+
+
+def refresh_orders(table: VersionedTable, landed: DataFrame, label: str) -> int:
+    """One daily load of staged orders as a new version of `table`, past the mark of the one before."""
+    mark = high_water_mark(table.read(), ORDERS.cursor)
+    changes = S.build(ORDERS, landed) if mark is None else S.newest_per_key(ORDERS, S.rows_past(ORDERS, landed, mark))
+    return table.upsert(changes, label)
+
+
+def version_changes(table: VersionedTable) -> DataFrame:
+    """Per version of staged orders: its load date, inserted_orders, changed_orders, total_orders and
+    delivered_orders.
+
+    Only rewritten parts are read: an order's rows there, in order of version, show when it came and
+    when it changed, and the totals add up from that."""
+    row = F.struct(*ORDERS.field_names)
+    by_order = Window.partitionBy("order_id").orderBy("version")
+    delivered = F.coalesce((F.col("order_status") == "delivered").cast("int"), F.lit(0))
+    steps = table.history().select(
+        "version",
+        F.row_number().over(by_order).alias("n"),
+        (~row.eqNullSafe(F.lag(row).over(by_order))).cast("int").alias("differs"),
+        (delivered - F.coalesce(F.lag(delivered).over(by_order), F.lit(0))).alias("delivered"),
+    )
+    new = (F.col("n") == 1).cast("int")
+    summed = steps.groupBy("version").agg(F.sum(new).alias("inserted"), F.sum(F.col("differs") * (1 - new)).alias("changed"), F.sum("delivered").alias("delivered"))
+    so_far = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)  # one row per version
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return table.labels().join(summed, "version", "left").select(
+        "version",
+        F.col("label").cast("date").alias("load_date"),
+        count("inserted").alias("inserted_orders"),
+        count("changed").alias("changed_orders"),
+        F.sum(count("inserted")).over(so_far).alias("total_orders"),
+        F.sum(count("delivered")).over(so_far).alias("delivered_orders"),
+    )
+
+
+def versioned_orders(spark: SparkSession, land_dir: str, first_through: dt.date = FIRST_VERSION_THROUGH) -> DataFrame:
+    """Keep staged orders as a versioned table: a first load through `first_through`, then one per later
+    load date.  Returns what each version changed; all but the last few versions are retired then."""
+    root = run_folder(spark, "versioned_orders")
+    landed = read_landed(spark, land_dir, ORDERS)
+    schema = S.build(ORDERS, landed).schema
+    table = VersionedTable(spark, f"{root}/stg_orders", schema, list(ORDERS.key))
+    later = landed.select("load_date").where(F.col("load_date") > F.lit(first_through)).distinct().orderBy("load_date")
+    for day in [first_through, *[row[0] for row in later.collect()]]:
+        refresh_orders(table, landed.where(F.col("load_date") <= F.lit(day)), str(day))
+    report = write_table(version_changes(table), f"{root}/changes")
+    table.retire(table.versions()[:-KEPT_VERSIONS])
+    return report
+
+
 def late_update_drift(spark: SparkSession, land_dir: str) -> DataFrame:
     """Orders whose incrementally maintained staged row differs from a full rebuild.
 

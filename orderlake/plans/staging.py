@@ -107,6 +107,15 @@ def maybe_past(table: SourceTable, mark: dt.datetime) -> Column:
     return (F.col("updated_at") > micros) | (F.col("updated_at").isNull() & (F.col("created_at") >= second))
 
 
+def rows_past(table: SourceTable, landed: DataFrame, mark: dt.datetime, strict: bool = True, payment_scale: int = 0) -> DataFrame:
+    """Typed landed rows that changed after `mark`; old rows are skipped in the scan where they can be."""
+    if "changed_at" in landed.columns:
+        landed = high_water_filter(landed, "changed_at", mark)
+    elif strict:  # other spellings of a time, which don't sort as text, are only read without it
+        landed = landed.filter(maybe_past(table, mark))
+    return high_water_filter(typed_rows(table, landed, strict, payment_scale), table.cursor, mark)
+
+
 def refresh(
     table: SourceTable | str,
     target: DataFrame | None,
@@ -125,11 +134,7 @@ def refresh(
     mark = high_water_mark(target, t.cursor)
     if mark is None:
         return build(t, landed, strict, payment_scale), None
-    if "changed_at" in landed.columns:
-        landed = high_water_filter(landed, "changed_at", mark)
-    elif strict:  # other spellings of a time, which don't sort as text, are only read without it
-        landed = landed.filter(maybe_past(t, mark))
-    rows = high_water_filter(typed_rows(t, landed, strict, payment_scale), t.cursor, mark)
+    rows = rows_past(t, landed, mark, strict, payment_scale)
     if t.mode == "upsert":
         return upsert(target, newest_per_key(t, rows), t.key), None
     new_rows = distinct_rows(rows, staged_columns(t))
