@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.times import iso_to_ntz, ntz_literal
-from orderlake.plans.refresh import build_staging
+from orderlake.plans.refresh import build_staging, write_all
 from orderlake.plans.staging import staging_ctes
 from orderlake.schemas import BY_NAME, RELATIONSHIPS, SOURCE_TABLES, STAGING_NAME, SourceTable
+from orderlake.session import run_folder
 from orderlake.sources.landed import read_all_landed
 
 # Values just below this (in absolute value, after rounding to cents) fit NUMERIC(8,2).
@@ -165,6 +166,19 @@ def check_type_bounds(landed: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def column_violations(df: DataFrame, table: SourceTable) -> DataFrame:
+    """NULLs in required columns and broken type bounds of a landed table, in one scan: check_name,
+    subject (table.column) and violations."""
+    tests = {("not_null", c.name): F.col(c.name).isNull() for c in table.columns if c.required}
+    tests |= {("type_bound", c.name): F.coalesce(bound_violation(c.name, c), F.lit(False)) for c in bounded_columns(table) if c.name in df.columns}
+    counts = df.agg(*[F.count_if(test).alias(f"{check} {name}") for (check, name), test in tests.items()])
+    rows = [
+        F.struct(F.lit(check).alias("check_name"), F.lit(f"{report_name(table)}.{name}").alias("subject"), F.col(f"{check} {name}").alias("violations"))
+        for check, name in tests
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def source_constraint_audit(landed: dict[str, DataFrame], staged: dict[str, DataFrame]) -> DataFrame:
     """One report of every constraint: check_name, subject, violations (zero rows kept).
 
@@ -184,17 +198,8 @@ def source_constraint_audit(landed: dict[str, DataFrame], staged: dict[str, Data
     fk_rows = fk_zero.join(fk, "subject", "left").select(
         F.lit("foreign_key").alias("check_name"), "subject", F.coalesce("n", F.lit(0)).cast("bigint").alias("violations")
     )
-    nn = check_not_null(landed).select(
-        F.lit("not_null").alias("check_name"),
-        F.concat_ws(".", "table_name", "column_name").alias("subject"),
-        "violations",
-    )
-    tb = check_type_bounds(landed).select(
-        F.lit("type_bound").alias("check_name"),
-        F.concat_ws(".", "table_name", "column_name").alias("subject"),
-        "violations",
-    )
-    return pk_rows.unionByName(fk_rows).unionByName(nn).unionByName(tb)
+    columns = [column_violations(landed[t.name], t) for t in SOURCE_TABLES if t.name in landed]
+    return _union([pk_rows, fk_rows, *columns])
 
 
 def apply_defaults(df: DataFrame, table: SourceTable | str, load_time: dt.datetime) -> DataFrame:
@@ -261,9 +266,11 @@ def check_type_bounds_job(spark: SparkSession, land_dir: str) -> DataFrame:
 
 
 def source_constraint_audit_job(spark: SparkSession, land_dir: str) -> DataFrame:
-    """One report of keys, references, required columns and type bounds."""
-    landed, staged = _staged_by_source(spark, land_dir)
-    return source_constraint_audit(landed, staged)
+    """One report of keys, references, required columns and type bounds.  Staging is written first, as
+    most checks read it several times."""
+    landed = read_all_landed(spark, land_dir)
+    keyed = {t.name: build_staging(spark, landed)[STAGING_NAME[t.name]] for t in SOURCE_TABLES if t.key}
+    return source_constraint_audit(landed, write_all(keyed, run_folder(spark, "source_constraint_audit")))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -24,6 +24,7 @@ from orderlake.functions.times import iso_to_ntz, micros_to_ntz
 from orderlake.functions.typing import typed
 from orderlake.operators.dedup import distinct_rows, latest_by_key, newest_first
 from orderlake.operators.incremental import high_water_filter, high_water_mark, upsert
+from orderlake.operators.variant import read_field
 from orderlake.schemas import (
     BY_NAME,
     CATEGORY_TRANSLATION,
@@ -36,7 +37,6 @@ from orderlake.schemas import (
     PRODUCTS,
     SELLERS,
     STAGING_NAME,
-    WIRE_TYPES,
     SourceTable,
 )
 from orderlake.session import run_folder
@@ -446,11 +446,7 @@ def wire_from_raw(table: SourceTable | str, raw: DataFrame, strict: bool = True)
     becomes NULL.
     """
     t = BY_NAME[table] if isinstance(table, str) else table
-    getter = F.variant_get if strict else F.try_variant_get
-    cols = [
-        getter(F.col("v"), "$['" + c.name.replace("'", "\\'") + "']", WIRE_TYPES[c.wire].simpleString()).alias(c.name)
-        for c in t.columns
-    ]
+    cols = [read_field(F.col("v"), c.name, c.wire, strict).alias(c.name) for c in t.columns]
     return raw.select(*cols, *[c for c in ("_offset", "load_date", "changed_at") if c in raw.columns])
 
 

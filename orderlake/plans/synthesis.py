@@ -273,6 +273,14 @@ def synthesize(spark: SparkSession, customers: DataFrame, items: DataFrame, seed
     return {"orders": kept_orders, "order_items": gen_items, "order_payments": synth_payments(gen_items, seed)}
 
 
+def written_profiles(spark: SparkSession, land_dir: str, out: str) -> dict[str, DataFrame]:
+    """What synthetic orders are drawn from, each written once: customers, catalog (products per
+    seller) and ranges (of prices)."""
+    items = staged(spark, land_dir, "order_items")
+    profiles = {"customers": customer_key_pool(staged(spark, land_dir, "customers")), "catalog": seller_products(items), "ranges": product_price_ranges(items)}
+    return run_concurrently({name: (lambda df=df, name=name: write_table(df, f"{out}/profiles/{name}")) for name, df in profiles.items()})
+
+
 def order_synthesis(spark: SparkSession, land_dir: str, seed: int = SEED) -> DataFrame:
     """Grow the order data set from its profiles, write the three synthetic tables, and report
     table_name, rows, and whether each table passes the source constraints.
@@ -280,15 +288,8 @@ def order_synthesis(spark: SparkSession, land_dir: str, seed: int = SEED) -> Dat
     The profiles are written first, then the items; the kept orders and the payments are derived
     from the written items, so no step runs twice.
     """
-    customers = staged(spark, land_dir, "customers")
-    items = staged(spark, land_dir, "order_items")
     out = run_folder(spark, "order_synthesis")
-    profiles = {
-        "customers": customer_key_pool(customers),
-        "catalog": seller_products(items),
-        "ranges": product_price_ranges(items),
-    }
-    profiles = run_concurrently({name: (lambda df=df, name=name: write_table(df, f"{out}/profiles/{name}")) for name, df in profiles.items()})
+    profiles = written_profiles(spark, land_dir, out)
     pool, catalog = profiles["customers"], profiles["catalog"]
     orders = synth_orders(pool, pool.count(), seed)
     gen_items = write_table(
@@ -362,9 +363,9 @@ def synth_orders_job(spark: SparkSession, land_dir: str, seed: int = SEED) -> Da
 
 def synth_order_items_job(spark: SparkSession, land_dir: str, seed: int = SEED) -> DataFrame:
     """Items of the synthetic orders."""
-    items = staged(spark, land_dir, "order_items")
-    orders = synth_orders_job(spark, land_dir, seed)
-    return synth_order_items(orders, seller_key_pool(items), seller_products(items), product_price_ranges(items), seed)
+    profiles = written_profiles(spark, land_dir, run_folder(spark, "synth_order_items"))
+    orders = synth_orders(profiles["customers"], profiles["customers"].count(), seed)
+    return synth_order_items(orders, seller_key_pool(profiles["catalog"]), profiles["catalog"], profiles["ranges"], seed)
 
 
 def synth_payments_job(spark: SparkSession, land_dir: str, seed: int = SEED) -> DataFrame:

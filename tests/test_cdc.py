@@ -93,3 +93,11 @@ def test_encoding_staged_rows_then_staging_them_again_round_trips(spark, odd_dir
         wire = cdc.images(events).select(*cdc.image_columns(t), F.col("kafka_offset").alias("_offset"))
         again = staging.build(t, wire)
         assert again.exceptAll(staged).count() == 0 and staged.exceptAll(again).count() == 0, name
+
+
+def test_numbers_read_as_integers_are_rounded(spark):
+    from orderlake.operators.variant import read_field
+
+    values = ["2.5", "-2.5", "7", '"8.5"', "null", '"x"', "99999999999"]
+    v = spark.createDataFrame([(f'{{"n": {value}}}',) for value in values], "j string").select(F.parse_json("j").alias("v"))
+    assert [row[0] for row in v.select(read_field(F.col("v"), "n", "int", strict=False)).collect()] == [3, -3, 7, 9, None, None, None]

@@ -115,3 +115,8 @@ def test_the_check_catches_a_global_window_over_raw_rows(spark, sf_small):
     naive = products.withColumn("r", F.percent_rank().over(Window.orderBy("product_weight_g")))
     exchanges = _single_partition_exchanges(_physical(naive), [])
     assert exchanges and not all(all(_reduced_before_scan(k) for k in _children(ex)) for ex in exchanges)
+
+
+def test_jobs_write_first_what_they_read_often(spark, sf_small):
+    assert _physical(quality.source_constraint_audit_job(spark, sf_small)).toString().count("FileScan") <= 28
+    assert not any("land_" in path for path in synthesis.synth_order_items_job(spark, sf_small).inputFiles())
