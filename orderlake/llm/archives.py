@@ -30,8 +30,8 @@ def _header(name: str, value: Column) -> Column:
 
 
 def _record_id(page: Column) -> Column:
-    """A name-based UUID, so that a revisit can name its original without a lookup."""
-    h = F.md5(page.cast("string").cast("binary"))
+    """A UUID named by page and payload, so that a revisit can name its original without a lookup."""
+    h = F.md5(F.concat_ws(":", page.cast("string"), F.col("digest")).cast("binary"))
     return F.concat_ws("-", *(F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
 
 
@@ -48,7 +48,7 @@ def with_originals(pages: DataFrame) -> DataFrame:
         .drop("n")
     )
     return pages.join(saved(originals, "repeated-payloads"), "digest", "left").withColumn(
-        "original", F.when(F.col("original") != F.col("page_id"), F.col("original"))
+        "original", F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
     )
 
 
@@ -56,8 +56,8 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> None:
     """Write one record per row of `pages` (page_id, url, html) as WARC files in a new folder.
 
     `date` (such as 2024-01-31T00:00:00Z) is stamped on the records.  A null html is an empty
-    payload and a null url leaves its header out.  Rows must differ in page_id, which may not be
-    null.  Other columns are ignored.
+    payload and a null url leaves its header out.  Rows may repeat a
+    page_id or have none.  Other columns are ignored.
     """
     pages = with_originals(pages)
     revisit = F.col("original").isNotNull()
@@ -124,7 +124,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     if headers["warc-type"] == "response":
                         payload = block[bytes(block[:4096]).index(b"\r\n\r\n") + 4 :]
                         size, digest = len(payload), hashlib.sha1(payload).hexdigest()
-                    rows.append((int(headers["x-page-id"]), headers.get("warc-target-uri"), headers["warc-type"], headers["warc-record-id"], headers.get("warc-refers-to"), size, digest))
+                    rows.append((headers.get("x-page-id") and int(headers["x-page-id"]), headers.get("warc-target-uri"), headers["warc-type"], headers["warc-record-id"], headers.get("warc-refers-to"), size, digest))
                 columns = zip(*rows) if rows else [[]] * len(kinds)
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, (_, kind) in zip(columns, kinds)], [name for name, _ in kinds])
 
@@ -133,7 +133,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     revisits = found.where("record_type = 'revisit'").select("page_id", "url", "record_type", "refers")
     originals = found.where("record_type = 'response'").select(
         F.col("record_id").alias("refers"), F.col("page_id").alias("refers_to"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest")
-    )
+    ).distinct()  # equal rows have equal records
     columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     whole = found.where("record_type != 'revisit'").withColumnsRenamed({"size": "payload_bytes", "digest": "payload_digest"})
     return whole.withColumn("refers_to", F.lit(None).cast("long")).select(columns).union(revisits.join(originals, "refers", "left").select(columns))

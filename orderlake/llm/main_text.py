@@ -15,6 +15,7 @@ import functools
 import html
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,10 @@ TRAINING_PAGES = 800
 PATH, WORDS, HIDDEN = 96, 32, 24
 EPOCHS, BATCH, STEP = 6, 32, 0.01
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|iframe|svg|math|textarea|select|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
-    re.S | re.I,
-)
+MARKUP = re.compile(r"<(?:(?P<comment>!--)|[!?]|(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*))")
+STOP = re.compile(r">|=\s*([\"'])")  # ends a tag, or begins a quoted value
+# Tags whose content is no text of the page.
+RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in "script style template noscript iframe svg math textarea select title".split()}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Tags that don't end a block of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -47,6 +45,33 @@ OTHER_BEFORE = ["nav", "header", "ul menu", "div navbar", "div breadcrumbs", "di
 OTHER_AFTER = ["footer", "aside", "div sidebar", "div comments", "section comments", "ol comment-list", "div comment", "div related", "div share", "div ad", "form newsletter", "div footer", "div promo", "div disclaimer"]
 
 
+def markup(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Every piece of markup in order: where it begins and ends, its tag ("" for comments and the like),
+    whether it closes the tag, and the tag's attributes.
+
+    The page is read forward once, however broken it is.  A quote that is never closed ends with its
+    tag, and a tag without an end takes the rest of the page."""
+    last = {quote: page.rfind(quote) for quote in "\"'"}
+    at, size = 0, len(page)
+    while m := MARKUP.search(page, at):
+        if m["comment"]:
+            end = page.find("-->", m.end())
+            at = end + 3 if end >= 0 else size
+            yield m.start(), at, "", False, ""
+            continue
+        end = m.end()
+        while (stop := STOP.search(page, end)) and stop[1] and last[stop[1]] >= stop.end():
+            end = page.find(stop[1], stop.end()) + 1
+        end = page.find(">", stop.start()) if stop else -1
+        at = end + 1 if end >= 0 else size
+        tag = (m["tag"] or "").lower()
+        rest = page[m.end() : end] if end >= 0 else ""
+        if tag in RAW and not m["close"]:
+            closed = RAW[tag].search(page, at)
+            at, tag = closed.end() if closed else size, ""
+        yield m.start(), at, tag, bool(m["close"]), rest
+
+
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     """Tag path (tags and their class, id and role names), text and share of linked text of every
     block of text in page order."""
@@ -64,26 +89,25 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         text.append(piece)
         linked += len(piece) if links else 0
 
-    for m in MARKUP.finditer(page):
-        read(page[at : m.start()])
-        at = m.end()
-        tag = (m["tag"] or "").lower()
+    for begin, end, tag, closes, rest in markup(page):
+        read(page[at:begin])
+        at = end
         if tag == "a":
-            links = 0 if m["close"] else 1
+            links = 0 if closes else 1
         if tag == "br":
             text.append(" ")
         if not tag or tag in INLINE:
             continue
         close()
-        if m["close"]:
+        if closes:
             for i in range(len(path) - 1, -1, -1):
                 if path[i][0] == tag:
                     del path[i:]
                     break
-        elif tag not in VOID and not m["rest"].endswith("/"):
+        elif tag not in VOID and not rest.endswith("/"):
             if tag in ("p", "li") and path and path[-1][0] == tag:
                 path.pop()
-            named = " ".join("".join(x) for x in NAMES.findall(m["rest"])).lower() if "=" in m["rest"] else ""
+            named = " ".join("".join(x) for x in NAMES.findall(rest)).lower() if "=" in rest else ""
             path.append((tag, *named.split()))
     read(page[at:])
     close()

@@ -17,19 +17,23 @@ SMOOTHING = 0.5  # without given weights, a source's share is its size to this p
 
 
 def _steps(rate: Column) -> Column:
-    """The cumulative Poisson distribution: the chance of at most 0, 1, 2, ... copies."""
-    start = F.struct((-rate).alias("log"), F.array(F.exp(-rate)).alias("sums"))
+    """The cumulative Poisson distribution around its mean: `least`, a number of copies that hardly any
+    document stays below, and `steps`, the chances of at most so many copies, one more, and so on."""
+    wide = 12 * F.sqrt(rate) + 20
+    least = F.greatest(F.lit(0), F.floor(rate - wide)).cast("int")
+    before = F.aggregate(F.slice(F.sequence(F.lit(0), least), 2, F.greatest(least, F.lit(1))), -rate, lambda log, k: log + F.log(rate / k))
+    start = F.struct(before.alias("log"), F.array(F.exp(before)).alias("sums"))
 
     def more(done: Column, k: Column) -> Column:
         log = done["log"] + F.log(rate / k)
         return F.struct(log.alias("log"), F.concat(done["sums"], F.array(F.element_at(done["sums"], -1) + F.exp(log))).alias("sums"))
 
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    return F.aggregate(F.sequence(F.lit(1), last), start, more, lambda done: done["sums"])
+    steps = F.aggregate(F.sequence(least + 1, F.ceil(rate + wide).cast("int")), start, more, lambda done: done["sums"])
+    return F.when(rate.isNotNull(), F.struct(least.alias("least"), steps.alias("steps")))
 
 
 def repetition_rates(documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """source and steps (see `_steps`) for a mix as long as the corpus, measured in characters."""
+    """source and copies (see `_steps`) for a mix as long as the corpus, measured in characters."""
     sizes = documents.groupBy("source").agg(F.sum(F.greatest(F.length("text"), F.lit(1))).cast("double").alias("size"))
     if weights is None:
         sizes = sizes.withColumn("weight", F.pow("size", F.lit(SMOOTHING)))
@@ -39,7 +43,7 @@ def repetition_rates(documents: DataFrame, weights: dict[str, float] | None = No
     sizes = saved(sizes.fillna(1.0, ["size"]), "source-sizes")
     total = sizes.agg(F.sum("size").alias("all"), F.sum("weight").alias("weights"))
     rate = F.when(F.col("weight") > 0, F.col("weight") / F.col("weights") * F.col("all") / F.col("size"))
-    return saved(sizes.crossJoin(total).select("source", _steps(rate).alias("steps")), "repetition-rates")
+    return saved(sizes.crossJoin(total).select("source", _steps(rate).alias("copies")), "repetition-rates")
 
 
 def mixed(documents: DataFrame, weights: dict[str, float] | None = None, seed: int = 1) -> DataFrame:
@@ -52,9 +56,9 @@ def mixed(documents: DataFrame, weights: dict[str, float] | None = None, seed: i
     doc_id and text are repeated alike.
     """
     columns = [c for c in documents.columns if c != "copy"]
-    rates = repetition_rates(documents, weights).select(F.col("source").alias("_source"), "steps")
+    rates = repetition_rates(documents, weights).select(F.col("source").alias("_source"), F.col("copies").alias("_rate"))
     draw = (F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND((1 << 53) - 1) + 0.5) / float(1 << 53)
-    copies = F.size(F.filter("steps", lambda step: step < F.col("_draw")))
+    copies = F.col("_rate.least") + F.size(F.filter("_rate.steps", lambda step: step < F.col("_draw")))
     return (
         documents.select(*columns, draw.alias("_draw"))
         .join(rates, F.col("source").eqNullSafe(F.col("_source")))

@@ -77,10 +77,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Returns query_id, rank (from 1, ties to the smaller vec_id), vec_id and score (the distance).
     Vectors that are null, zero or hold a null or non-finite component take no part, and only
-    vectors of the same length are compared.  Ids may not be null or repeat.  Other columns are
-    ignored.
+    vectors of the same length are compared.  Neither do rows without vec_id.  An id that repeats stands
+    for all its vectors, with the distance of the nearest.  Other columns are ignored.
     """
-    usable = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x != 0)")
+    usable = F.expr("vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x != 0)")
     rows, asked = (df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable) for df in (vectors, queries))
     # of equal vectors only the k + 1 smallest ids can be among the nearest k of anything
     equal = Window.partitionBy("embedding").orderBy("vec_id")
@@ -101,6 +101,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     keys = ["length", "block", "part"]
     found = rows.groupBy(keys).cogroup(asked.groupBy(keys)).applyInArrow(look, "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import math
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import archives, chat, main_text, quality
 from orderlake.llm.components import components
-from orderlake.llm.mixing import mixed
+from orderlake.llm.mixing import _steps, mixed
 from orderlake.llm.neighbours import nearest
 from orderlake.llm.similar_texts import one_of_each
 from tests.llm.made_up import documents, odd_texts, prose
@@ -51,6 +52,21 @@ def test_mix_reaches_its_weights(spark):
     order = [row.doc_id for row in default.collect()]
     assert abs(np.corrcoef(order, range(len(order)))[0, 1]) < 0.05
     assert mixed(docs.where("false")).count() == 0
+    named = docs.limit(50).selectExpr("doc_id", "text", "source", "1 as steps", "2 as least", "3 as copies")
+    assert mixed(named).columns == [*named.columns, "copy"] and mixed(named).count()
+
+
+def test_copies_follow_the_poisson_distribution(spark):
+    rates = [0.01, 1.0, 7.5, 300.0, 40_000.0]
+    table = spark.createDataFrame([(r,) for r in [*rates, None]], "rate double").select("rate", _steps(F.col("rate")).alias("own")).collect()
+    for rate, own in table[:-1]:
+        chance, total = -rate, 0.0  # in logarithms
+        for k in range(own.least + len(own.steps)):
+            chance += math.log(rate / k) if k else 0.0
+            total += math.exp(chance)
+            assert k < own.least or own.steps[k - own.least] == pytest.approx(total, abs=1e-9)
+        assert total == pytest.approx(1) and len(own.steps) < 50 + 25 * math.sqrt(rate)
+    assert table[-1].own is None
 
 
 def test_nearest_vectors(spark):
@@ -72,6 +88,8 @@ def test_nearest_vectors(spark):
     assert hits >= 0.95 * 300 and [j for j, _ in found[7]] == list(range(100, 110))
     assert found[1506] == [(1507, 0.5)] and set(found) == {*range(7, 1500, 50), 1506, 1507}
     assert nearest(rows.where("false"), rows).count() == 0
+    odd = spark.createDataFrame([(None, [1.0, 2.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 3.0]), (2, [1.0, 9.0]), (3, [5.0, 2.0])], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, nearest(odd, odd.where("vec_id = 1 or vec_id is null")).collect())) == [(1, 1, 2, 1.0), (1, 2, 3, 4.0)]
 
 
 def test_archives_return_every_payload(spark, tmp_path):
@@ -87,6 +105,29 @@ def test_archives_return_every_payload(spark, tmp_path):
     assert {i: row.refers_to for i, row in rows.items() if row.record_type == "revisit"} == {1: 3, 2: 3}
 
 
+def test_archives_take_repeated_and_missing_ids(spark, tmp_path):
+    long, other = "x" * 2000, "y" * 2000
+    pages = [(1, "u", long), (1, "u", long), (2, "u", long), (2, "u", other), (None, "u", long), (None, "u", "short"), (None, "v", other)]
+    archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/out", "2024-01-01T00:00:00Z")
+    found = archives.read_archives(spark, f"{tmp_path}/out").select("page_id", "url", "payload_digest", "refers_to").collect()
+    digest = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    refers = [2, 2, None, None, 2, None, 2]
+    assert sorted(map(str, map(tuple, found))) == sorted(str((i, url, digest(text), to)) for (i, url, text), to in zip(pages, refers))
+    archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/none", "2024-01-01T00:00:00Z")
+    assert archives.read_archives(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_broken_markup_is_read_forward_once():
+    text = lambda page: [block[1] for block in main_text.blocks(page)]
+    assert text('one <a href="x>bad two') == ["one bad two"]
+    assert text("<p title=it's>Don't</p><p class='a>b' id=\"<p>\">next</p>") == ["Don't", "next"]
+    assert text("a < b<br/>c <!-- <p> --> d<SCRIPT>x<y</script >e<p") == ["a < b c de"]
+    began = time.perf_counter()
+    for piece in ("<script ", "<a b=\"", "<a b='\"", "<a<", "<!--", "<p title='", "=  "):
+        main_text.blocks(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - began < 7
+
+
 def test_main_text_of_unknown_layouts(spark):
     # made-up pages; the last layout names no article and appears in no training page
     story = lambda i: "".join(f"<p>{prose(10 * i + j, 30)} &amp; {j}</p>" for j in range(4))
