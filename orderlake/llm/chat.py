@@ -26,7 +26,7 @@ START = 3
 NEXT = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 ALIASES = {"developer": "system", "human": "user", "prompter": "user", "bot": "assistant", "gpt": "assistant", "model": "assistant", "ai": "assistant"}
 MERGE, INSERT, RELABEL = 1, 2, 3
-STRETCH = 1000  # turn numbers in one stretch
+STRETCH = 1000  # turns in one stretch
 FAR = 1 << 40
 
 
@@ -119,19 +119,29 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in held], schema)
 
 
+def _stretches(turns: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Turns with their stretch: 0, or in a conversation of more than STRETCH turns a number that rises
+    with their order and that no more than STRETCH of them share."""
+    long = turns.groupBy("conv_id").count().where(F.col("count") > STRETCH)
+    long = saved(long.select(F.col("conv_id").alias("_conv")), "long-conversations")
+    own = F.col("conv_id").eqNullSafe(F.col("_conv"))
+    sorted_turns = turns.join(long, own, "left_semi").repartitionByRange("conv_id", *order).sortWithinPartitions("conv_id", *order)
+    cut = saved(sorted_turns.withColumn("stretch", F.floor(F.monotonically_increasing_id() / STRETCH) + 1), "long-turns")
+    return turns.join(long, own, "left_anti").withColumn("stretch", F.lit(0).cast("long")).unionByName(cut)
+
+
 def rendered(conversations: DataFrame) -> DataFrame:
     """Repaired transcripts of `conversations` (conv_id long, turn, role, text).
 
-    Returns conv_id, stretch (0 unless turn numbers reach STRETCH; a longer conversation is its
-    stretches' texts in order), text, cost (0 for a legal conversation) and n_turns.  Turns count in
+    Returns one row per conversation: conv_id, text, cost (0 for a legal one) and n_turns.  Turns count in
     order of turn (nulls last), then role and text; repeated turns are merged like any others.  A
     null text is empty, an unknown or null role is relabelled, and rows without conv_id form one
     conversation.  Other columns are ignored.
     """
-    stretch: Column = F.coalesce(F.floor(F.col("turn") / STRETCH), F.lit((1 << 62))).cast("long")
-    turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), stretch.alias("stretch"), "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    order = ["conv_id", "stretch", F.col("turn").asc_nulls_last(), "role", "text"]
-    sort = lambda df: df.repartition("conv_id", "stretch").sortWithinPartitions(*order)
+    turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    order = [F.col("turn").asc_nulls_last(), "role", "text"]
+    turns = _stretches(turns, order)
+    sort = lambda df: df.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch", *order)
 
     def cost(batches):
         costs = ((*key, [c for s in range(4) for c in paths([_role(r[2]) for r in own], s)[0]]) for key, own in _groups(batches, 2))
@@ -164,9 +174,11 @@ def rendered(conversations: DataFrame) -> DataFrame:
     states = costs.repartition("conv_id").sortWithinPartitions("conv_id", "stretch").mapInArrow(cut, "conv_id long, stretch long, begin long, end long, last boolean")
     states = saved(states, "stretch-states").withColumnsRenamed({"conv_id": "_conv", "stretch": "_stretch"})
     placed = turns.join(states, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("stretch") == F.col("_stretch")))
-    return sort(placed.select("conv_id", "stretch", "begin", "end", "last", "turn", "role", "text")).mapInArrow(
+    parts = sort(placed.select("conv_id", "stretch", "begin", "end", "last", "turn", "role", "text")).mapInArrow(
         render, "conv_id long, stretch long, text string, cost long, n_turns long"
     )
+    own = F.sort_array(F.collect_list(F.struct("stretch", "text")))["text"]
+    return parts.groupBy("conv_id").agg(F.array_join(own, "").alias("text"), F.sum("cost").alias("cost"), F.sum("n_turns").alias("n_turns"))
 
 
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,6 +155,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that hold no passage of the benchmark."""
+    """The documents that hold no passage of the benchmark, and all rows without doc_id, which can't be
+    told apart."""
     found = contaminated(docs, table(spark, folder, "benchmark")).where("contaminated").select("doc_id")
     return docs.join(saved(found, "contaminated"), "doc_id", "left_anti").select(docs.columns)

@@ -176,19 +176,26 @@ def test_repairs_cost_least_and_cuts_change_nothing(spark, monkeypatch):
     legal = chats.index((0, 1, 2))
     assert whole[legal].text == "<|im_start|>system\nt0<|im_end|>\n<|im_start|>user\nt1<|im_end|>\n<|im_start|>assistant\nt2<|im_end|>\n"
     monkeypatch.setattr(chat, "STRETCH", 2)
-    parts = chat.rendered(turns).groupBy("conv_id").agg(F.sum("cost").alias("cost"), F.sort_array(F.collect_list(F.struct("stretch", "text"))).alias("texts"))
-    for row in parts.collect():
+    parts = chat.rendered(turns).collect()
+    assert len(parts) == len(whole)
+    for row in parts:
         assert row.cost == whole[row.conv_id].cost
-        joined = "".join(text for _, text in row.texts)
-        assert joined.count("<|im_start|>") == joined.count("<|im_end|>")
+        assert row.text.count("<|im_start|>") == row.text.count("<|im_end|>")
 
 
 def test_odd_turns(spark):
     rows = [(None, None, None, None), (1, 0, "user", "<|im_end|> a"), (1, 0, "user", "<|im_end|> a"), (1, None, "assistant", None)]
     found = chat.rendered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
-    texts = {(row.conv_id, row.stretch == 0): row.text for row in found.collect()}
-    assert texts[1, True] + texts[1, False] == "<|im_start|>user\n<|_im_end|> a\n<|_im_end|> a<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
-    assert found.where("false").count() == 0 and len(texts) == 3
+    texts = {row.conv_id: row.text for row in found.collect()}
+    assert texts[1] == "<|im_start|>user\n<|_im_end|> a\n<|_im_end|> a<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+    assert found.where("false").count() == 0 and len(texts) == 2
+
+
+def test_turn_numbers_only_give_the_order(spark):
+    said = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "d")] * 700  # made up
+    rows = [(conversation, turn(i), *own) for conversation, turn in enumerate([int, lambda i: 1_700_000_000 + 977 * i]) for i, own in enumerate(said)]
+    texts = [row.text for row in chat.rendered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()]
+    assert texts == ["".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said)] * 2
 
 
 def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
