@@ -266,10 +266,12 @@ def check_type_bounds_job(spark: SparkSession, land_dir: str) -> DataFrame:
 
 
 def source_constraint_audit_job(spark: SparkSession, land_dir: str) -> DataFrame:
-    """One report of keys, references, required columns and type bounds.  Staging is written first, as
-    most checks read it several times."""
+    """One report of keys, references, required columns and type bounds.  The keys of staging are written
+    first, as most checks read them several times."""
     landed = read_all_landed(spark, land_dir)
-    keyed = {t.name: build_staging(spark, landed)[STAGING_NAME[t.name]] for t in SOURCE_TABLES if t.key}
+    staged = build_staging(spark, landed)
+    keys = {t.name: list(dict.fromkeys([*t.key, *(column for column, _, _ in t.foreign_keys)])) for t in SOURCE_TABLES if t.key}
+    keyed = {name: staged[STAGING_NAME[name]].select(*columns) for name, columns in keys.items()}
     return source_constraint_audit(landed, write_all(keyed, run_folder(spark, "source_constraint_audit")))
 
 
