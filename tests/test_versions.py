@@ -63,3 +63,20 @@ def test_upserts_touch_few_buckets_and_retiring_keeps_what_is_used(spark):
     assert [exists(p) for p in folders[3].values() if p not in folders[4].values()] == [False]
     assert all(map(exists, folders[4].values()))
     assert table.upsert(spark.createDataFrame([(1, "d")], schema), "x") == 5 and table.read().where(F.col("v") == "d").count() == 1
+
+
+def test_a_large_bucket_is_rewritten_only_after_many_changes(spark):
+    schema = spark.createDataFrame([], "k int, v string").schema
+    table = VersionedTable(spark, run_folder(spark, "test_versions"), schema, ["k"], buckets=1)
+    rows = lambda low, high, v: spark.range(low, high).selectExpr("cast(id as int) as k", f"concat('{v}', sha2(cast(id as string), 256)) as v")
+    found = lambda version=None: {r.k: r.v[0] for r in table.read(version).collect()}
+    table.upsert(rows(0, 20_000, "a"), "1")
+    table.upsert(rows(5, 6, "b"), "2")
+    table.upsert(rows(6, 7, "c"), "3")
+    assert table.folders(1)[0] == table.folders(3)[0]
+    after = dict.fromkeys(range(20_000), "a") | {5: "b"}
+    assert found(2) == after and found() == after | {6: "c"} and table.stored().count() == 20_002
+    table.upsert(rows(6, 9_000, "d"), "4")
+    assert list(table.folders(4)) == [0] != list(table.folders(3)) and found() == after | dict.fromkeys(range(6, 9_000), "d")
+    assert {r.version for r in table.history().where("k = 6").collect()} == {1, 3, 4}
+    assert table.retire([1, 2, 3]) == [] and found() == after | dict.fromkeys(range(6, 9_000), "d")
