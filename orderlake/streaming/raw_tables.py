@@ -19,7 +19,7 @@ from orderlake.plans.staging import cursor_of, wire_from_raw
 from orderlake.schemas import BY_NAME, SOURCE_TABLES, SourceTable
 from orderlake.sources.landed import landed_path
 from orderlake.sources.landing import landing_schema
-from orderlake.sources.tables import path_exists
+from orderlake.sources.tables import CODEC, path_exists
 from orderlake.streaming.autoload import raw_rows
 from orderlake.streaming.feed import watch_path
 
@@ -50,7 +50,7 @@ def load_raw(spark: SparkSession, raw_root: str, land_dir: str, landing_root: st
             changed = cursor_of(table) if table.cursor else F.lit(None).cast("timestamp_ntz")
             landed = F.col("load_date") if "load_date" in stream.columns else F.lit(None).cast("date")
             rows = raw_rows(stream.withColumns({"changed_at": changed, "load_date": landed}), table, keep=("_offset", "load_date", "changed_at"))
-            writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{raw_root}/_checkpoints/{table.name}/{log}")
+            writer = rows.writeStream.format("parquet").option("compression", CODEC).option("checkpointLocation", f"{raw_root}/_checkpoints/{table.name}/{log}")
             queries.append(writer.trigger(availableNow=True).start(f"{raw_root}/{table.name}/{log}"))
     for query in queries:
         query.awaitTermination()

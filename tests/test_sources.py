@@ -14,6 +14,7 @@ from orderlake.session import run_folder
 from orderlake.sources.landed import read_landed
 from orderlake.sources.landing import landing_inventory, landing_sink
 from orderlake.sources.seed import load_seed
+from orderlake.sources.tables import write_table
 from orderlake.streaming import landing
 
 
@@ -68,3 +69,13 @@ def test_a_retried_batch_rewrites_only_its_own_files(spark):
     landing.land_batch(batch.filter(F.col("kafka_offset") >= 6), 1, root)
     counts = {r[0]: r[1] for r in landing.landed_counts(spark, root).collect()}
     assert counts == {"order_items": 12}
+
+
+def _bytes(folder):
+    return sum(os.path.getsize(os.path.join(top, f)) for top, _, files in os.walk(folder.removeprefix("file:")) for f in files if f.endswith(".parquet"))
+
+
+def test_tables_take_half_the_space_of_hexadecimal_ids(spark):
+    path = f"{run_folder(spark, 'test_tables')}/ids"
+    write_table(spark.range(0, 20_000, 1, 1).selectExpr("md5(cast(id as string)) as id"), path)
+    assert _bytes(path) < 0.7 * 32 * 20_000
