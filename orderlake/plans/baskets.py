@@ -11,6 +11,7 @@ from orderlake.sources.landed import read_landed
 from orderlake.sources.tables import write_table
 
 MIN_BASKETS = 3
+TREE_BASKETS = 20_000  # for each task, so that its tree doesn't grow with the number of orders
 
 
 def bought_together(items: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
@@ -33,6 +34,8 @@ def bought_together(items: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFra
     n = baskets.count()
     if n < min_baskets:
         return spark.createDataFrame([], "products array<string>, baskets bigint, lift double")
+    # as many groups of products, and so trees, as partitions
+    baskets = baskets.repartition(max(spark.sparkContext.defaultParallelism, -(-n // TREE_BASKETS)))
     sets = FPGrowth(itemsCol="items", minSupport=(min_baskets - 0.5) / n, minConfidence=1.0).fit(baskets).freqItemsets
     sets = sets.where("size(items) > 1").select(F.array_sort("items").alias("products"), F.col("freq").alias("baskets"))
     return (

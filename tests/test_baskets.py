@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from orderlake.plans import baskets
 from orderlake.plans.baskets import bought_together
 from orderlake.sources.landed import read_landed
 
@@ -42,6 +43,16 @@ def test_sets_match_a_full_count(spark):
     assert _found(bought_together(table.limit(0))) == _found(bought_together(table.where("order_id = 'o1'"))) == {}
 
 
+def test_more_orders_make_more_trees_and_not_larger_ones(spark, monkeypatch):
+    groups = []
+    fit = baskets.FPGrowth.fit
+    monkeypatch.setattr(baskets.FPGrowth, "fit", lambda self, df: groups.append(df.rdd.getNumPartitions()) or fit(self, df))
+    monkeypatch.setattr(baskets, "TREE_BASKETS", 5)
+    rows = [(f"o{i}", p) for i in range(400) for p in (f"p{i % 7}", f"q{i % 5}")]
+    found = _found(bought_together(spark.createDataFrame(rows, "order_id string, product_id string")))
+    assert groups == [80] and found == _counted(rows, 3)
+
+
 def test_landed_items(spark, sf_mid):
     items = read_landed(spark, sf_mid, "order_items")
     rows = [tuple(row) for row in items.select("order_id", "product_id").collect()]
