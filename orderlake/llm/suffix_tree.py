@@ -31,6 +31,7 @@ SIGNIFICANCE = 20.0  # and those nats times its count, so that chance alone rare
 DISCOUNT = 0.5  # taken from each count in a state, for successors without an entry
 HELD_SHARE = 5e-7  # sequences that make up this share of the corpus are held by every task
 BITS = 1 << 27  # in the bitmaps of sequences
+COUNTED = 8 << 20  # bytes of text counted at once: the more, the fewer rows are shuffled
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 
 
@@ -83,7 +84,7 @@ def _named(counts: DataFrame) -> DataFrame:
 
 def _short(batches):
     """Single words and pairs."""
-    for batch in chunks(batches, "text"):
+    for batch in chunks(batches, "text", COUNTED):
         tokens, first = _tokens(batch.column("text"))
         yield _tallied(1, np.zeros(len(tokens), np.uint64), tokens)
         _, at, context, suffix, _ = next(_sequences(tokens, first))
@@ -97,7 +98,7 @@ def _long(corpus: DataFrame, pairs: DataFrame) -> DataFrame:
     common, repeated = (share(bitmap(pairs.where(F.col("n") >= least), "gram", BITS)) for least in (CONTEXT_COUNT, 2))
 
     def run(batches):
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", COUNTED):
             tokens, first = _tokens(batch.column("text"))
             for length, at, context, suffix, whole in _sequences(tokens, first):
                 if length == 2:

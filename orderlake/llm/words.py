@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACED, PLAIN = "spaced", "plain"
-CHUNK_BYTES = 8 << 20  # text handled at once, so that a task's memory doesn't follow its input
+CHUNK_BYTES = 2 << 20  # text handled at once, so that a task's memory doesn't follow its input
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
