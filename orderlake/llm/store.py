@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import run_folder
-from orderlake.sources.tables import write_table
+from orderlake.sources.tables import _fs, write_table
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -16,5 +19,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, run_folder(df.sparkSession, f"llm/{name}"))
 
 
+@contextmanager
+def saved_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like `saved`, but the table is deleted when the block ends."""
+    path = run_folder(df.sparkSession, f"llm/{name}")  # a new folder that no one else knows
+    written = write_table(df, path)
+    try:
+        yield written
+    finally:
+        fs, folder, _ = _fs(df.sparkSession, path)
+        fs.delete(folder, True)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -9,20 +9,25 @@ times is tested, and any successor that a context has twice gets a probability o
 successors share what is left in proportion to the shorter context.  So the tree grows with the
 corpus.  It is a table: each word sequence has one weight, and the score of a text is the sum of
 the weights of all sequences in it.  Tasks hold the most common sequences; the others are joined.
+
+Nearly every place in a text has sequences of its own, so they are many times the text.  They are
+dealt by their hash into parts and travel packed, one row for each part of a batch of texts.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.bitmap import bitmap, holds
-from orderlake.llm.store import saved, table
-from orderlake.llm.words import SPACED, chunks, hashed_words, mix
+from orderlake.llm.store import saved, saved_meanwhile, table
+from orderlake.llm.words import SPACED, chunks, hashed_words, mix, text_bytes
 
 DEPTH = 3
 CONTEXT_COUNT = 20
@@ -31,7 +36,8 @@ SIGNIFICANCE = 20.0  # and those nats times its count, so that chance alone rare
 DISCOUNT = 0.5  # taken from each count in a state, for successors without an entry
 HELD_SHARE = 5e-7  # sequences that make up this share of the corpus are held by every task
 BITS = 1 << 27  # in the bitmaps of sequences
-COUNTED = 8 << 20  # bytes of text counted at once: the more, the fewer rows are shuffled
+COUNTED = 4 << 20  # bytes of text counted at once: the more, the less is shuffled
+PART_BYTES = 16 << 20  # of text for each part of the sequences, so that a part fits in a task
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 
 
@@ -47,118 +53,172 @@ def sequence(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
 
 
 def _sequences(tokens: np.ndarray, first: np.ndarray):
-    """For each length from 2 on: the places where a sequence of the text ends, and for all places
-    the hashes of the sequence without its last word, without its first, and whole."""
+    """For each length: the places where a sequence of the text ends, and for all places the hashes
+    of the sequence without its last word, without its first, and whole."""
     inside = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
     whole = tokens
+    yield 1, inside >= 0, np.zeros(len(tokens), np.uint64), tokens, whole
     for length in range(2, DEPTH + 2):
         context, suffix = np.r_[whole[:1], whole[:-1]], whole
         whole = sequence(context, suffix)
         yield length, inside >= length - 1, context, suffix, whole
 
 
-def _tallied(length: int, context: np.ndarray, suffix: np.ndarray) -> pa.RecordBatch:
-    """How often each pair occurs.  Rows of a context stand together, which packs well."""
-    order = np.lexsort((suffix, context))
-    context, suffix = context[order], suffix[order]
-    new = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (suffix[1:] != suffix[:-1])]) if len(order) else order
-    columns = [np.full(len(new), length), context[new].view(np.int64), suffix[new].view(np.int64), np.diff(np.r_[new, len(order)])]
-    return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], ["length", "context", "suffix", "n"])
-
+def _part(gram: np.ndarray, parts: int) -> np.ndarray:
+    return (gram.view(np.uint64) >> np.uint64(32)) % np.uint64(parts)
 
-def _summed(corpus: DataFrame, count) -> DataFrame:
-    return corpus.mapInArrow(count, "length long, context long, suffix long, n long").groupBy("length", "context", "suffix").agg(F.sum("n").alias("n"))
 
+def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, with its values as bytes; `part` is in order."""
+    begins = _runs(part)
+    ends = np.r_[begins, len(part)]
+    binary = lambda x: pa.Array.from_buffers(
+        pa.binary(), len(begins), [None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(x))]
+    )
+    return pa.RecordBatch.from_arrays([pa.array(part[begins].astype(np.int32)), *map(binary, columns.values())], ["part", *columns])
 
-def _named(counts: DataFrame) -> DataFrame:
-    """Adds `gram`, the hash of the whole sequence."""
 
-    def run(batches):
-        for batch in batches:
-            length, context, suffix = (batch.column(c).to_numpy() for c in ("length", "context", "suffix"))
-            gram = np.where(length == 1, suffix, sequence(context.view(np.uint64), suffix.view(np.uint64)).view(np.int64))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gram)], [*batch.schema.names, "gram"])
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return text_bytes(column)[0].view(kind)
 
-    return counts.mapInArrow(run, "length long, context long, suffix long, n long, gram long")
 
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.zeros(0, np.int64)
 
-def _short(batches):
-    """Single words and pairs."""
-    for batch in chunks(batches, "text", COUNTED):
-        tokens, first = _tokens(batch.column("text"))
-        yield _tallied(1, np.zeros(len(tokens), np.uint64), tokens)
-        _, at, context, suffix, _ = next(_sequences(tokens, first))
-        yield _tallied(2, context[at], suffix[at])
 
+def _counted(corpus: DataFrame, wanted: int, below: DataFrame | None, parts: int) -> DataFrame:
+    """How often each sequence of `wanted` words occurs: context, suffix, gram, n.
 
-def _long(corpus: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Longer sequences, but those that can't matter: a context is at most as common as any pair in
-    it, and so is a sequence."""
-    share = corpus.sparkSession.sparkContext.broadcast
-    common, repeated = (share(bitmap(pairs.where(F.col("n") >= least), "gram", BITS)) for least in (CONTEXT_COUNT, 2))
+    Single words are all counted.  Of longer sequences only those that matter are: they occur twice,
+    and their context `CONTEXT_COUNT` times.  `below` (gram, n) has the sequences one word shorter,
+    and what it rules out isn't shuffled."""
+    if wanted > 1:
+        common, repeated = (bitmap(below.where(F.col("n") >= least), "gram", BITS) for least in (CONTEXT_COUNT, 2))
+        able = corpus.sparkSession.sparkContext.broadcast((common, repeated))
 
-    def run(batches):
+    def tally(batches):
         for batch in chunks(batches, "text", COUNTED):
-            tokens, first = _tokens(batch.column("text"))
-            for length, at, context, suffix, whole in _sequences(tokens, first):
-                if length == 2:
-                    able, last = holds(common.value, whole), holds(repeated.value, whole)
-                    before = np.ones(len(tokens), bool)  # whether all pairs of the context are common
-                else:
-                    before = np.r_[False, (before & able)[:-1]]
-                    at = at & before & last
-                    yield _tallied(length, context[at], suffix[at])
-
-    return _summed(corpus, run)
+            for length, at, context, suffix, gram in _sequences(*_tokens(batch.column("text"))):
+                if length == wanted:
+                    break
+            if wanted > 1:
+                at = np.flatnonzero(at)
+                at = at[holds(able.value[0], context[at])]
+                at = at[holds(able.value[1], suffix[at])]
+                context, suffix, gram = context[at], suffix[at], gram[at]
+            order = np.argsort(gram)
+            new = _runs(gram[order])
+            n = np.diff(np.r_[new, len(order)])
+            context, suffix, part = context[order[new]], suffix[order[new]], _part(gram[order[new]], parts)
+            # sequences with the same context stand together, which packs well
+            order = np.argsort((part << np.uint64(44)) | (context >> np.uint64(20)))
+            yield _packed(part[order], context=context[order], suffix=suffix[order], n=n[order].astype(np.int32))
+
+    def total(rows: pa.Table) -> pa.Table:
+        context, suffix, n = (_unpacked(rows[c], kind) for c, kind in (("context", np.uint64), ("suffix", np.uint64), ("n", np.int32)))
+        gram = sequence(context, suffix) if wanted > 1 else suffix
+        order = np.argsort(gram)
+        new = _runs(gram[order])
+        n = np.add.reduceat(n[order], new, dtype=np.int64) if len(new) else n.astype(np.int64)
+        if wanted > 1:
+            new, n = new[n > 1], n[n > 1]
+        first = order[new]
+        return pa.table({"context": context[first].view(np.int64), "suffix": suffix[first].view(np.int64), "gram": gram[first].view(np.int64), "n": n})
+
+    tallies = corpus.mapInArrow(tally, "part int, context binary, suffix binary, n binary")
+    return tallies.groupBy("part").applyInArrow(total, "context long, suffix long, gram long, n long")
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession):
+    """What is written meanwhile leaves no shuffle files, which else stay until the driver happens to
+    collect its garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _tested(entries: DataFrame, seen: DataFrame) -> DataFrame:
+    """For each context of `entries` (context, n, shorter) that is in `seen` (context, seen), the log10
+    share `left` to successors without an entry; null if the context is no state."""
+    n, shorter = F.col("n"), F.pow(F.lit(10.0), "shorter")
+    sums = entries.groupBy("context").agg(
+        F.sum("n").alias("listed"),
+        F.count("*").alias("entries"),
+        F.sum(n * (F.log(n) - F.log(shorter))).alias("gain"),
+        F.sum(shorter).alias("before"),
+    )
+    # successors without an entry count as one symbol, which can only lower the divergence
+    rest, rest_before = F.greatest(1 - F.col("listed") / F.col("seen"), F.lit(1e-12)), F.greatest(1 - F.col("before"), F.lit(1e-12))
+    divergence = (F.col("gain") - F.col("listed") * F.log("seen")) / F.col("seen") + rest * F.log(rest / rest_before)
+    left = F.log10(F.greatest(1 - (F.col("listed") - DISCOUNT * F.col("entries")) / F.col("seen"), F.lit(1e-12)))
+    state = (divergence >= DIVERGENCE) & (divergence * F.col("seen") >= SIGNIFICANCE)
+    return sums.join(seen, "context").select("context", "seen", F.when(state, left).alias("left"))
 
 
-def grown(grams: DataFrame, words: DataFrame) -> DataFrame:
+def grown(corpus: DataFrame, words: DataFrame, parts: int) -> DataFrame:
     """The weights of all sequences that are a state or a successor in one: gram, n, weight.
 
-    `grams` (length, context, suffix, gram, n) are the sequences of two words or more that occur
-    twice, `words` (gram, n, chance) the root with the log10 probability of each word.
+    `words` (gram, n, chance) is the root with the log10 probability of each word of `corpus`.
     """
     below, weights = words, []
     for length in range(2, DEPTH + 2):
-        own = grams.where(F.col("length") == length).join(below.select(F.col("gram").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
-        n, shorter = F.col("n"), F.pow(F.lit(10.0), "shorter")
-        sums = own.groupBy("context").agg(
-            F.sum("n").alias("listed"),
-            F.count("*").alias("entries"),
-            F.sum(n * (F.log(n) - F.log(shorter))).alias("gain"),
-            F.sum(shorter).alias("before"),
-        )
-        seen = below.where(n >= CONTEXT_COUNT).select(F.col("gram").alias("context"), F.col("n").alias("seen"))
-        # successors without an entry count as one symbol, which can only lower the divergence
-        rest, rest_before = F.greatest(1 - F.col("listed") / F.col("seen"), F.lit(1e-12)), F.greatest(1 - F.col("before"), F.lit(1e-12))
-        divergence = (F.col("gain") - F.col("listed") * F.log("seen")) / F.col("seen") + rest * F.log(rest / rest_before)
-        left = F.log10(F.greatest(1 - (F.col("listed") - DISCOUNT * F.col("entries")) / F.col("seen"), F.lit(1e-12)))
-        tested = sums.join(seen, "context").select("context", "seen", F.when((divergence >= DIVERGENCE) & (divergence * F.col("seen") >= SIGNIFICANCE), left).alias("left"))
-        tested = saved(tested, "contexts")
-        chance = F.log10((n - DISCOUNT) / F.col("seen") + F.pow(F.lit(10.0), F.col("left") + F.col("shorter")))
-        below = own.join(tested, "context").select("gram", "n", F.coalesce(chance, "shorter").alias("chance"), (chance - F.col("shorter") - F.col("left")).alias("weight"))
-        below = saved(below, "successors")
+        own = _counted(corpus, length, below, parts).join(below.select(F.col("gram").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+        seen = below.where(F.col("n") >= CONTEXT_COUNT).select(F.col("gram").alias("context"), F.col("n").alias("seen"))
+        with saved_meanwhile(own.drop("suffix"), "entries") as own:
+            tested = saved(_tested(own, seen), "contexts")
+            n, left, shorter = F.col("n"), F.col("left"), F.col("shorter")
+            chance = F.log10((n - DISCOUNT) / F.col("seen") + F.pow(F.lit(10.0), left + shorter))
+            below = own.join(tested, "context").select("gram", "n", F.coalesce(chance, shorter).alias("chance"), (chance - shorter - left).alias("weight"))
+            below = saved(below, "successors")
         # whatever follows a state pays for what is left there, and an entry gets that back
         weights += [tested.select(F.col("context").alias("gram"), F.col("seen").alias("n"), F.col("left").alias("weight")), below.select("gram", "n", "weight")]
     return reduce(DataFrame.union, weights).where("weight is not null")
 
 
-def learnt_weights(corpus: DataFrame) -> tuple[DataFrame, int, float]:
+def learnt_weights(corpus: DataFrame, parts: int) -> tuple[DataFrame, int, float]:
     """The tree of `corpus` (text) as a table, the number of its tokens, and the log10 probability
     of an unknown word.
 
-    The table has gram, n, known (1 for a single word), base (what its smoothed count adds to that
-    of an unknown word) and weight (what the tree adds to that).  These are to be summed over the
-    rows of a sequence: it can be a word, a state and a successor at once."""
-    short = saved(_named(_summed(corpus, _short).where("length = 1 or n > 1")), "words-and-pairs")
-    words, pairs = short.where("length = 1"), short.where("length = 2")
+    The table has gram, n, base (what the smoothed count of a single word adds to that of an unknown
+    one, else 0) and weight (what the tree adds to that).  These are to be summed over the rows of a
+    sequence: it can be a word, a state and a successor at once."""
+    words = saved(_counted(corpus, 1, None, parts).select("gram", "n"), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + 0.5 * (distinct + 1)
     unknown = float(np.log10(0.5 / scale))
-    grams = pairs.union(saved(_named(_long(corpus, pairs).where("n > 1")), "longer-sequences"))
     root = words.select("gram", "n", F.log10((F.col("n") + 0.5) / F.lit(scale)).alias("chance"))
-    single = root.select("gram", "n", F.lit(1).alias("known"), (F.col("chance") - unknown).alias("base"), F.lit(0.0).alias("weight"))
-    return single.union(grown(grams, root).select("gram", "n", F.lit(0), F.lit(0.0), "weight")), total, unknown
+    single = root.select("gram", "n", (F.col("chance") - unknown).alias("base"), F.lit(0.0).alias("weight"))
+    return single.union(grown(corpus, root, parts).select("gram", "n", F.lit(0.0), "weight")), total, unknown
+
+
+def _looked_up(texts: pa.Table, sequences: pa.Table) -> pa.Table:
+    """Rows of texts as they are, and for each text the sums over its packed sequences in this part."""
+    own = texts.drop_columns(["part", "rows", "grams"]).filter(pc.is_valid(texts["row"]))
+    known, base, weight = (sequences[c].to_numpy() for c in ("gram", "base", "weight"))
+    if not len(known):
+        return own
+    order = np.argsort(known)
+    known = known[order]
+    new = _runs(known)
+    known, base, weight = known[new], np.add.reduceat(base[order], new), np.add.reduceat(weight[order], new)
+    out = [own]
+    for rows, grams in zip(texts["rows"].drop_null(), texts["grams"].drop_null()):  # one batch of texts at a time
+        rows, grams = (np.frombuffer(x.as_buffer(), np.int64) for x in (rows, grams))
+        place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+        found = known[place] == grams
+        rows, place = rows[found], place[found]
+        new = _runs(rows)
+        if len(new):
+            sums = [np.add.reduceat(x, new) for x in ((base[place] > 0).astype(np.int64), base[place], base[place] + weight[place])]
+            none = [pa.nulls(len(new), own.schema.field(c).type) for c in ("doc_id", "learnt", "n_tokens")]
+            out.append(pa.Table.from_arrays([pa.array(rows[new]), *none, *map(pa.array, sums)], schema=own.schema))
+    return pa.concat_tables(out)
 
 
 def scored(documents: DataFrame, learn: str) -> DataFrame:
@@ -171,73 +231,71 @@ def scored(documents: DataFrame, learn: str) -> DataFrame:
     empty and has only its end; repeated rows are scored and counted each; with nothing to learn
     from, all tokens are unknown and equally likely.  Other columns are ignored.
     """
+    spark = documents.sparkSession
     documents = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.coalesce(F.expr(learn), F.lit(False)).alias("learnt"))
-    model, total, unknown = learnt_weights(documents.where("learnt").select("text"))
-    common = F.col("n") >= max(1.0, HELD_SHARE * total)
-    sums = [F.sum(c).cast("double").alias(c) for c in ("known", "base", "weight")]
-    held = model.where(common).groupBy("gram").agg(*sums).toArrow()  # at most 1 / HELD_SHARE for each length
-    grams, known, base, weight = (held.column(c).to_numpy() for c in held.column_names)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(max(4 * spark.sparkContext.defaultParallelism, size // PART_BYTES), 1 << 20)  # some for every core
+    with _shuffles_removed(spark):
+        model, total, unknown = learnt_weights(documents.where("learnt").select("text"), parts)
+        common = F.col("n") >= max(1.0, HELD_SHARE * total)
+        sums = [F.sum(c).alias(c) for c in ("base", "weight")]
+        held = model.where(common).groupBy("gram").agg(*sums).toArrow()  # at most 1 / HELD_SHARE for each length
+        # two bitmaps by different bits of the hash let few sequences through that aren't in the tree
+        bits = [bitmap(model.select(F.shiftright("gram", by).alias("gram")), "gram", BITS) for by in (0, 32)]
+    grams, base, weight = (held.column(c).to_numpy() for c in held.column_names)
     order = np.argsort(grams)
     # one more entry serves sequences that aren't held
-    columns = [np.r_[x[order], 0.0] for x in (known, base, base + weight)]
-    shared = documents.sparkSession.sparkContext.broadcast((grams[order], *columns, bitmap(model, "gram", BITS)))
-    rare = model.where(~common)
-    del held, grams, known, base, weight, order, columns
+    columns = [np.r_[x[order], 0.0] for x in (base, base + weight)]
+    shared = spark.sparkContext.broadcast((grams[order], *columns, *bits))
+    rare = model.where(~common).select(F.expr(f"cast(shiftrightunsigned(gram, 32) % {parts} as int)").alias("part"), "gram", "base", "weight")
+    del held, grams, base, weight, order, columns, bits
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    names = ["row", "doc_id", "learnt", "n_tokens", "n_known", "base_score", "score"]
+    result = f"row long, doc_id {kind}, learnt boolean, n_tokens long, n_known long, base_score double, score double"
 
     def score(batches):
-        grams, *values, bits = shared.value
+        grams, *values, low, high = shared.value
         for batch in chunks(batches, "text"):
             tokens, first = _tokens(batch.column("text"))
-            docs = np.repeat(np.arange(len(batch)), np.diff(first))
-            sums, rest = np.zeros((3, len(batch))), []
-            every = np.ones(len(tokens), bool)
-            for at, whole in [(every, tokens), *((at, whole) for _, at, _, _, whole in _sequences(tokens, first))]:
-                at = np.flatnonzero(at & holds(bits, whole))
+            sizes = np.diff(first)
+            docs = np.repeat(np.arange(len(batch)), sizes)
+            known, sums, rest = np.zeros(len(batch), np.int64), np.zeros((2, len(batch))), []
+            for length, at, _, _, whole in _sequences(tokens, first):
+                at = np.flatnonzero(at & holds(low, whole))
+                at = at[holds(high, whole[at] >> np.uint64(32))]
+                at = at[np.argsort(whole[at].view(np.int64))]  # looked up faster in order
                 doc, gram = docs[at], whole[at].view(np.int64)
                 place = np.minimum(np.searchsorted(grams, gram), max(len(grams) - 1, 0))
                 found = grams[place] == gram if len(grams) else np.zeros(len(gram), bool)
                 place = np.where(found, place, len(grams))
-                sums += [np.bincount(doc, x[place], len(batch)) for x in values]
+                sums[1] += np.bincount(doc, values[1][place], len(batch))
+                if length == 1:  # only words have a base
+                    base = values[0][place]
+                    sums[0] += np.bincount(doc, base, len(batch))
+                    known += np.bincount(doc[base > 0], minlength=len(batch))
                 rest.append((doc[~found], gram[~found]))
             doc, gram = (np.concatenate(x) for x in zip(*rest))
-            order = np.lexsort((gram, doc))
-            doc, gram = doc[order], gram[order]
-            new = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (doc[1:] != doc[:-1])]) if len(doc) else doc
-            n = np.diff(np.r_[new, len(doc)])
-            blank = lambda x, kind: pa.concat_arrays([pa.array(x, kind), pa.nulls(len(n), kind)])
-            sizes = np.diff(first)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("row").take(pa.array(np.r_[np.arange(len(batch)), doc[new]])),
-                    blank(batch.column("doc_id"), batch.schema.field("doc_id").type),
-                    blank(batch.column("learnt"), pa.bool_()),
-                    # a text's own row needs no weight: spread these rows by any key
-                    pa.array(np.r_[np.arange(len(batch)) * 0x9E3779B97F4A7C1, gram[new]].astype(np.int64)),
-                    pa.array(np.r_[np.zeros(len(batch), np.int64), n].astype(np.int64)),
-                    blank(sizes, pa.int64()),
-                    blank(sums[0].astype(np.int64), pa.int64()),
-                    blank(sums[1] + sizes * unknown, pa.float64()),
-                    blank(sums[2] + sizes * unknown, pa.float64()),
-                ],
-                ["row", "doc_id", "learnt", "gram", "times", "n_tokens", "held_known", "held_base", "held_score"],
-            )
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    parts = documents.mapInArrow(
-        score, f"row long, doc_id {kind}, learnt boolean, gram long, times long, n_tokens long, held_known long, held_base double, held_score double"
-    )
-    joined = lambda value: F.coalesce(F.sum(F.col("times") * value), F.lit(0))
+            part = _part(gram, parts)
+            order = np.argsort((part << np.uint64(32)) | doc.astype(np.uint64))
+            row = batch.column("row").to_numpy()
+            packed = _packed(part[order], rows=row[doc[order]], grams=gram[order])
+            own = [row, batch.column("doc_id"), batch.column("learnt"), sizes, known, *(sums + sizes * unknown)]
+            # a text's own row needs no weight and can go to any part
+            own = pa.table([*map(pa.array, own), pa.array((row % parts).astype(np.int32))], [*names, "part"])
+            yield from pa.concat_tables([own, pa.Table.from_batches([packed])], promote_options="default").to_batches()
+
+    texts = documents.mapInArrow(score, f"{result}, part int, rows binary, grams binary")
     return (
-        parts.join(rare.drop("n"), "gram", "left")
+        texts.groupBy("part")
+        .cogroup(rare.groupBy("part"))
+        .applyInArrow(_looked_up, result)
         .groupBy("row")
         .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("learnt").alias("learnt"),
-            F.max("n_tokens").alias("n_tokens"),
-            (F.max("held_known") + joined(F.col("known"))).alias("n_known"),
+            *(F.max(c).alias(c) for c in ("doc_id", "learnt", "n_tokens")),
+            F.sum("n_known").alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (F.max("held_base") + joined(F.col("base"))).alias("base_score"),
-            (F.max("held_score") + joined(F.col("base") + F.col("weight"))).alias("score"),
+            *(F.sum(c).alias(c) for c in ("base_score", "score")),
         )
         .drop("row")
     )

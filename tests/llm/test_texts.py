@@ -14,6 +14,7 @@ from orderlake.llm import words
 from orderlake.llm.decontamination import contaminated
 from orderlake.llm.licenses import NAMES, PHRASES, rules, scanned
 from orderlake.llm.similar_texts import linked_sets, similar_texts
+from orderlake.llm.store import saved
 from orderlake.llm.suffix_tree import CONTEXT_COUNT, DEPTH, scored
 from tests.llm.made_up import PLAIN, SPACED, cut, documents, odd_texts, prose
 
@@ -159,6 +160,21 @@ def test_suffix_tree_scores(spark, monkeypatch):
     assert scored(documents(spark, texts[:3]), "false").count() == 3
 
 
+def test_suffix_tree_keeps_only_what_it_needs(spark, monkeypatch):
+    kept = []
+
+    def counted(df, name):
+        kept.append(saved(df, name))
+        return kept[-1]
+
+    monkeypatch.setattr("orderlake.llm.suffix_tree.saved", counted)
+    # made-up words: every pair occurs twice, but after no word often enough to matter
+    text = " ".join(f"n{i}" for i in range(1000))
+    rows = scored(documents(spark, [text, text]), "true").collect()
+    assert [(row.n_tokens, row.n_known) for row in rows] == [(1001, 1001)] * 2
+    assert sum(table.count() for table in kept) == 1001
+
+
 def test_license_scan(spark):
     texts = odd_texts() + [
         "Licensed under the Apache License, Version 2.0. Mit freundlichen MIT-License",
