@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, run_folder(df.sparkSession, f"llm/{name}"))
 
 
+def saved_in_turns(turns: list[DataFrame], name: str) -> DataFrame:
+    """The rows of all `turns`, written like `saved` one after another, so that only one turn's
+    intermediate data is there at a time."""
+    return reduce(DataFrame.union, [saved(turn, name) for turn in turns])
+
+
 @contextmanager
 def saved_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like `saved`, but the table is deleted when the block ends."""

@@ -11,22 +11,25 @@ corpus.  It is a table: each word sequence has one weight, and the score of a te
 the weights of all sequences in it.  Tasks hold the most common sequences; the others are joined.
 
 Nearly every place in a text has sequences of its own, so they are many times the text.  They are
-dealt by their hash into parts and travel packed, one row for each part of a batch of texts.
+dealt by their hash into parts and travel packed, one row for each part of a batch of texts.  They
+also go in turns, and what a turn has shuffled is gone before the next one starts.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.bitmap import bitmap, holds
-from orderlake.llm.store import saved, saved_meanwhile, table
+from orderlake.llm.store import saved, saved_in_turns, saved_meanwhile, table
 from orderlake.llm.words import SPACED, chunks, hashed_words, mix, text_bytes
 
 DEPTH = 3
@@ -38,6 +41,9 @@ HELD_SHARE = 5e-7  # sequences that make up this share of the corpus are held by
 BITS = 1 << 27  # in the bitmaps of sequences
 COUNTED = 4 << 20  # bytes of text counted at once: the more, the less is shuffled
 PART_BYTES = 16 << 20  # of text for each part of the sequences, so that a part fits in a task
+COUNT_TURNS = {2: 2, 3: 2, 4: 1}  # for sequences of so many words; each turn counts a share of them
+SCORE_TURNS = 3  # each scores a share of the texts
+BATCH_BYTES = 8 << 20  # sent to a task's Python at once; texts can be long
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 
 
@@ -87,15 +93,12 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.zeros(0, np.int64)
 
 
-def _counted(corpus: DataFrame, wanted: int, below: DataFrame | None, parts: int) -> DataFrame:
+def _counted(corpus: DataFrame, wanted: int, parts: int, able: Broadcast | None = None, turn: int = 0, turns: int = 1) -> DataFrame:
     """How often each sequence of `wanted` words occurs: context, suffix, gram, n.
 
     Single words are all counted.  Of longer sequences only those that matter are: they occur twice,
-    and their context `CONTEXT_COUNT` times.  `below` (gram, n) has the sequences one word shorter,
-    and what it rules out isn't shuffled."""
-    if wanted > 1:
-        common, repeated = (bitmap(below.where(F.col("n") >= least), "gram", BITS) for least in (CONTEXT_COUNT, 2))
-        able = corpus.sparkSession.sparkContext.broadcast((common, repeated))
+    and their context `CONTEXT_COUNT` times.  `able` has bitmaps of the contexts and suffixes that
+    allow this, and what they rule out isn't shuffled.  Each of the `turns` counts some of the parts."""
 
     def tally(batches):
         for batch in chunks(batches, "text", COUNTED):
@@ -106,6 +109,7 @@ def _counted(corpus: DataFrame, wanted: int, below: DataFrame | None, parts: int
                 at = np.flatnonzero(at)
                 at = at[holds(able.value[0], context[at])]
                 at = at[holds(able.value[1], suffix[at])]
+                at = at[_part(gram[at], parts) % np.uint64(turns) == turn]
                 context, suffix, gram = context[at], suffix[at], gram[at]
             order = np.argsort(gram)
             new = _runs(gram[order])
@@ -131,16 +135,31 @@ def _counted(corpus: DataFrame, wanted: int, below: DataFrame | None, parts: int
 
 
 @contextmanager
-def _shuffles_removed(spark: SparkSession):
+def _repeated(corpus: DataFrame, length: int, below: DataFrame, parts: int) -> Iterator[DataFrame]:
+    """Counts of the sequences of `length` words that matter, in tables that are deleted when the block
+    ends.  `below` (gram, n) has the sequences one word shorter."""
+    able = corpus.sparkSession.sparkContext.broadcast([bitmap(below.where(F.col("n") >= least), "gram", BITS) for least in (CONTEXT_COUNT, 2)])
+    with ExitStack() as tables:
+        of = COUNT_TURNS[length]
+        turns = [_counted(corpus, length, parts, able, turn, of) for turn in range(of)]
+        counts = reduce(DataFrame.union, [tables.enter_context(saved_meanwhile(turn, "counts")) for turn in turns])
+        able.destroy()
+        yield counts
+
+
+@contextmanager
+def _sparing(spark: SparkSession) -> Iterator[None]:
     """What is written meanwhile leaves no shuffle files, which else stay until the driver happens to
-    collect its garbage."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
+    collect its garbage, and hands texts to Python in small batches."""
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _tested(entries: DataFrame, seen: DataFrame) -> DataFrame:
@@ -161,24 +180,28 @@ def _tested(entries: DataFrame, seen: DataFrame) -> DataFrame:
     return sums.join(seen, "context").select("context", "seen", F.when(state, left).alias("left"))
 
 
-def grown(corpus: DataFrame, words: DataFrame, parts: int) -> DataFrame:
-    """The weights of all sequences that are a state or a successor in one: gram, n, weight.
+def grown(corpus: DataFrame, below: DataFrame, parts: int, length: int = 2) -> list[DataFrame]:
+    """The weights of all sequences that are a successor in a state, of `length` words or more, and of
+    those states: tables of gram, n, weight.
 
-    `words` (gram, n, chance) is the root with the log10 probability of each word of `corpus`.
+    `below` (gram, n, chance) has the sequences one word shorter, with the log10 probability of their
+    last word after the others.  At first these are the words of `corpus`, the root.
     """
-    below, weights = words, []
-    for length in range(2, DEPTH + 2):
-        own = _counted(corpus, length, below, parts).join(below.select(F.col("gram").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
-        seen = below.where(F.col("n") >= CONTEXT_COUNT).select(F.col("gram").alias("context"), F.col("n").alias("seen"))
-        with saved_meanwhile(own.drop("suffix"), "entries") as own:
+    seen = below.where(F.col("n") >= CONTEXT_COUNT).select(F.col("gram").alias("context"), F.col("n").alias("seen"))
+    with ExitStack() as kept:
+        with ExitStack() as entries:
+            with _repeated(corpus, length, below, parts) as counts:
+                own = counts.join(below.select(F.col("gram").alias("suffix"), F.col("chance").alias("shorter")), "suffix").drop("suffix")
+                own = entries.enter_context(saved_meanwhile(own, "entries"))
             tested = saved(_tested(own, seen), "contexts")
             n, left, shorter = F.col("n"), F.col("left"), F.col("shorter")
             chance = F.log10((n - DISCOUNT) / F.col("seen") + F.pow(F.lit(10.0), left + shorter))
-            below = own.join(tested, "context").select("gram", "n", F.coalesce(chance, shorter).alias("chance"), (chance - shorter - left).alias("weight"))
-            below = saved(below, "successors")
+            longer = own.join(tested, "context").select("gram", "n", F.coalesce(chance, shorter).alias("chance"), (chance - shorter - left).alias("weight"))
+            longer = kept.enter_context(saved_meanwhile(longer, "successors"))
         # whatever follows a state pays for what is left there, and an entry gets that back
-        weights += [tested.select(F.col("context").alias("gram"), F.col("seen").alias("n"), F.col("left").alias("weight")), below.select("gram", "n", "weight")]
-    return reduce(DataFrame.union, weights).where("weight is not null")
+        states = tested.where("left is not null").select(F.col("context").alias("gram"), F.col("seen").alias("n"), F.col("left").alias("weight"))
+        weights = [states, saved(longer.where("weight is not null").select("gram", "n", "weight"), "weights")]
+        return weights + (grown(corpus, longer, parts, length + 1) if length <= DEPTH else [])
 
 
 def learnt_weights(corpus: DataFrame, parts: int) -> tuple[DataFrame, int, float]:
@@ -188,13 +211,14 @@ def learnt_weights(corpus: DataFrame, parts: int) -> tuple[DataFrame, int, float
     The table has gram, n, base (what the smoothed count of a single word adds to that of an unknown
     one, else 0) and weight (what the tree adds to that).  These are to be summed over the rows of a
     sequence: it can be a word, a state and a successor at once."""
-    words = saved(_counted(corpus, 1, None, parts).select("gram", "n"), "words")
+    words = saved(_counted(corpus, 1, parts).select("gram", "n"), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + 0.5 * (distinct + 1)
     unknown = float(np.log10(0.5 / scale))
     root = words.select("gram", "n", F.log10((F.col("n") + 0.5) / F.lit(scale)).alias("chance"))
     single = root.select("gram", "n", (F.col("chance") - unknown).alias("base"), F.lit(0.0).alias("weight"))
-    return single.union(grown(corpus, root, parts).select("gram", "n", F.lit(0.0), "weight")), total, unknown
+    tree = reduce(DataFrame.union, grown(corpus, root, parts))
+    return single.union(tree.select("gram", "n", F.lit(0.0), "weight")), total, unknown
 
 
 def _looked_up(texts: pa.Table, sequences: pa.Table) -> pa.Table:
@@ -221,35 +245,10 @@ def _looked_up(texts: pa.Table, sequences: pa.Table) -> pa.Table:
     return pa.concat_tables(out)
 
 
-def scored(documents: DataFrame, learn: str) -> DataFrame:
-    """log10 probabilities of every text of `documents` (doc_id, text) under a suffix tree learnt
-    from the rows for which the SQL condition `learn` holds.
-
-    A text is its words (lower-cased, cut at ASCII white space) and one end.  Returns for every row
-    doc_id, learnt, n_tokens, n_known (tokens that occur in the rows learnt from), train_tokens,
-    base_score (each token by its smoothed count alone) and score (the tree's).  A null text is
-    empty and has only its end; repeated rows are scored and counted each; with nothing to learn
-    from, all tokens are unknown and equally likely.  Other columns are ignored.
-    """
-    spark = documents.sparkSession
-    documents = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.coalesce(F.expr(learn), F.lit(False)).alias("learnt"))
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = min(max(4 * spark.sparkContext.defaultParallelism, size // PART_BYTES), 1 << 20)  # some for every core
-    with _shuffles_removed(spark):
-        model, total, unknown = learnt_weights(documents.where("learnt").select("text"), parts)
-        common = F.col("n") >= max(1.0, HELD_SHARE * total)
-        sums = [F.sum(c).alias(c) for c in ("base", "weight")]
-        held = model.where(common).groupBy("gram").agg(*sums).toArrow()  # at most 1 / HELD_SHARE for each length
-        # two bitmaps by different bits of the hash let few sequences through that aren't in the tree
-        bits = [bitmap(model.select(F.shiftright("gram", by).alias("gram")), "gram", BITS) for by in (0, 32)]
-    grams, base, weight = (held.column(c).to_numpy() for c in held.column_names)
-    order = np.argsort(grams)
-    # one more entry serves sequences that aren't held
-    columns = [np.r_[x[order], 0.0] for x in (base, base + weight)]
-    shared = spark.sparkContext.broadcast((grams[order], *columns, *bits))
-    rare = model.where(~common).select(F.expr(f"cast(shiftrightunsigned(gram, 32) % {parts} as int)").alias("part"), "gram", "base", "weight")
-    del held, grams, base, weight, order, columns, bits
-
+def _scores(documents: DataFrame, shared: Broadcast, rare: DataFrame, parts: int, unknown: float) -> DataFrame:
+    """The sums of each text of `documents` (row, doc_id, text, learnt) over the sequences in it.  Tasks
+    hold those in `shared` (gram, base, base and weight, two bitmaps of all); the others are joined
+    from `rare` (part, gram, base, weight)."""
     kind = documents.schema["doc_id"].dataType.simpleString()
     names = ["row", "doc_id", "learnt", "n_tokens", "n_known", "base_score", "score"]
     result = f"row long, doc_id {kind}, learnt boolean, n_tokens long, n_known long, base_score double, score double"
@@ -293,14 +292,48 @@ def scored(documents: DataFrame, learn: str) -> DataFrame:
         .groupBy("row")
         .agg(
             *(F.max(c).alias(c) for c in ("doc_id", "learnt", "n_tokens")),
-            F.sum("n_known").alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            *(F.sum(c).alias(c) for c in ("base_score", "score")),
+            *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score")),
         )
         .drop("row")
     )
 
 
+def scored(documents: DataFrame, learn: str) -> DataFrame:
+    """log10 probabilities of every text of `documents` (doc_id, text) under a suffix tree learnt
+    from the rows for which the SQL condition `learn` holds.
+
+    A text is its words (lower-cased, cut at ASCII white space) and one end.  Returns for every row
+    doc_id, learnt, n_tokens, n_known (tokens that occur in the rows learnt from), train_tokens,
+    base_score (each token by its smoothed count alone) and score (the tree's).  A null text is
+    empty and has only its end; repeated rows are scored and counted each; with nothing to learn
+    from, all tokens are unknown and equally likely.  Other columns are ignored.
+    """
+    spark = documents.sparkSession
+    documents = documents.select("doc_id", "text", F.coalesce(F.expr(learn), F.lit(False)).alias("learnt"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(max(4 * spark.sparkContext.defaultParallelism, size // PART_BYTES), 1 << 20)  # some for every core
+    with _sparing(spark):
+        model, total, unknown = learnt_weights(documents.where("learnt").select("text"), parts)
+        common = F.col("n") >= max(1.0, HELD_SHARE * total)
+        sums = [F.sum(c).alias(c) for c in ("base", "weight")]
+        held = model.where(common).groupBy("gram").agg(*sums).toArrow()  # at most 1 / HELD_SHARE for each length
+        # two bitmaps by different bits of the hash let few sequences through that aren't in the tree
+        bits = [bitmap(model.select(F.shiftright("gram", by).alias("gram")), "gram", BITS) for by in (0, 32)]
+        grams, base, weight = (held.column(c).to_numpy() for c in held.column_names)
+        order = np.argsort(grams)
+        # one more entry serves sequences that aren't held
+        columns = [np.r_[x[order], 0.0] for x in (base, base + weight)]
+        shared = spark.sparkContext.broadcast((grams[order], *columns, *bits))
+        del held, grams, base, weight, order, columns, bits
+        rare = model.where(~common).select(F.expr(f"cast(shiftrightunsigned(gram, 32) % {parts} as int)").alias("part"), "gram", "base", "weight")
+        # by the hash of its id, which is the same whenever the rows are read again
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(SCORE_TURNS))
+        turns = [documents.where(turn == i).withColumn("row", F.monotonically_increasing_id()) for i in range(SCORE_TURNS)]
+        scores = saved_in_turns([_scores(texts, shared, rare, parts, unknown) for texts in turns], "scores")
+        shared.destroy()
+    return scores.select("doc_id", "learnt", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 1"
 
 

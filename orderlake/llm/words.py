@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 SPACED, PLAIN = "spaced", "plain"
 CHUNK_BYTES = 2 << 20  # text handled at once, so that a task's memory doesn't follow its input
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18  # bytes hashed at once, which take some 20 times as much memory
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 

@@ -9,13 +9,14 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.llm import words
 from orderlake.llm.decontamination import contaminated
 from orderlake.llm.licenses import NAMES, PHRASES, rules, scanned
 from orderlake.llm.similar_texts import linked_sets, similar_texts
-from orderlake.llm.store import saved
-from orderlake.llm.suffix_tree import CONTEXT_COUNT, DEPTH, scored
+from orderlake.llm.store import saved, saved_in_turns
+from orderlake.llm.suffix_tree import BATCH_BYTES, CONTEXT_COUNT, DEPTH, scored
 from tests.llm.made_up import PLAIN, SPACED, cut, documents, odd_texts, prose
 
 
@@ -175,6 +176,23 @@ def test_suffix_tree_keeps_only_what_it_needs(spark, monkeypatch):
     assert sum(table.count() for table in kept) == 1001
 
 
+def test_suffix_tree_gets_long_texts_in_small_batches(spark, monkeypatch):
+    sizes = []
+
+    def measured(turns, name):
+        # made-up texts of 16 KB each, 48 MB in one partition
+        texts = spark.range(0, 3000, 1, 1).select(F.expr("repeat('made up ', 2000)").alias("text"))
+        found = texts.mapInArrow(lambda batches: (pa.record_batch({"size": [batch.nbytes]}) for batch in batches), "size long")
+        sizes.extend(row["size"] for row in found.collect())
+        return saved_in_turns(turns, name)
+
+    monkeypatch.setattr("orderlake.llm.suffix_tree.saved_in_turns", measured)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert scored(documents(spark, ["a b", None]), "true").count() == 2
+    assert sum(sizes) > 40e6 and max(sizes) < 2 * BATCH_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_license_scan(spark):
     texts = odd_texts() + [
         "Licensed under the Apache License, Version 2.0. Mit freundlichen MIT-License",
