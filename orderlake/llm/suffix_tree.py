@@ -41,8 +41,9 @@ HELD_SHARE = 5e-7  # sequences that make up this share of the corpus are held by
 BITS = 1 << 27  # in the bitmaps of sequences
 COUNTED = 4 << 20  # bytes of text counted at once: the more, the less is shuffled
 PART_BYTES = 16 << 20  # of text for each part of the sequences, so that a part fits in a task
-COUNT_TURNS = {2: 2, 3: 2, 4: 1}  # for sequences of so many words; each turn counts a share of them
-SCORE_TURNS = 3  # each scores a share of the texts
+COUNT_TURNS = {2: 2, 3: 1, 4: 1}  # for sequences of so many words; each turn reads all texts and counts a share of them
+SCORE_TURNS = 2  # each scores a share of the texts, and the tree is sent once for each
+LOOKED_UP = 1 << 18  # sequences looked up at once
 BATCH_BYTES = 8 << 20  # sent to a task's Python at once; texts can be long
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 
@@ -74,6 +75,17 @@ def _part(gram: np.ndarray, parts: int) -> np.ndarray:
     return (gram.view(np.uint64) >> np.uint64(32)) % np.uint64(parts)
 
 
+def in_order(values: np.ndarray) -> np.ndarray:
+    """`np.argsort` of unsigned 64-bit values, equal ones by place.  Sorting values is several times
+    faster than sorting places, so the last bits of each value make room for its place."""
+    places = np.uint64((1 << len(values).bit_length()) - 1)
+    order = (np.sort((values & ~places) | np.arange(len(values), dtype=np.uint64)) & places).view(np.int64)
+    found = values[order]
+    if (found[1:] < found[:-1]).any():  # some differ in their last bits only
+        order = order[np.argsort(found, kind="stable")]
+    return order
+
+
 def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each part, with its values as bytes; `part` is in order."""
     begins = _runs(part)
@@ -100,6 +112,8 @@ def _counted(corpus: DataFrame, wanted: int, parts: int, able: Broadcast | None
     and their context `CONTEXT_COUNT` times.  `able` has bitmaps of the contexts and suffixes that
     allow this, and what they rule out isn't shuffled.  Each of the `turns` counts some of the parts."""
 
+    bits = np.uint64(parts.bit_length())  # of a part's number
+
     def tally(batches):
         for batch in chunks(batches, "text", COUNTED):
             for length, at, context, suffix, gram in _sequences(*_tokens(batch.column("text"))):
@@ -111,18 +125,18 @@ def _counted(corpus: DataFrame, wanted: int, parts: int, able: Broadcast | None
                 at = at[holds(able.value[1], suffix[at])]
                 at = at[_part(gram[at], parts) % np.uint64(turns) == turn]
                 context, suffix, gram = context[at], suffix[at], gram[at]
-            order = np.argsort(gram)
+            order = in_order(gram)
             new = _runs(gram[order])
             n = np.diff(np.r_[new, len(order)])
             context, suffix, part = context[order[new]], suffix[order[new]], _part(gram[order[new]], parts)
             # sequences with the same context stand together, which packs well
-            order = np.argsort((part << np.uint64(44)) | (context >> np.uint64(20)))
+            order = in_order((part << (np.uint64(64) - bits)) | (context >> bits))
             yield _packed(part[order], context=context[order], suffix=suffix[order], n=n[order].astype(np.int32))
 
     def total(rows: pa.Table) -> pa.Table:
         context, suffix, n = (_unpacked(rows[c], kind) for c, kind in (("context", np.uint64), ("suffix", np.uint64), ("n", np.int32)))
         gram = sequence(context, suffix) if wanted > 1 else suffix
-        order = np.argsort(gram)
+        order = in_order(gram)
         new = _runs(gram[order])
         n = np.add.reduceat(n[order], new, dtype=np.int64) if len(new) else n.astype(np.int64)
         if wanted > 1:
@@ -196,7 +210,7 @@ def grown(corpus: DataFrame, below: DataFrame, parts: int, length: int = 2) -> l
             tested = saved(_tested(own, seen), "contexts")
             n, left, shorter = F.col("n"), F.col("left"), F.col("shorter")
             chance = F.log10((n - DISCOUNT) / F.col("seen") + F.pow(F.lit(10.0), left + shorter))
-            longer = own.join(tested, "context").select("gram", "n", F.coalesce(chance, shorter).alias("chance"), (chance - shorter - left).alias("weight"))
+            longer = own.join(tested.hint("shuffle_hash"), "context").select("gram", "n", F.coalesce(chance, shorter).alias("chance"), (chance - shorter - left).alias("weight"))
             longer = kept.enter_context(saved_meanwhile(longer, "successors"))
         # whatever follows a state pays for what is left there, and an entry gets that back
         states = tested.where("left is not null").select(F.col("context").alias("gram"), F.col("seen").alias("n"), F.col("left").alias("weight"))
@@ -227,14 +241,18 @@ def _looked_up(texts: pa.Table, sequences: pa.Table) -> pa.Table:
     known, base, weight = (sequences[c].to_numpy() for c in ("gram", "base", "weight"))
     if not len(known):
         return own
-    order = np.argsort(known)
+    known = known.view(np.uint64)
+    order = in_order(known)
     known = known[order]
     new = _runs(known)
     known, base, weight = known[new], np.add.reduceat(base[order], new), np.add.reduceat(weight[order], new)
     out = [own]
-    for rows, grams in zip(texts["rows"].drop_null(), texts["grams"].drop_null()):  # one batch of texts at a time
-        rows, grams = (np.frombuffer(x.as_buffer(), np.int64) for x in (rows, grams))
-        place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    all_rows, all_grams = (_unpacked(texts[c], kind) for c, kind in (("rows", np.int64), ("grams", np.uint64)))
+    for i in range(0, len(all_rows), LOOKED_UP):
+        rows, grams = all_rows[i : i + LOOKED_UP], all_grams[i : i + LOOKED_UP]
+        order, place = in_order(grams), np.empty(len(grams), np.int64)
+        place[order] = np.searchsorted(known, grams[order])  # faster in order
+        place = np.minimum(place, len(known) - 1)
         found = known[place] == grams
         rows, place = rows[found], place[found]
         new = _runs(rows)
@@ -253,6 +271,8 @@ def _scores(documents: DataFrame, shared: Broadcast, rare: DataFrame, parts: int
     names = ["row", "doc_id", "learnt", "n_tokens", "n_known", "base_score", "score"]
     result = f"row long, doc_id {kind}, learnt boolean, n_tokens long, n_known long, base_score double, score double"
 
+    bits = np.uint64(parts.bit_length())  # of a part's number
+
     def score(batches):
         grams, *values, low, high = shared.value
         for batch in chunks(batches, "text"):
@@ -263,8 +283,8 @@ def _scores(documents: DataFrame, shared: Broadcast, rare: DataFrame, parts: int
             for length, at, _, _, whole in _sequences(tokens, first):
                 at = np.flatnonzero(at & holds(low, whole))
                 at = at[holds(high, whole[at] >> np.uint64(32))]
-                at = at[np.argsort(whole[at].view(np.int64))]  # looked up faster in order
-                doc, gram = docs[at], whole[at].view(np.int64)
+                at = at[in_order(whole[at])]  # looked up faster in order
+                doc, gram = docs[at], whole[at]
                 place = np.minimum(np.searchsorted(grams, gram), max(len(grams) - 1, 0))
                 found = grams[place] == gram if len(grams) else np.zeros(len(gram), bool)
                 place = np.where(found, place, len(grams))
@@ -276,7 +296,8 @@ def _scores(documents: DataFrame, shared: Broadcast, rare: DataFrame, parts: int
                 rest.append((doc[~found], gram[~found]))
             doc, gram = (np.concatenate(x) for x in zip(*rest))
             part = _part(gram, parts)
-            order = np.argsort((part << np.uint64(32)) | doc.astype(np.uint64))
+            left = np.uint64(64) - bits
+            order = in_order((part << left) | (doc.astype(np.uint64) << (left - np.uint64(len(batch).bit_length()))))
             row = batch.column("row").to_numpy()
             packed = _packed(part[order], rows=row[doc[order]], grams=gram[order])
             own = [row, batch.column("doc_id"), batch.column("learnt"), sizes, known, *(sums + sizes * unknown)]
@@ -320,7 +341,8 @@ def scored(documents: DataFrame, learn: str) -> DataFrame:
         # two bitmaps by different bits of the hash let few sequences through that aren't in the tree
         bits = [bitmap(model.select(F.shiftright("gram", by).alias("gram")), "gram", BITS) for by in (0, 32)]
         grams, base, weight = (held.column(c).to_numpy() for c in held.column_names)
-        order = np.argsort(grams)
+        grams = grams.view(np.uint64)
+        order = in_order(grams)
         # one more entry serves sequences that aren't held
         columns = [np.r_[x[order], 0.0] for x in (base, base + weight)]
         shared = spark.sparkContext.broadcast((grams[order], *columns, *bits))

@@ -11,12 +11,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm import words
+from orderlake.llm import suffix_tree, words
 from orderlake.llm.decontamination import contaminated
 from orderlake.llm.licenses import NAMES, PHRASES, rules, scanned
 from orderlake.llm.similar_texts import linked_sets, similar_texts
 from orderlake.llm.store import saved, saved_in_turns
-from orderlake.llm.suffix_tree import BATCH_BYTES, CONTEXT_COUNT, DEPTH, scored
+from orderlake.llm.suffix_tree import BATCH_BYTES, CONTEXT_COUNT, DEPTH, in_order, scored
 from tests.llm.made_up import PLAIN, SPACED, cut, documents, odd_texts, prose
 
 
@@ -193,6 +193,32 @@ def test_suffix_tree_gets_long_texts_in_small_batches(spark, monkeypatch):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
 
 
+def test_suffix_tree_goes_through_texts_few_times(spark, monkeypatch):
+    passes = collections.Counter()
+
+    def noted(name):
+        plain = getattr(suffix_tree, name)
+
+        def call(*args):
+            passes[name] += 1
+            return plain(*args)
+
+        monkeypatch.setattr(suffix_tree, name, call)
+
+    noted("_counted")
+    noted("_scores")
+    assert scored(documents(spark, ["a b", None]), "true").count() == 2
+    assert passes["_counted"] <= DEPTH + 2 and passes["_scores"] <= 2
+
+
+def test_hashes_in_order():
+    draw = np.random.default_rng(3)
+    far = draw.integers(0, 1 << 64, 5000, np.uint64)
+    near = (far[:50].repeat(100) & ~np.uint64(15)) | draw.integers(0, 16, 5000, np.uint64)  # differ in their last bits only
+    for values in (far, near, np.r_[far, near, far], far[:1], far[:0]):
+        assert in_order(values).tolist() == np.argsort(values, kind="stable").tolist()
+
+
 def test_license_scan(spark):
     texts = odd_texts() + [
         "Licensed under the Apache License, Version 2.0. Mit freundlichen MIT-License",
